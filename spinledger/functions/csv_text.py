@@ -15,7 +15,7 @@ _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD_IN_FILE = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"({_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+)(?:\r?\n|\z)"
 _FIELD_IN_RECORD = rf"((?:{_QUOTED})?+[^,]*+),"
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def split_records(text: ColumnOrName) -> Column:

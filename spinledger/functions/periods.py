@@ -42,3 +42,9 @@ def month_label(number: ColumnOrName) -> Column:
 def period_label(number: ColumnOrName) -> Column:
     """The label of a month or day number, whichever the row's ``period`` column says it is."""
     return F.when(F.col("period") == MONTHLY, month_label(number)).otherwise(day_label(number))
+
+
+def period_number(label: ColumnOrName) -> Column:
+    """The inverse of :func:`period_label`."""
+    date = as_column(label).cast("date")
+    return F.when(F.col("period") == MONTHLY, month_number(date)).otherwise(day_number(date))

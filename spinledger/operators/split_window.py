@@ -1,6 +1,6 @@
 """Running aggregates over groups that may be too large for one task."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,42 +17,59 @@ class SplitWindow:
     """``Window.partitionBy(keys).orderBy(order)`` with each group cut into blocks.
 
     ``block`` must never decrease along ``order``, like the day of a timestamp. Every block is
-    sorted by a task of its own, headed by one extra row that carries the aggregate of all earlier
-    blocks. Only those block totals of a group ever meet in one task.
+    sorted on its own, headed by one extra row that carries the aggregate of all earlier blocks.
+    Only those block totals of a group ever meet in one task.
     """
 
     keys: Sequence[str]
     block: Column
     order: Sequence[ColumnOrName]
 
-    def preceding(self, rows: DataFrame, **measures: Measure) -> DataFrame:
-        """Add each measure over the rows before the current one; null where there are none.
+    def aggregate(
+        self,
+        rows: DataFrame,
+        before: Mapping[str, Measure],
+        overall: Mapping[str, Measure] | None = None,
+    ) -> DataFrame:
+        """Add measures over the rows ``before`` the current one (null if none) and ``overall``.
 
         The ``max`` of a struct that starts with the sort key gives the latest earlier value, which
         stands in for ``lag`` and for an as-of join.
         """
+        overall = overall or {}
+        measures = {**before, **overall}
+        combined = {name: combine(name) for name, (combine, _) in measures.items()}
         values = {name: as_column(value) for name, (_, value) in measures.items()}
         blocked = rows.withColumns({"_block": self.block, "_carried": F.lit(False), **values})
 
-        def before(window) -> dict[str, Column]:
-            frame = window.rowsBetween(Window.unboundedPreceding, -1)
-            return {name: combine(name).over(frame) for name, (combine, _) in measures.items()}
-
+        group = Window.partitionBy(*self.keys)
+        earlier_blocks = group.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
         carried = (
             blocked.groupBy(*self.keys, "_block")
-            .agg(*[combine(name).alias(name) for name, (combine, _) in measures.items()])
-            .withColumns(before(Window.partitionBy(*self.keys).orderBy("_block")))
-            .withColumn("_carried", F.lit(True))
+            .agg(*[value.alias(name) for name, value in combined.items()])
+            .select(
+                *self.keys,
+                "_block",
+                F.lit(True).alias("_carried"),
+                *[combined[name].over(earlier_blocks).alias(name) for name in before],
+                *[combined[name].over(group).alias(name) for name in overall],
+            )
+        )
+        earlier_rows = (
+            Window.partitionBy(*self.keys, "_block")
+            .orderBy(F.desc("_carried"), *self.order)
+            .rowsBetween(Window.unboundedPreceding, -1)
         )
-        in_block = Window.partitionBy(*self.keys, "_block").orderBy(F.desc("_carried"), *self.order)
+        results = {name: combined[name].over(earlier_rows) for name in before}
+        results |= {name: F.first(name).over(earlier_rows) for name in overall}
         return (
             blocked.unionByName(carried, allowMissingColumns=True)
-            .withColumns(before(in_block))
+            .withColumns(results)
             .where(~F.col("_carried"))
             .drop("_block", "_carried")
         )
 
     def numbered(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the row number within the whole group, from 1."""
-        counted = self.preceding(rows, **{name: (F.sum, F.lit(1))})
+        counted = self.aggregate(rows, before={name: (F.sum, F.lit(1))})
         return counted.withColumn(name, F.zeroifnull(name) + 1)

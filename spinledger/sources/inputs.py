@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spinledger.schemas import INPUT_TABLES
+from spinledger.sources.exports import library_entries
 from spinledger.sources.folders import Folder
 
 BYTES_PER_MICRO_BATCH = 256 * 2**30
@@ -18,6 +19,11 @@ def read_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "extended_plays")
 
 
+def read_saved(spark: SparkSession, data_dir: str, section: str) -> DataFrame:
+    """The 'tracks', 'albums' or 'artists' of all library documents, repeats included."""
+    return library_entries(read_input(spark, data_dir, "library_documents"), section)
+
+
 def stream_input(
     spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BYTES_PER_MICRO_BATCH
 ) -> DataFrame:

@@ -30,6 +30,12 @@ MAX_PENDING_UPSERTS = 24
 _WRITE_NAME = re.compile(rf"\d{{4}}-\d\d-\d\d_(\d+)_({REPLACE}|{APPEND}|{UPSERT})(?:_(\d+))?")
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty, and so removes from plans."""
+    nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
+    return spark.range(0).select(*nulls).limit(0)
+
+
 class _Write(NamedTuple):
     number: int
     kind: str
@@ -71,8 +77,7 @@ class Table:
         if not writes:
             if self.schema is None:
                 raise FileNotFoundError(f"No table has been written to {self.path}.")
-            nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema]
-            return self.spark.range(0).select(*nulls).limit(0)
+            return no_rows(self.spark, self.schema)
         schema = self._schema_on_disk(writes)
         if all(write.kind != UPSERT for write in writes):
             return self._scan(schema, [write.name for write in writes])
