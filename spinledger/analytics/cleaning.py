@@ -13,6 +13,7 @@ from spinledger.functions.clock import (
     start_of_minute,
 )
 from spinledger.functions.measures import duration_columns, has_length
+from spinledger.operators.lookups import with_lookups
 from spinledger.schemas import ARTIST, LISTENER, TRACK
 
 # How the names of history files begin, by the kind of media in them.
@@ -58,10 +59,9 @@ def localize(
     offsets = settings.select(
         LISTENER, parsing.offset_minutes("utc_timezone").alias("offset_minutes")
     ).where(F.col("offset_minutes") != default_minutes)
+    kept = plays.where(has_length()).select(LISTENER, "ts", "ms_played", "track_uri")
     return (
-        plays.where(has_length())
-        .select(LISTENER, "ts", "ms_played", "track_uri")
-        .join(offsets, LISTENER, "left")
+        with_lookups(kept, (offsets, [LISTENER]))
         .fillna({"offset_minutes": default_minutes})
         .select("*", *local_columns("ts", F.col("offset_minutes")))
     )
@@ -85,13 +85,14 @@ def combined_timeline(basic: DataFrame, plays: DataFrame) -> DataFrame:
     """Each titled play once, to the minute, and whether 'basic', 'extended' or 'both' know it."""
     description = [LISTENER, "end_minute", "artist_name", "track_name", "ms_played"]
     short = basic.select(
-        LISTENER, parsing.minute_time("endtime"), "artistname", "trackname", "msplayed", F.lit("basic")
+        LISTENER, parsing.minute_time("endtime"), "artistname", "trackname", "msplayed"
     )
-    full = plays.select(LISTENER, start_of_minute("ts"), ARTIST, TRACK, "ms_played", F.lit("extended"))
+    full = plays.select(LISTENER, start_of_minute("ts"), ARTIST, TRACK, "ms_played")
     in_basic, in_extended = (F.bool_or(F.col("source") == form) for form in ("basic", "extended"))
     found_in = F.when(in_basic & in_extended, "both").when(in_basic, "basic").otherwise("extended")
     return (
-        short.union(full)
+        short.withColumn("source", F.lit("basic"))
+        .union(full.withColumn("source", F.lit("extended")))
         .toDF(*description, "source")
         .where(all_present("end_minute", "track_name"))
         .groupBy(*description)

@@ -1,12 +1,9 @@
-"""Plays joined to the saved library and to music attributes.
-
-Both grow with the data, so neither is hinted as a broadcast. Spark broadcasts a side that proves
-small, and otherwise splits the partitions of a hot artist or track at run time.
-"""
+"""Plays joined to the saved library and to music attributes."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spinledger.operators.lookups import with_lookups
 from spinledger.schemas import ALBUM, ARTIST, LISTENER
 
 ARTIST_MATCH = [LISTENER, ARTIST]
@@ -32,16 +29,12 @@ def with_library_uris(
 
     A play without a match keeps null, and a name saved under two URIs doubles the play.
     """
-    return (
-        plays.join(artist_uris(saved_artists), ARTIST_MATCH, "left")
-        .join(album_uris(saved_albums), ALBUM_MATCH, "left")
-        .select(*plays.columns, "artist_uri", "album_uri")
+    return with_lookups(
+        plays, (artist_uris(saved_artists), ARTIST_MATCH), (album_uris(saved_albums), ALBUM_MATCH)
     )
 
 
 def with_track_attributes(plays: DataFrame, attributes: DataFrame) -> DataFrame:
     """Add the columns of ``attributes``, one row per ``track_uri``, and ``has_attributes``."""
-    added = [name for name in attributes.columns if name != "track_uri"]
-    return plays.join(attributes.withColumn("matched", F.lit(True)), "track_uri", "left").select(
-        *plays.columns, *added, F.col("matched").isNotNull().alias("has_attributes")
-    )
+    marked = attributes.withColumn("has_attributes", F.lit(True))
+    return with_lookups(plays, (marked, ["track_uri"])).fillna({"has_attributes": False})

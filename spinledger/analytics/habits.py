@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spinledger.analytics.enrichment import with_track_attributes
 from spinledger.analytics.plays import named
 from spinledger.functions import all_present, quotient
 from spinledger.functions.clock import DEFAULT_OFFSET_MINUTES, add_minutes, epoch_micros
@@ -30,12 +29,12 @@ def _volume() -> list[Column]:
 
 
 def _leader(weight: str, *names: str) -> Column:
-    """Aggregate: the non-null ``names`` of the row with the most ``weight``, ties to the smaller."""
+    """Aggregate: the non-null ``names`` with the most ``weight``, ties to the smaller."""
     return F.min(F.when(all_present(*names), F.struct(-F.col(weight), *names)))
 
 
 def daily_calendar(plays: DataFrame, offset_minutes: int = DEFAULT_OFFSET_MINUTES) -> DataFrame:
-    """Every local date from a listener's first to their last, with a week's total and the streak."""
+    """Every local date from a listener's first to their last, with week total and day streak."""
     in_run = Window.partitionBy(LISTENER, "run").orderBy("day")
     active_days = (
         _heard_locally(plays, offset_minutes)
@@ -81,7 +80,7 @@ def weekly_clock(plays: DataFrame, offset_minutes: int = DEFAULT_OFFSET_MINUTES)
 def yearly_review(
     plays: DataFrame, offset_minutes: int = DEFAULT_OFFSET_MINUTES, n_top_artists: int = 5
 ) -> DataFrame:
-    """Each listener's local calendar year: totals, longest day streak, top artists and top track."""
+    """Each listener's local year: totals, longest day streak, top artists and top track."""
     year = [LISTENER, "play_year"]
     heard = _heard_locally(plays, offset_minutes).withColumn(
         "play_year", F.year("local_ts").cast("long")
@@ -158,7 +157,7 @@ def taste_by_month(plays: DataFrame, attributes: DataFrame) -> DataFrame:
         weight = F.when(F.col(name).between(0, 1), ms)
         parts |= {f"{name}_weight": weight, f"{name}_total": weight * F.col(name)}
     return (
-        with_track_attributes(tracks, attributes)
+        tracks.join(attributes.withColumn("has_attributes", F.lit(True)), "track_uri", "left")
         .groupBy(*month, "genre")
         .agg(*[F.sum(part).alias(name) for name, part in parts.items()])
         .groupBy(*month)

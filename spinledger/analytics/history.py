@@ -8,6 +8,7 @@ from spinledger import schemas
 from spinledger.functions import all_present, parsing, quotient
 from spinledger.functions.json_text import json_integer, parse_document
 from spinledger.functions.measures import sums
+from spinledger.operators.lookups import with_lookups
 from spinledger.operators.merging import union_all
 from spinledger.operators.split_window import SplitWindow
 from spinledger.operators.timeline import time_slice
@@ -122,7 +123,7 @@ def first_delivery() -> Column:
 
 
 def in_delivery_order(*keys: str) -> SplitWindow:
-    """A listener's loads in the order applied; a null delivery stands for what was stored before."""
+    """A listener's loads in the order applied; a null delivery is what was stored before."""
     return SplitWindow([LISTENER, *keys], quotient(DELIVERY, DELIVERIES_PER_BLOCK), [DELIVERY])
 
 
@@ -153,7 +154,7 @@ def batch_audit(stored: DataFrame, batches: DataFrame, deliveries: DataFrame) ->
         .where(all_present(DELIVERY))
     )
     late = (
-        arrivals.join(loads.select(*load, "held_ts"), load)
+        with_lookups(arrivals, (loads.select(*load, "held_ts"), load))
         .where(F.col("new_ts") < F.col("held_ts"))
         .groupBy(*load)
         .agg(F.sum("n_new").alias("n_late"))

@@ -32,7 +32,7 @@ def file_verdicts(files: DataFrame) -> DataFrame:
         exports.BASIC: F.array_size(exports.BASIC.parse("content")),
         exports.LIBRARY: F.transform(F.array(exports.LIBRARY.parse("content")), count_entries)[0],
     }
-    kind = F.coalesce(*[F.when(kind.matches(), kind.name) for kind in record_counts], F.lit("other"))
+    names = [F.when(kind.matches(), kind.name) for kind in record_counts]
     count = F.coalesce(*[F.when(kind.matches(), n) for kind, n in record_counts.items()])
     verdict = (
         F.when(F.col("source_kind") == "other", "ignored")
@@ -40,7 +40,8 @@ def file_verdicts(files: DataFrame) -> DataFrame:
         .when(F.col("n_records") == 0, "empty")
         .otherwise("ok")
     )
-    return files.withColumns({"source_kind": kind, "n_records": count.cast("long")}).select(
+    found = {"source_kind": F.coalesce(*names, F.lit("other")), "n_records": count.cast("long")}
+    return files.withColumns(found).select(
         "file_id", LISTENER, DELIVERY, "source_kind", verdict.alias("verdict"), "n_records"
     )
 
@@ -92,9 +93,9 @@ def field_profile(plays: DataFrame) -> DataFrame:
     by value, where 22 distinct aggregates would carry 22 mostly empty columns through the shuffle.
     """
     names, value, count = schemas.PLAY.names, F.col("value"), F.col("count")
-    as_text = F.array(*[F.col(name).cast("string") for name in names])
+    cells = F.posexplode(F.array(*[F.col(name).cast("string") for name in names]))
     return (
-        plays.select(month_number("ts").alias("month"), F.posexplode(as_text).alias("field", "value"))
+        plays.select(month_number("ts").alias("month"), cells.alias("field", "value"))
         .groupBy("month", "field", "value")
         .count()
         .groupBy("month", "field")

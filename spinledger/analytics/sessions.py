@@ -28,7 +28,10 @@ def sessions(plays: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFr
     they are ordered, so an account that never falls silent costs a window no more rows than the
     calendar has slots.
     """
-    extent = [F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end")]
+    extent = [
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+    ]
     start = F.timestamp_add("MILLISECOND", -F.col("ms_played"), "ts")
     artist_slots = materialize(
         named(plays, "ts")
@@ -43,9 +46,10 @@ def sessions(plays: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFr
         )
     )
     number = session_number([LISTENER], "session_start", "session_end", gap_minutes)
-    slots = artist_slots.groupBy(LISTENER, "slot").agg(*extent)
+    slot = [LISTENER, "slot"]
+    numbered = artist_slots.groupBy(*slot).agg(*extent).select(*slot, number.alias("session_no"))
     return (
-        artist_slots.join(slots.select(LISTENER, "slot", number.alias("session_no")), [LISTENER, "slot"])
+        artist_slots.join(numbered, slot)
         .groupBy(LISTENER, "session_no")
         .agg(*extent, *sums(*SESSION_COUNTS), F.count_distinct("artist").alias("n_artists"))
     )
@@ -90,14 +94,18 @@ def repeat_runs(plays: DataFrame) -> DataFrame:
         .withColumn("opens", F.when(continues, 0).otherwise(1))
         .withColumn("run", F.sum("opens").over(in_order))
         .groupBy(LISTENER, "inner_slice", "run", "track_uri")
-        .agg(F.min("first_ts").alias("run_start"), F.max("last_ts").alias("run_end"), *sums("n_plays"))
+        .agg(
+            F.min("first_ts").alias("run_start"),
+            F.max("last_ts").alias("run_end"),
+            *sums("n_plays"),
+        )
         .where(F.col("n_plays") > 1)
         .drop("inner_slice", "run")
     )
 
 
 def next_tracks(plays: DataFrame, k: int = 3, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
-    """For every track, the ``k`` other tracks most often played right after it, over all listeners."""
+    """For every track, the ``k`` other tracks that listeners most often play right after it."""
     transitions = transition_counts(steps(plays, "track_uri", gap_minutes), "track_uri")
     totals = transitions.groupBy("source").agg(F.sum("weight").alias("total"))
     return (

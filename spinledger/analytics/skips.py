@@ -63,7 +63,11 @@ def catalog_skip_rates(plays: DataFrame) -> DataFrame:
     )
     return (
         per_listener.groupingSets([levels[:1], levels[:2], levels], *levels)
-        .agg(grain.alias("grain"), *sums(*SKIP_COUNTS), F.count_distinct(LISTENER).alias("n_listeners"))
+        .agg(
+            grain.alias("grain"),
+            *sums(*SKIP_COUNTS),
+            F.count_distinct(LISTENER).alias("n_listeners"),
+        )
         .select("grain", *levels, *SKIP_COUNTS, skip_ratio().alias("skip_rate"), "n_listeners")
     )
 
@@ -103,7 +107,9 @@ def skip_rates_by_library_state(plays: DataFrame, libraries: DataFrame) -> DataF
     exports = libraries.where(all_present("tracks"))
     heard = plays.where(all_present("ts", "track_uri")).groupBy(LISTENER, "ts", "track_uri")
     exported = exports.select(
-        LISTENER, F.col("exported_at").alias("ts"), F.struct("exported_at", DELIVERY).alias("export")
+        LISTENER,
+        F.col("exported_at").alias("ts"),
+        F.struct("exported_at", DELIVERY).alias("export"),
     )
     timeline = SplitWindow([LISTENER], time_slice("ts"), ["ts", F.col("export").isNull()])
     per_export = (

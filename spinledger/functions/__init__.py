@@ -16,6 +16,15 @@ def quotient(dividend: ColumnOrName, divisor: Column | int) -> Column:
     return F.call_function("div", as_column(dividend), F.lit(divisor))
 
 
+def evaluated_once(value: Column) -> Column:
+    """A costly value for ``select`` or ``withColumn`` that later steps must not compute again.
+
+    The optimizer copies a plain column's expression into the filters and per-element steps that use
+    it. It never does so with the output of a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def all_present(first: ColumnOrName, *others: ColumnOrName) -> Column:
     """True where none of the values is null; unlike ``dropna``, it reaches the Parquet scan."""
     condition = as_column(first).isNotNull()

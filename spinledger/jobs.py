@@ -5,15 +5,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from spinledger.plans import catalog, learning, listeners, loads, monitoring, publishing
+from spinledger.plans import catalog, learning, listeners, loads, monitoring, previews, publishing
 from spinledger.streaming import jobs as streams
 
+_MODULES = (loads, previews, publishing, monitoring, listeners, catalog, learning, streams)
+
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules, each taking ``(spark, data_dir)`` first."""
     return {
         name: member
-        for module in (loads, publishing, monitoring, listeners, catalog, learning, streams)
+        for module in _MODULES
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__
         if not name.startswith("_")

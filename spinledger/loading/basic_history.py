@@ -9,6 +9,7 @@ from spinledger.analytics.cleaning import clean_basic_plays
 from spinledger.functions import all_present
 from spinledger.functions.clock import DEFAULT_OFFSET_MINUTES
 from spinledger.loading import journal
+from spinledger.operators.lookups import with_lookups
 from spinledger.operators.merging import union_all
 from spinledger.schemas import DELIVERY, LISTENER
 from spinledger.session import cached, materialize
@@ -54,7 +55,8 @@ def load_basic_files(
             .where(~all_present("current") | (F.col(DELIVERY) > F.col("current")))
             .drop("current")
         )
-        clean = clean_basic_plays(plays.join(newer, LOAD, "left_semi"), offset_minutes)
+        marked = with_lookups(plays, (newer.withColumn("is_newest", F.lit(True)), LOAD))
+        clean = materialize(clean_basic_plays(marked.where("is_newest"), offset_minutes))
         basic_history(warehouse).upsert(clean, remove=newer)
         journal.record_outcomes(warehouse, _outcomes(newer, clean))
     # Last, so that a load which stops earlier still finds its deliveries newer.

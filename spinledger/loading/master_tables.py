@@ -1,4 +1,4 @@
-"""The eight master tables that are rebuilt from the raw plays."""
+"""The master tables, which are rebuilt from the raw plays."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spinledger import schemas
-from spinledger.analytics import churn, cleaning, history, skips, streaks
+from spinledger.analytics import churn, cleaning, enrichment, history, skips, streaks
 from spinledger.functions.clock import DEFAULT_OFFSET_MINUTES
 from spinledger.loading import journal
 from spinledger.operators.merging import union_all
 from spinledger.schemas import LISTENER
-from spinledger.session import materialize, run_together
+from spinledger.session import cached, materialize, run_together
 from spinledger.sources.tables import Table, Warehouse, no_rows
 
 
@@ -25,7 +25,7 @@ class MasterTable:
     name: str
     schema: StructType
     build: Callable[[DataFrame], DataFrame]
-    arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    arrange: Callable[[DataFrame], DataFrame] | None = None
 
     def table(self, warehouse: Warehouse) -> Table:
         """The stored table."""
@@ -33,7 +33,11 @@ class MasterTable:
 
     def publish(self, plays: DataFrame, warehouse: Warehouse) -> DataFrame:
         """Replace the table, unless the result differs from the declared or the stored schema."""
-        return self.table(warehouse).replace(self.arrange(self.build(plays)))
+        if self.arrange is None:
+            return self.table(warehouse).replace(self.build(plays))
+        # A sort reads its input twice, first to choose the ranges.
+        with cached(self.build(plays)) as rows:
+            return self.table(warehouse).replace(self.arrange(rows))
 
 
 def _monthly_first(*then: str) -> Callable[[DataFrame], DataFrame]:
@@ -50,11 +54,32 @@ def clean_plays(offset_minutes: int = DEFAULT_OFFSET_MINUTES) -> MasterTable:
     return MasterTable("clean_extended_plays", schemas.CLEAN_PLAYS, build)
 
 
+def enriched_plays(
+    saved_artists: DataFrame, saved_albums: DataFrame, offset_minutes: int = DEFAULT_OFFSET_MINUTES
+) -> MasterTable:
+    """The master plays with the URIs of the given library entries."""
+
+    def build(plays: DataFrame) -> DataFrame:
+        clean = cleaning.clean_plays(plays, offset_minutes)
+        return enrichment.with_library_uris(clean, saved_artists, saved_albums)
+
+    return MasterTable("enriched_plays", schemas.ENRICHED_PLAYS, build)
+
+
+def churn_snapshot(as_of: str | None = None) -> MasterTable:
+    """The monthly artist statuses through ``as_of``, idle months included."""
+    build = partial(churn.monthly_snapshot, as_of=as_of)
+    return MasterTable("churn_snapshot", schemas.CHURN_SNAPSHOT, build)
+
+
 # Ordered tables are range-partitioned by their whole sort key, so a large listener spans files.
 SKIP_RATE = MasterTable("skip_rate", schemas.SKIP_RATE, skips.skip_rates, skips.most_played_first)
 ARTIST_CHURN = MasterTable("churn_artist", schemas.ARTIST_CHURN, churn.artist_churn)
 TRACK_CHURN = MasterTable(
-    "churn_tracks", schemas.TRACK_CHURN, churn.track_churn, _monthly_first("year_month", "track_name")
+    "churn_tracks",
+    schemas.TRACK_CHURN,
+    churn.track_churn,
+    _monthly_first("year_month", "track_name"),
 )
 ARTIST_CHART_STREAKS = MasterTable(
     "streaks_artist", schemas.ARTIST_CHART_STREAKS, streaks.artist_chart_streaks

@@ -14,12 +14,13 @@ from spinledger.functions import all_present
 from spinledger.operators.merging import (
     clustered_by_listener,
     join_null_safe,
-    listener_filter,
     new_rows,
+    of_listeners,
     union_all,
 )
 from spinledger.schemas import DELIVERY, LISTENER
 from spinledger.sources import exports
+from spinledger.sources.inputs import RAW_PLAYS_TABLE
 from spinledger.sources.tables import Table, Warehouse
 
 FIRST_DELIVERY = "first_delivery_id"
@@ -30,7 +31,7 @@ PLAY_IDENTITY = [LISTENER, "ts", "ms_played", "track_uri", "episode_uri", "audio
 
 def stored_for(table: Table, batch: DataFrame) -> DataFrame:
     """The part of a table that a batch can affect: at least the rows of its listeners."""
-    return table.read().where(listener_filter(batch)) if table.exists() else table.read()
+    return of_listeners(table.read(), batch) if table.exists() else table.read()
 
 
 @dataclass(frozen=True)
@@ -82,7 +83,7 @@ def _library_table(name: str, section: str) -> RawTable:
     )
 
 
-PLAYS = RawTable("extended_stream_table", schemas.PLAY, exports.EXTENDED, exports.play_rows)
+PLAYS = RawTable(RAW_PLAYS_TABLE, schemas.PLAY, exports.EXTENDED, exports.play_rows)
 OPEN_PLAYS = RawTable(
     "open_stream_table",
     schemas.struct(schemas.PLAY, extra_fields=ArrayType(schemas.TEXT)),

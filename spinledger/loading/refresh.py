@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from spinledger import schemas
 from spinledger.analytics import churn, skips
 from spinledger.functions import all_present
-from spinledger.functions.measures import SKIP_COUNTS, skip_ratio, sums
+from spinledger.functions.measures import skip_ratio, sums
 from spinledger.functions.periods import period_number
+from spinledger.loading.ledger import PlayLedger
 from spinledger.loading.raw_tables import stored_for
 from spinledger.operators.activity import active_periods
-from spinledger.operators.merging import clustered_by_listener, listener_filter, new_rows, union_all
+from spinledger.operators.merging import clustered_by_listener, union_all
 from spinledger.schemas import ARTIST, LISTENER
 from spinledger.session import materialize
 from spinledger.sources.tables import Table, Warehouse
@@ -22,38 +23,33 @@ def skip_rate_table(warehouse: Warehouse) -> Table:
     return warehouse.table("refreshed/skip_rate", schema, key=[LISTENER, *skips.RECORDING])
 
 
+def add_skip_counts(rates: Table, stored: DataFrame, increments: DataFrame, load_no: int) -> None:
+    """Upsert the sums of ``increments`` and the ``stored`` rows of the same keys."""
+    counts = [name for name in increments.columns if name.startswith("count_")]
+    changed = (
+        union_all([increments.withColumn("changed", F.lit(True)), stored])
+        .groupBy(*rates.key)
+        .agg(*sums(*counts), F.bool_or("changed").alias("changed"))
+        .where("changed")
+    )
+    rates.upsert(changed.withColumn("skip_rate", skip_ratio()).drop("changed"), load_no)
+
+
 def refresh_skip_rates(warehouse: Warehouse, stored_plays: DataFrame, batch: DataFrame) -> None:
     """Add the batch's plays that neither ``stored_plays`` nor an earlier batch had to the rates.
 
-    New plays first go to a numbered ledger, which later batches are compared with. The rates carry
-    the number of the last ledger entry in them, so each entry is added exactly once, even if a
-    refresh stops between the two writes.
+    The first refresh stores the rates of ``stored_plays`` before it does so.
     """
-    rates = skip_rate_table(warehouse)
-    ledger = warehouse.table(
-        "refreshed/skip_rate_plays", schemas.struct(schemas.RAW_PLAYS, load_no=schemas.INTEGER)
-    )
+    rates, ledger = skip_rate_table(warehouse), PlayLedger(warehouse, "ledgers/skip_rate")
     if not rates.exists():
         initial = skips.skip_rates(stored_plays).withColumn("count_added", F.lit(0).cast("long"))
         rates.replace(clustered_by_listener(initial))
 
-    music = batch.where(all_present(ARTIST))
-    known = union_all([stored_plays, ledger.read()]).where(listener_filter(music))
-    load_no = ledger.last_batch_id() + 1
-    unseen = new_rows(music, known, schemas.RAW_PLAYS.names)
-    ledger.append(unseen.withColumn("load_no", F.lit(load_no).cast("long")), load_no)
-
-    pending = ledger.read().where(F.col("load_no") > rates.last_batch_id())
-    increments = skips.skip_rates(pending).withColumns(
-        {"count_added": F.col("count_total"), "changed": F.lit(True)}
-    )
-    changed = (
-        union_all([increments, stored_for(rates, pending)])
-        .groupBy(*rates.key)
-        .agg(*sums(*SKIP_COUNTS, "count_added"), F.bool_or("changed").alias("changed"))
-        .where("changed")
-    )
-    rates.upsert(changed.withColumn("skip_rate", skip_ratio()).drop("changed"), load_no)
+    load_no, has_artist = ledger.last_load_no() + 1, all_present(ARTIST)
+    ledger.record(batch.where(has_artist), load_no, also_known=stored_plays.where(has_artist))
+    added = ledger.plays_after(rates.last_batch_id())
+    increments = skips.skip_rates(added).withColumn("count_added", F.col("count_total"))
+    add_skip_counts(rates, stored_for(rates, added), increments, load_no)
 
 
 def artist_churn_table(warehouse: Warehouse) -> Table:

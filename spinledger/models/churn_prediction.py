@@ -7,7 +7,7 @@ from spinledger.analytics.churn import music_plays
 from spinledger.functions.measures import sums
 from spinledger.functions.periods import month_number_of
 from spinledger.models.logistic import fit_probability
-from spinledger.operators.activity import monthly_counts
+from spinledger.operators.activity import day_bits, monthly_counts
 from spinledger.schemas import LISTENER
 from spinledger.session import materialize
 
@@ -20,6 +20,8 @@ def _record(keys: list[str], prefix: str) -> dict[str, Column]:
     recent = so_far.rangeBetween(-RECENT_MONTHS, -1)
     measures = {
         "plays": F.col("cnt_stream"),
+        "days": F.bit_count(F.shiftrightunsigned("days", 1)),
+        "days_since": F.datediff(F.last_day("last_ts"), "last_ts"),
         "recent_plays": F.zeroifnull(F.sum("cnt_stream").over(recent)),
         "recent_months": F.count("*").over(recent),
         "all_plays": F.sum("cnt_stream").over(so_far),
@@ -38,12 +40,14 @@ def churn_probabilities(plays: DataFrame, target_month: str) -> DataFrame:
     """
     pair, last_known = [LISTENER, "artist_name"], month_number_of(target_month) - 1
     pair_features, listener_features = _record(pair, "pair"), _record([LISTENER], "listener")
-    pair_months = monthly_counts(music_plays(plays), pair)
+    pair_months = monthly_counts(
+        music_plays(plays), pair, day_bits().alias("days"), F.max("ts").alias("last_ts")
+    )
     listener_months = (
         pair_months.groupBy(LISTENER, "month")
-        .agg(*sums("cnt_stream"))
+        .agg(*sums("cnt_stream"), F.bit_or("days").alias("days"), F.max("last_ts").alias("last_ts"))
         .withColumns(listener_features)
-        .drop("cnt_stream")
+        .select(LISTENER, "month", *listener_features)
     )
     next_month = F.lead("month").over(Window.partitionBy(*pair).orderBy("month"))
     examples = materialize(
@@ -52,7 +56,7 @@ def churn_probabilities(plays: DataFrame, target_month: str) -> DataFrame:
         .join(listener_months, [LISTENER, "month"])
         .where(F.col("month") <= last_known)
     )
-    features = [F.col(name) for name in (*pair_features, *listener_features)]
+    features = [*pair_features, *listener_features]
     probability = fit_probability(examples.where(F.col("month") < last_known), "churned", features)
     return examples.where(F.col("month") == last_known).select(
         *pair, "churned", probability.alias("churn_probability")

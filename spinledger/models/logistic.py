@@ -7,21 +7,20 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spinledger.session import materialize
 
-
-def fit_probability(examples: DataFrame, label: str, features: Sequence[Column]) -> Column:
+def fit_probability(examples: DataFrame, label: str, features: Sequence[str]) -> Column:
     """Learn the boolean ``label`` and return its probability as an expression over ``features``.
 
-    If the examples don't show both outcomes, the expression is their smoothed rate.
+    If the examples don't show both outcomes, the expression is their smoothed rate. ``examples``
+    are read three times, so they should be cheap to scan.
     """
-    training = materialize(
-        examples.select(F.col(label).cast("double").alias("label"), F.array(*features).alias("x"))
-    )
-    n_examples, n_true = training.select(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    n_examples, n_true = examples.select(F.count("*"), F.count_if(label)).first()
     if n_true in (0, n_examples):
         return F.lit((n_true + 1) / (n_examples + 2))
-    learner = LogisticRegression(family="binomial", regParam=1e-3, maxIter=50, tol=1e-5)
-    model = learner.fit(training.select("label", array_to_vector(F.col("x")).alias("features")))
-    terms = [feature * float(weight) for feature, weight in zip(features, model.coefficients)]
+    training = examples.select(
+        F.col(label).cast("double").alias("label"),
+        array_to_vector(F.array(*features)).alias("features"),
+    )
+    model = LogisticRegression(regParam=0.01, maxIter=50, tol=1e-4).fit(training)
+    terms = [F.col(name) * float(weight) for name, weight in zip(features, model.coefficients)]
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

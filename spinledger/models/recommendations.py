@@ -29,8 +29,8 @@ def recommended_artists(plays: DataFrame, cutoff: str, k: int = 10) -> DataFrame
     played = materialize(named(earlier, "artist").select(LISTENER, "artist").distinct())
     shelves = materialize(_shelves(played, artist_scenes(earlier)))
 
-    n_played = F.col("count")
-    boost = F.when(F.col("shelf") != _ALL_ARTISTS, n_played / (PRIOR_ARTISTS * F.col("shelf_share")))
+    n_played, n_expected = F.col("count"), PRIOR_ARTISTS * F.col("shelf_share")
+    boost = F.when(F.col("shelf") != _ALL_ARTISTS, n_played / n_expected)
     wanted = (
         played.join(shelves, "artist")
         .groupBy(LISTENER, "shelf", "shelf_share", "shelf_size")
@@ -53,13 +53,14 @@ def recommended_artists(plays: DataFrame, cutoff: str, k: int = 10) -> DataFrame
 
 
 def _shelves(played: DataFrame, scenes: DataFrame) -> DataFrame:
-    """Each artist's ``place`` by audience, on the shelf of their scene and on that of all artists."""
+    """Each artist's ``place`` by audience, on their scene's shelf and on that of all artists."""
     own_shelf = F.concat(F.lit("scene of "), F.coalesce("scene", "artist"))
     shelved = materialize(
         played.groupBy("artist")
         .agg(F.count("*").alias("audience"))
         .join(scenes, "artist", "left")
-        .select("artist", "audience", F.explode(F.array(own_shelf, F.lit(_ALL_ARTISTS))).alias("shelf"))
+        .withColumn("shelf", F.explode(F.array(own_shelf, F.lit(_ALL_ARTISTS))))
+        .select("artist", "audience", "shelf")
     )
     block = F.struct(-F.col("audience"), F.substring("artist", 1, 1))
     ranked = SplitWindow(["shelf"], block, [F.desc("audience"), "artist"]).aggregate(

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spinledger.analytics.enrichment import with_track_attributes
 from spinledger.analytics.plays import named
 from spinledger.models.logistic import fit_probability
+from spinledger.operators.lookups import with_lookups
 from spinledger.schemas import LISTENER, MOOD_ATTRIBUTES
 from spinledger.session import materialize
 
@@ -27,23 +27,24 @@ def skip_probabilities(plays: DataFrame, attributes: DataFrame, cutoff: str) ->
     The features are the earlier skip rates at each of the ``LEVELS`` and the track's mood. Someone
     or something new simply has the overall rate.
     """
-    keys = {f"{level}_key": F.xxhash64(F.lit(level), *names) for level, names in LEVELS.items()}
-    examples = named(plays, "ts", "track_uri", "skipped").withColumns(keys)
+    keys = {f"{level}_key": F.xxhash64(*names) for level, names in LEVELS.items()}
+    returned = [LISTENER, "ts", "track_uri", "skipped"]
+    examples = named(plays, *returned).withColumns(keys).select(*returned, *keys)
     is_earlier = F.col("ts") < F.lit(cutoff).cast("timestamp_ntz")
     records = materialize(
         examples.where(is_earlier)
-        .select(F.explode(F.array(*keys)).alias("key"), "skipped")
-        .groupBy("key")
+        .unpivot("skipped", list(keys), "level", "key")
+        .groupBy("level", "key")
         .agg(F.count_if("skipped").alias("skips"), F.count("*").alias("plays"))
     )
     overall_rate = records.select(
         (F.zeroifnull(F.sum("skips")) + 1) / (F.zeroifnull(F.sum("plays")) + 2)
     ).first()[0]
 
-    for level in LEVELS:
-        record = records.toDF(f"{level}_key", f"{level}_skips", f"{level}_plays")
-        examples = examples.join(record, f"{level}_key", "left")
-    examples = with_track_attributes(examples, attributes)
+    lookups = [(attributes.select("track_uri", *MOOD_ATTRIBUTES), ["track_uri"])]
+    for level, key in zip(LEVELS, keys):
+        record = records.where(F.col("level") == key).drop("level")
+        lookups.append((record.toDF(key, f"{level}_skips", f"{level}_plays"), [key]))
 
     def log_odds(level: str) -> Column:
         # An earlier play is taken out of its own record, or the rate would give its label away.
@@ -52,9 +53,11 @@ def skip_probabilities(plays: DataFrame, attributes: DataFrame, cutoff: str) ->
         rate = (skips + PRIOR_PLAYS * overall_rate) / (total + PRIOR_PLAYS)
         return F.log(rate / (1 - rate))
 
-    moods = [F.when(F.col(name).between(0, 1), F.col(name)).otherwise(0.5) for name in MOOD_ATTRIBUTES]
-    features = [*map(log_odds, LEVELS), *moods]
-    probability = fit_probability(examples.where(is_earlier), "skipped", features)
-    return examples.where(~is_earlier).select(
-        LISTENER, "ts", "track_uri", "skipped", probability.alias("skip_probability")
+    features = {f"{level}_odds": log_odds(level) for level in LEVELS}
+    for name in MOOD_ATTRIBUTES:
+        features[name] = F.when(F.col(name).between(0, 1), F.col(name)).otherwise(0.5)
+    described = materialize(
+        with_lookups(examples, *lookups).withColumns(features).select(*returned, *features)
     )
+    probability = fit_probability(described.where(is_earlier), "skipped", list(features))
+    return described.where(~is_earlier).select(*returned, probability.alias("skip_probability"))

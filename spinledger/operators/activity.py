@@ -21,6 +21,11 @@ def monthly_counts(plays: DataFrame, keys: Sequence[str], *measures: Column) ->
     )
 
 
+def day_bits() -> Column:
+    """Aggregate over the plays of one month: an integer with bit ``d`` set if day ``d`` has one."""
+    return F.bit_or(F.expr("shiftleft(1, dayofmonth(ts))"))
+
+
 def active_periods(
     plays: DataFrame, keys: Sequence[str], detail: Sequence[str] = ()
 ) -> DataFrame:
@@ -31,11 +36,10 @@ def active_periods(
     of the coarser one. The result is partitioned by ``keys``: windows and aggregates that include
     them need no further shuffle.
     """
-    day_bit = F.expr("shiftleft(1, dayofmonth(ts))")
     months = (
         plays.where(F.col("ts").isNotNull())
         .groupBy(*keys, *detail, F.trunc(F.col("ts").cast("date"), "month").alias("first_day"))
-        .agg(F.bit_or(day_bit).alias("days"))
+        .agg(day_bits().alias("days"))
         .repartition(*keys)
     )
     day = F.col("day")

@@ -91,8 +91,10 @@ def _best_start(
             centres = members @ cells / members.sum(axis=1, keepdims=True)
         return centres
 
-    attempts = [attempt() for _ in range(RESTARTS)]
-    return min(attempts, key=lambda centres: weights @ _squared_distances(cells, centres).min(axis=1))
+    def cost(centres: np.ndarray) -> float:
+        return weights @ _squared_distances(cells, centres).min(axis=1)
+
+    return min((attempt() for _ in range(RESTARTS)), key=cost)
 
 
 def _nearest(features: Sequence[str], centres: np.ndarray) -> Column:

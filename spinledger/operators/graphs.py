@@ -15,14 +15,11 @@ from spinledger.session import materialize
 
 WALK_STEPS_PER_PASS = 5
 
-# Of every ten nodes, how many may change community in a pass. If all did, pairs would swap forever.
-MOVING_IN_TEN = 9
-
 
 def both_ways(edges: DataFrame) -> DataFrame:
     """Every edge together with its reverse, from a single pass over ``edges``."""
-    source, target = F.col("source"), F.col("target")
-    ends = F.array(F.struct(source, target), F.struct(target.alias("source"), source.alias("target")))
+    reverse = F.struct(F.col("target").alias("source"), F.col("source").alias("target"))
+    ends = F.array(F.struct("source", "target"), reverse)
     others = [name for name in edges.columns if name not in ("source", "target")]
     return edges.select(F.inline(ends), *others)
 
@@ -137,34 +134,51 @@ def communities(edges: DataFrame, min_gain: float = 0.002) -> DataFrame:
     directed = both_ways(materialize(edges))
     degrees = materialize(directed.groupBy("target").agg(F.sum("weight").alias("degree")))
     links = directed.join(degrees, "target").withColumnRenamed("target", "node")
-    labels = degrees.select(F.col("target").alias("node"), "degree", F.col("target").alias("community"))
+    labels = degrees.toDF("node", "degree").withColumn("community", F.col("node"))
     total = degrees.select(F.sum("degree")).first()[0]
     if total is None:
         return labels
     links = materialize(links)
 
-    degree, is_own = F.col("degree"), F.col("is_own")
-    others_volume = F.col("volume") - F.when(is_own, degree).otherwise(0)
-    gain = F.col("weight") - degree / total * others_volume
     best, best_modularity = labels, float("-inf")
     for pass_no in count():
-        neighbours = labels.select(F.col("node").alias("source"), "community")
-        votes = (
-            union_all([links.join(neighbours, "source"), labels.withColumn("weight", F.lit(0))])
-            .groupBy("node", "degree", "community")
-            .agg(F.sum("weight").alias("weight"), F.bool_or(F.isnull("source")).alias("is_own"))
-        )
-        may_move = F.pmod(F.xxhash64("node", F.lit(pass_no)), F.lit(10)) < MOVING_IN_TEN
-        option = F.when(may_move | is_own, F.struct(gain, is_own, "community"))
-        moved = materialize(
-            votes.join(labels.groupBy("community").agg(F.sum(degree).alias("volume")), "community")
-            .groupBy("node", "degree")
-            .agg(
-                F.max(option)["community"].alias("community"),
-                F.sum(F.when(is_own, gain / total)).alias("modularity_before"),
-            )
-        )
+        moved = materialize(_best_moves(links, labels, total, pass_no))
         modularity = moved.select(F.sum("modularity_before")).first()[0]
         if modularity < best_modularity + min_gain:
             return labels if modularity > best_modularity else best
         best, best_modularity, labels = labels, modularity, moved.drop("modularity_before")
+
+
+def _best_moves(links: DataFrame, labels: DataFrame, total_degree: int, pass_no: int) -> DataFrame:
+    """Each node's next ``community``, and its part of the modularity before anyone moves."""
+    neighbours = labels.select(F.col("node").alias("source"), "community")
+    ties = (
+        union_all([links.join(neighbours, "source"), labels.withColumn("weight", F.lit(0))])
+        .groupBy("node", "degree", "community")
+        .agg(F.sum("weight").alias("weight"), F.bool_or(F.isnull("source")).alias("is_own"))
+    )
+    degree, is_own = F.col("degree"), F.col("is_own")
+    volumes = labels.groupBy("community").agg(
+        F.sum(degree).alias("volume"), (F.count("*") == 1).alias("alone")
+    )
+    others_volume = F.col("volume") - F.when(is_own, degree).otherwise(0)
+    gain = (F.col("weight") - degree / total_degree * others_volume) / total_degree
+    option = F.struct(gain.alias("gain"), is_own, "community", "alone")
+
+    # Two nodes that take each other's community gain nothing. Of two lone nodes only the larger
+    # moves; of all others, a changing tenth waits.
+    best, own = F.col("best"), F.col("own")
+    waits = F.when(own["alone"], best["alone"] & (best["community"] > own["community"])).otherwise(
+        F.xxhash64("node", F.lit(f"pass {pass_no}")) % 10 == 0
+    )
+    return (
+        ties.join(volumes, "community")
+        .groupBy("node", "degree")
+        .agg(F.max(option).alias("best"), F.max(F.when(is_own, option)).alias("own"))
+        .select(
+            "node",
+            "degree",
+            F.when(waits, own).otherwise(best)["community"].alias("community"),
+            own["gain"].alias("modularity_before"),
+        )
+    )

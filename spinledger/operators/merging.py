@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from spinledger.schemas import LISTENER
 
 MAX_LISTENERS_IN_FILTER = 10_000
+MAX_LISTENERS_IN_BROADCAST = 4_000_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -41,24 +42,27 @@ def new_rows(
     )
 
 
-def listener_filter(batch: DataFrame, limit: int = MAX_LISTENERS_IN_FILTER) -> Column:
-    """A condition that keeps at least the stored rows of the listeners in ``batch``.
+def of_listeners(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored rows of the listeners in ``batch``, without a shuffle; for a huge batch, all rows.
 
-    Up to ``limit`` listeners are spelled out, which lets Parquet skip everyone else's row groups.
-    A larger batch is compared with the whole table.
+    A few listeners are spelled out in a filter, which lets Parquet skip everyone else's row groups.
+    More are broadcast after counting them.
     """
-    listeners = [row[0] for row in batch.select(LISTENER).distinct().take(limit + 1)]
-    if len(listeners) > limit or None in listeners:
-        return F.lit(True)
-    if not listeners:
-        return F.lit(False)
-    return F.expr(f"{LISTENER} IN ({', '.join(f'{listener}L' for listener in listeners)})")
+    listeners = batch.select(LISTENER).distinct()
+    found = [row[0] for row in listeners.take(MAX_LISTENERS_IN_FILTER + 1)]
+    if not found:
+        return stored.limit(0)
+    if len(found) <= MAX_LISTENERS_IN_FILTER:
+        return stored.where(f"{LISTENER} IN ({', '.join(f'{listener}L' for listener in found)})")
+    if listeners.count() <= MAX_LISTENERS_IN_BROADCAST:
+        return stored.join(F.broadcast(listeners), LISTENER, "left_semi").select(*stored.columns)
+    return stored
 
 
 def clustered_by_listener(rows: DataFrame) -> DataFrame:
     """Lay rows out for storage with each listener's together, in evenly sized files.
 
-    Later aggregates then shrink on the map side and :func:`listener_filter` skips files. Adaptive
+    Later aggregates then shrink on the map side and :func:`of_listeners` skips files. Adaptive
     execution spreads a listener who would overfill a file over several.
     """
     return rows.hint("rebalance", LISTENER).sortWithinPartitions(LISTENER)

@@ -68,7 +68,8 @@ def approx_artist_audience(
 ) -> DataFrame:
     """Each artist's estimated listeners per month, year and overall, from stored sketches."""
     table = Warehouse(spark, warehouse_dir).table("summaries/artist_audience")
-    return estimates.audiences(table.replace(estimates.audience_sketches(read_plays(spark, data_dir))))
+    sketches = estimates.audience_sketches(read_plays(spark, data_dir))
+    return estimates.audiences(table.replace(sketches))
 
 
 def approx_play_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spinledger.analytics import charts, cleaning, habits, library, networks, sessions, skips, streaks
+from spinledger.analytics import (
+    charts,
+    cleaning,
+    habits,
+    library,
+    networks,
+    sessions,
+    skips,
+    streaks,
+)
 from spinledger.analytics.charts import CHART_SIZE
 from spinledger.functions.clock import DEFAULT_OFFSET_MINUTES
 from spinledger.operators.timeline import SESSION_GAP_MINUTES

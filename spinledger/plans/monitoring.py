@@ -17,18 +17,18 @@ def validate_inbox_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How delivered plays drift from the declared schema: new, missing and mixed-type fields."""
-    return quality.field_drift(read_input(spark, data_dir, "inbox_files"))
+    return quality.field_drift(read_input(spark, data_dir, "inbox_files", spread=True))
 
 
 def check_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The undeclared, missing and wrongly typed columns of each saved CSV table."""
-    files = read_input(spark, data_dir, "play_csv_files")
+    files = read_input(spark, data_dir, "play_csv_files", spread=True)
     return csv_tables.layout_problems(csv_tables.split_files(files))
 
 
 def play_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, blanks and distinct values per month and play field, to spot fields that go empty."""
-    return quality.field_profile(read_plays(spark, data_dir))
+    return quality.field_profile(read_plays(spark, data_dir, spread=True))
 
 
 def transformation_history(
@@ -55,7 +55,7 @@ def load_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_audit(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Record each batch's delivered, new and late rows and the table size after it, once."""
     audit = history.batch_audit(
-        read_plays(spark, data_dir),
+        read_plays(spark, data_dir, spread=True),
         read_input(spark, data_dir, "play_batches"),
         read_input(spark, data_dir, "deliveries"),
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spinledger import schemas
-from spinledger.analytics import churn, cleaning, enrichment
+from spinledger.analytics import cleaning, enrichment
 from spinledger.functions.clock import DEFAULT_OFFSET_MINUTES
 from spinledger.loading import master_tables
 from spinledger.loading.master_tables import MasterTable
@@ -37,7 +37,8 @@ def clean_extended_plays(
     offset_minutes: int = DEFAULT_OFFSET_MINUTES,
 ) -> DataFrame:
     """The master plays: no zero-length plays, with local times and duration units."""
-    return _publish(master_tables.clean_plays(offset_minutes), spark, data_dir, warehouse_dir)
+    table = master_tables.clean_plays(offset_minutes)
+    return table.publish(read_plays(spark, data_dir, spread=True), Warehouse(spark, warehouse_dir))
 
 
 def skip_rate(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -87,8 +88,7 @@ def churn_snapshot(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: str | None = None
 ) -> DataFrame:
     """The status of every listener and artist in every month through ``as_of``, idle ones too."""
-    snapshot = churn.monthly_snapshot(read_plays(spark, data_dir), as_of)
-    return Warehouse(spark, warehouse_dir).table("master/churn_snapshot").replace(snapshot)
+    return _publish(master_tables.churn_snapshot(as_of), spark, data_dir, warehouse_dir)
 
 
 def enriched_plays(
@@ -98,12 +98,9 @@ def enriched_plays(
     offset_minutes: int = DEFAULT_OFFSET_MINUTES,
 ) -> DataFrame:
     """The master plays with the artist and album URIs of the listener's saved library."""
-    enriched = enrichment.with_library_uris(
-        cleaning.clean_plays(read_plays(spark, data_dir), offset_minutes),
-        read_saved(spark, data_dir, "artists"),
-        read_saved(spark, data_dir, "albums"),
-    )
-    return Warehouse(spark, warehouse_dir).table("master/enriched_plays").replace(enriched)
+    saved = [read_saved(spark, data_dir, section) for section in ("artists", "albums")]
+    table = master_tables.enriched_plays(*saved, offset_minutes)
+    return table.publish(read_plays(spark, data_dir, spread=True), Warehouse(spark, warehouse_dir))
 
 
 def enrich_track_attributes(
@@ -111,7 +108,7 @@ def enrich_track_attributes(
 ) -> DataFrame:
     """Every raw play with the genre, tempo and mood of its track."""
     enriched = enrichment.with_track_attributes(
-        read_plays(spark, data_dir), read_input(spark, data_dir, "track_attributes")
+        read_plays(spark, data_dir, spread=True), read_input(spark, data_dir, "track_attributes")
     )
     return Warehouse(spark, warehouse_dir).table("master/plays_with_attributes").replace(enriched)
 
@@ -123,6 +120,6 @@ def export_master_csv(
     offset_minutes: int = DEFAULT_OFFSET_MINUTES,
 ) -> DataFrame:
     """Export the master plays as CSV in their declared formats, and return what the files hold."""
-    clean = cleaning.clean_plays(read_plays(spark, data_dir), offset_minutes)
+    clean = cleaning.clean_plays(read_plays(spark, data_dir, spread=True), offset_minutes)
     warehouse = Warehouse(spark, warehouse_dir)
     return csv_tables.export_csv(clean, warehouse, "csv/clean_extended_plays", schemas.CLEAN_PLAYS)

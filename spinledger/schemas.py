@@ -121,6 +121,7 @@ CLEAN_PLAYS = struct(
     offline_time_h=(INTEGER, "HH"),
     incognito_mode=FLAG,
 )
+ENRICHED_PLAYS = struct(CLEAN_PLAYS, artist_uri=TEXT, album_uri=TEXT)
 CLEAN_BASIC_PLAYS = struct(
     OWNER,
     end_ts=TIME,
@@ -145,6 +146,7 @@ ARTIST_CHURN = struct(OWNER, period=TEXT, year_month=TEXT, artist_name=TEXT, fin
 TRACK_CHURN = struct(
     OWNER, period=TEXT, year_month=TEXT, track_name=TEXT, artist_name=TEXT, final_status=TEXT
 )
+CHURN_SNAPSHOT = struct(OWNER, year_month=TEXT, artist_name=TEXT, cnt_stream=INTEGER, status=TEXT)
 ARTIST_CHART_STREAKS = struct(OWNER, year_month=TEXT, artist=TEXT, streak_status=TEXT)
 TITLE_CHART_STREAKS = struct(
     OWNER, track=TEXT, cnt_month_streaks=INTEGER, streak_date_start=TEXT, streak_date_end=TEXT

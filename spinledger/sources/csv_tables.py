@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from spinledger import schemas
+from spinledger.functions import evaluated_once
 from spinledger.functions.csv_text import split_fields, split_records, unquote
 from spinledger.functions.parsing import read_as
 from spinledger.operators.conformance import MISSING, UNDECLARED, WRONG_TYPE, apply_formats
@@ -56,24 +57,17 @@ def split_files(files: DataFrame, declared: StructType = schemas.PLAY) -> DataFr
     declared column, null where a column is missing or a field empty.
     """
     header = F.coalesce(F.transform(split_fields(F.get("records", 0)), unquote), F.array())
-    positions = F.transform(F.lit(declared.names), lambda name: F.array_position("header", name) - 1)
-    # Generators, unlike projections, are never merged into the per-record steps that follow.
-    layouts = (
-        files.select("file_id", LISTENER, F.explode(F.array(split_records("content"))).alias("records"))
-        .withColumn("header", F.explode(F.array(header)))
-        .withColumn("positions", F.explode(F.array(positions.cast("array<int>"))))
+    places = F.transform(F.lit(declared.names), lambda name: F.array_position("header", name) - 1)
+    records = (
+        files.withColumn("records", evaluated_once(split_records("content")))
+        .withColumn("header", evaluated_once(header))
+        .withColumn("places", evaluated_once(places.cast("array<int>")))
+        .select("*", F.posexplode_outer("records").alias("record_no", "record"))
+        .withColumn("fields", evaluated_once(split_fields("record")))
     )
-    records = layouts.select(
-        "file_id",
-        LISTENER,
-        "header",
-        "positions",
-        F.posexplode_outer("records").alias("record_no", "record"),
-    ).withColumn("fields", F.explode(F.array(split_fields("record"))))
-
     record_no = F.zeroifnull("record_no")
     values = [
-        F.nullif(unquote(F.get("fields", F.get("positions", i))), F.lit("")).alias(name)
+        F.nullif(unquote(F.get("fields", F.get("places", i))), F.lit("")).alias(name)
         for i, name in enumerate(declared.names)
     ]
     return records.select(

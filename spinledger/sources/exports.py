@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from spinledger import schemas
+from spinledger.functions import evaluated_once
 from spinledger.functions.json_text import members, parse_document, parse_records
 from spinledger.functions.parsing import read_as
 from spinledger.schemas import DELIVERY, LISTENER
@@ -77,8 +78,7 @@ def open_history(value_type: DataType = schemas.TEXT) -> FileKind:
 
 def parse_files(files: DataFrame, kind: FileKind) -> DataFrame:
     """The files of one kind with their parsed ``document``, which is null if malformed."""
-    # Behind a generator, filters on the document can't be pushed down and repeat the parse.
-    document = F.explode(F.array(kind.parse("content")))
+    document = evaluated_once(kind.parse("content"))
     return files.where(kind.matches()).select(*FILE_COLUMNS, document.alias("document"))
 
 

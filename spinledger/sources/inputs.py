@@ -2,21 +2,39 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spinledger.schemas import INPUT_TABLES
+from spinledger.schemas import INPUT_TABLES, RAW_PLAYS
 from spinledger.sources.exports import library_entries
 from spinledger.sources.folders import Folder
+from spinledger.sources.tables import Warehouse
 
+RAW_PLAYS_TABLE = "extended_stream_table"
 BYTES_PER_MICRO_BATCH = 256 * 2**30
 
+# Spark gives a scan task at least this much of a file, however costly its rows are.
+MIN_SPLIT_BYTES = 4 * 2**20
 
-def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table with its declared schema."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
+def read_input(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """An input table with its declared schema.
 
-def read_plays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw plays of a data folder."""
-    return read_input(spark, data_dir, "extended_plays")
+    Jobs that do much work per row ask to ``spread`` it. A table that is one small file, which would
+    occupy a core or two, is then dealt out to all cores. Any other table is read as it lies.
+    """
+    path = f"{data_dir}/{name}.parquet"
+    rows = spark.read.schema(INPUT_TABLES[name]).parquet(path)
+    if spread:
+        size, cores = Folder(spark, path).file_size(), spark.sparkContext.defaultParallelism
+        if size is not None and size < cores * MIN_SPLIT_BYTES / 2:
+            return rows.repartition(cores, "ts" if "ts" in rows.columns else rows.columns[0])
+    return rows
+
+
+def read_plays(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+    """The raw plays of a data folder, or those loaded into it if it is a warehouse."""
+    loaded = Warehouse(spark, data_dir).table(f"raw/{RAW_PLAYS_TABLE}")
+    if not Folder(spark, data_dir).contains("extended_plays.parquet") and loaded.exists():
+        return loaded.read().select(*RAW_PLAYS.names)
+    return read_input(spark, data_dir, "extended_plays", spread)
 
 
 def read_saved(spark: SparkSession, data_dir: str, section: str) -> DataFrame:

@@ -81,19 +81,7 @@ class Table:
         schema = self._schema_on_disk(writes)
         if all(write.kind != UPSERT for write in writes):
             return self._scan(schema, [write.name for write in writes])
-
-        schema = schemas.struct(schema, _removed=schemas.FLAG)
-        parts = {w: self._scan(schema, [w.name]).withColumn("_no", F.lit(w.number)) for w in writes}
-        latest = (
-            union_all(rows for write, rows in parts.items() if write.kind == UPSERT)
-            .groupBy(*self.key)
-            .agg(F.max("_no").alias("_latest"))
-        )
-        return (
-            join_null_safe(union_all(parts.values()), latest, self.key, "left")
-            .where((F.col("_no") >= F.zeroifnull("_latest")) & F.col("_removed").isNull())
-            .drop("_no", "_latest", "_removed")
-        )
+        return self._latest_per_key(schemas.struct(schema, _removed=schemas.FLAG), writes)
 
     def replace(self, rows: DataFrame, batch_id: int = -1) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
@@ -134,8 +122,11 @@ class Table:
         if earlier := self._current_writes():
             rows = require_schema(rows, self._schema_on_disk(earlier), f"those in {self.path}")
         schema = rows.schema
-        if remove is not None:
-            rows = union_all([rows, remove.select(*self.key, F.lit(True).alias("_removed"))])
+        if kind == UPSERT:
+            removed = no_rows(self.spark, schema) if remove is None else remove
+            rows = union_all([rows, removed.select(*self.key, F.lit(True).alias("_removed"))])
+            # The key is stored with the rows, so a reader needn't know it.
+            rows = rows.withMetadata("_removed", {"key": list(self.key)})
 
         number = max((write.number for write in self._attempts(self._folder())), default=0) + 1
         name = f"{datetime.now(UTC):%Y-%m-%d}_{number:06d}_{kind}"
@@ -148,13 +139,28 @@ class Table:
         self._stored_schema = schema
         return self._scan(schema, [name])
 
+    def _latest_per_key(self, schema: StructType, writes: Sequence[_Write]) -> DataFrame:
+        """Drop the rows whose key a later upsert wrote; only the upserts' keys are aggregated."""
+        parts = {w: self._scan(schema, [w.name]).withColumn("_no", F.lit(w.number)) for w in writes}
+        upserts = [write for write in writes if write.kind == UPSERT]
+        key = self.key or self._footer(upserts[-1])["_removed"].metadata["key"]
+        latest = union_all(parts[w] for w in upserts).groupBy(*key).agg(F.max("_no").alias("_last"))
+        return (
+            join_null_safe(union_all(parts.values()), latest, key, "left")
+            .where((F.col("_no") >= F.zeroifnull("_last")) & F.col("_removed").isNull())
+            .drop("_no", "_last", "_removed")
+        )
+
+    def _footer(self, write: _Write) -> StructType:
+        return self.spark.read.parquet(f"{self.path}/{write.name}").schema
+
     def _scan(self, schema: StructType, names: Sequence[str]) -> DataFrame:
         reader = self.spark.read.format(self.file_format).schema(schema).options(**self.options)
         return reader.load([f"{self.path}/{name}" for name in names])
 
     def _schema_on_disk(self, writes: Sequence[_Write]) -> StructType:
         if self._stored_schema is None and self.file_format == "parquet":
-            self._stored_schema = self.spark.read.parquet(f"{self.path}/{writes[0].name}").schema
+            self._stored_schema = self._footer(writes[0])
         return self._stored_schema or self.schema
 
     def _folder(self) -> Folder:

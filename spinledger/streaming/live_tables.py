@@ -9,21 +9,22 @@ from spinledger.analytics.charts import CHART_SIZE, chart_entries
 from spinledger.analytics.plays import named
 from spinledger.analytics.sessions import SESSION_COUNTS
 from spinledger.functions import all_present
-from spinledger.functions.clock import DEFAULT_OFFSET_MINUTES, epoch_micros
+from spinledger.functions.clock import DEFAULT_OFFSET_MINUTES
 from spinledger.functions.measures import has_length, sums
 from spinledger.functions.periods import day_number, month_label, month_number
 from spinledger.loading import journal
+from spinledger.loading.ledger import PlayLedger
 from spinledger.loading.raw_tables import PLAYS, stored_for
+from spinledger.loading.refresh import add_skip_counts
 from spinledger.operators.activity import monthly_counts
-from spinledger.operators.merging import union_all
+from spinledger.operators.merging import of_listeners, union_all
 from spinledger.operators.timeline import SESSION_GAP_MINUTES, gap_slot, session_number
 from spinledger.schemas import ARTIST, INTEGER, LISTENER, TEXT, TIME
 from spinledger.session import cached
 from spinledger.sources import exports
-from spinledger.sources.tables import Warehouse
-from spinledger.streaming.sinks import LiveTable
+from spinledger.sources.tables import Table, Warehouse
+from spinledger.streaming.sinks import Apply, LiveTable
 
-ENRICHED_PLAYS = schemas.struct(schemas.CLEAN_PLAYS, artist_uri=TEXT, album_uri=TEXT)
 TRACK_CHARTS = schemas.struct(
     schemas.OWNER, year_month=TEXT, chart_rank=INTEGER, track=TEXT, artist=TEXT, cnt_stream=INTEGER
 )
@@ -32,23 +33,26 @@ SESSIONS = schemas.struct(
 )
 
 
-def first_copies(plays: DataFrame) -> DataFrame:
-    """Each distinct play once, however far apart its copies arrive.
-
-    The state holds a play's SHA-256 digest, 32 bytes whatever the length of its names.
-    """
-    fields = [epoch_micros(name) if name == "ts" else name for name in schemas.RAW_PLAYS.names]
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*fields)), 256))
-    distinct = plays.select(*schemas.RAW_PLAYS.names, digest.alias("digest"))
-    return distinct.dropDuplicates(["digest"]).drop("digest")
-
-
 def _upserted(updates: DataFrame, warehouse: Warehouse, name: str, key: list[str]) -> LiveTable:
     """A table of a streaming aggregate, of which each micro-batch writes the changed rows."""
     table = warehouse.table(f"live/{name}", updates.schema, key=key)
     return LiveTable(updates, table, table.upsert)
 
 
+def _of_first_copies(plays: DataFrame, ledger: PlayLedger, table: Table, apply: Apply) -> LiveTable:
+    """A table that is given each distinct play once, however far apart its copies arrive.
+
+    A streaming ``dropDuplicates`` would keep every play ever seen in executor state, and send all
+    copies of one play to one task. The ledger is a table, and copies collapse on the map side.
+    """
+
+    def apply_to_new(batch: DataFrame, batch_id: int) -> None:
+        ledger.record(batch, batch_id)
+        apply(ledger.plays_after(table.last_batch_id()), batch_id)
+
+    return LiveTable(plays.select(*schemas.RAW_PLAYS.names), table, apply_to_new)
+
+
 def raw_plays(files: DataFrame, warehouse: Warehouse) -> LiveTable:
     """Merge the plays of arriving history files into the raw table, and report malformed files.
 
@@ -71,19 +75,26 @@ def enriched_plays(
     offset_minutes: int = DEFAULT_OFFSET_MINUTES,
 ) -> LiveTable:
     """Append the first copy of every play, cleaned and with its library URIs."""
-    table = warehouse.table("live/enriched_plays", ENRICHED_PLAYS)
+    table = warehouse.table("live/enriched_plays", schemas.ENRICHED_PLAYS)
 
-    def append(clean: DataFrame, batch_id: int) -> None:
-        table.append(enrichment.with_library_uris(clean, saved_artists, saved_albums), batch_id)
+    def append(new_plays: DataFrame, batch_id: int) -> None:
+        clean = cleaning.clean_plays(new_plays, offset_minutes)
+        saved = [of_listeners(entries, new_plays) for entries in (saved_artists, saved_albums)]
+        table.append(enrichment.with_library_uris(clean, *saved), batch_id)
 
-    stream = cleaning.clean_plays(first_copies(plays.where(has_length())), offset_minutes)
-    return LiveTable(stream, table, append)
+    ledger = PlayLedger(warehouse, "ledgers/live_enriched_plays")
+    return _of_first_copies(plays.where(has_length()), ledger, table, append)
 
 
 def skip_rates(plays: DataFrame, warehouse: Warehouse) -> LiveTable:
     """Skip rates over all listeners, counting a re-sent play once."""
-    rates = skips.skip_rates(first_copies(plays.where(all_present(ARTIST))), by=[])
-    return _upserted(rates, warehouse, "skip_rate", skips.RECORDING)
+    table = warehouse.table("live/skip_rate", schemas.SKIP_RATE[1:], key=skips.RECORDING)
+
+    def add(new_plays: DataFrame, batch_id: int) -> None:
+        add_skip_counts(table, table.read(), skips.skip_rates(new_plays, by=[]), batch_id)
+
+    ledger = PlayLedger(warehouse, "ledgers/live_skip_rate")
+    return _of_first_copies(plays.where(all_present(ARTIST)), ledger, table, add)
 
 
 def track_charts(plays: DataFrame, warehouse: Warehouse, size: int = CHART_SIZE) -> LiveTable:
@@ -174,6 +185,7 @@ def sessions(
     """
     table = warehouse.table("live/listening_sessions", SESSIONS, key=[LISTENER, "first_ts"])
     session = [LISTENER, "session_no"]
+    number = session_number([LISTENER], "first_ts", "last_ts", gap_minutes)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         slots = batch.groupBy(LISTENER, gap_slot("ts", gap_minutes).alias("slot")).agg(
@@ -185,7 +197,7 @@ def sessions(
         )
         pieces = (
             union_all([slots, stored_for(table, batch)])
-            .withColumn("session_no", session_number([LISTENER], "first_ts", "last_ts", gap_minutes))
+            .withColumn("session_no", number)
             .withColumn("n_new_slots", F.count("slot").over(Window.partitionBy(*session)))
             .where(F.col("n_new_slots") > 0)
         )

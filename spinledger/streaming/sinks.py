@@ -8,6 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spinledger.sources.tables import Table
 
+Apply = Callable[[DataFrame, int], object]
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -20,7 +22,7 @@ class LiveTable:
 
     stream: DataFrame
     table: Table
-    apply: Callable[[DataFrame, int], object]
+    apply: Apply
 
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume with any trigger, such as ``processingTime="1 minute"``."""

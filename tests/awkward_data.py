@@ -16,10 +16,8 @@ from spinledger.schemas import ALBUM, ARTIST, TRACK
 LISTENERS = [1, 1, 1, 2, 3, -4, 2**40]
 
 # U+FFFD sorts before the emoji by code point, but after it in UTF-16.
-NAMES = [
-    *[None, "", " ", "A", "A", "A ", "a", "B", "NA", "null", "\u00e9", "e\u0301", "\ufffd", "\U0001f3b5"],
-    *['say "x", then\r\ny', "back\\slash\t", "Ab", "Abc", "Z" * 300],
-]
+NAMES = [None, "", " ", "A", "A", "A ", "a", "B", "NA", "null", "\u00e9", "e\u0301", "\ufffd"]
+NAMES += ["\U0001f3b5", 'say "x", then\r\ny', "back\\slash\t", "Ab", "Abc", "Z" * 300]
 URIS = [None, "", *[f"t:{i}" for i in range(12)], "T:1"]
 FLAGS = [True, False, None]
 
@@ -40,7 +38,12 @@ TIME_TEXTS = [
     *["2024-03-10T02:30:00Z", "2024-03-10T04:30:00+02:00", "2024-01-01T00:00:00.25-0330"],
     *["2024-01-01T10:00:00", "2024-02-30T10:00:00Z", "2024", "10:00", "unknown", "", None],
 ]
-MINUTE_TEXTS = ["2024-03-10 02:30", "2024-02-30 10:00", "2024-01-01 00:00:00", "2024-1-1 0:00", "", None]
+MINUTE_TEXTS = ["2024-03-10 02:30", "2024-02-30 10:00", "2024-01-01 00:00:00", "2024-1-1 0:00"]
+MINUTE_TEXTS += ["", None]
+EPOCHS = [None, 0, -1, 1_704_067_200, 1_704_067_199_500, 10**11, 253_402_275_600, 2**63 - 1]
+OFFSETS = ["-0.025 hours", "+14 hours", "+14.01 hours", "7 hours", "+1 hours\n"]
+BATCH_IDS = [-3, 0, 5, 6, 70_000]
+SOURCE_FILES = ["Streaming_History_Audio_1.json", "Streaming_History_Video", "streaming_history_x"]
 BROKEN_JSON = [
     *["", " ", "[", '[{"ts": "2024', "[1]", "[null]", "[[]]", "[{}] x", "[][]", "[{}]]", "null"],
     *["[{'ts': 1}]", '"text"', '{"tracks": [{"uri": "t:1"}]} {}', '{"tracks": [{"uri": "t:1"}'],
@@ -54,15 +57,15 @@ def tables(seed):
     stored += draw.choices(stored, k=60)
     resent = [{**row, "skipped": draw.choice(FLAGS)} for row in draw.choices(stored, k=120)]
     pool = resent + _plays(draw, 120)
-    files = ["Streaming_History_Audio_1.json", "Streaming_History_Video.json", "streaming_history_x"]
     return {
         "extended_plays": stored,
         "play_batches": [
-            {**row, "delivery_id": draw.choice([-3, 0, 5, 6, 70_000]), "source_file": draw.choice(files)}
+            {**row, "delivery_id": draw.choice(BATCH_IDS), "source_file": draw.choice(SOURCE_FILES)}
             for row in draw.choices(pool, k=400) + [{**pool[0], "listener_id": 99}]
         ],
         "deliveries": [
-            {"delivery_id": number, "listener_id": 1, "received_at": _time(draw)} for number in (0, 5)
+            {"delivery_id": number, "listener_id": 1, "received_at": _time(draw)}
+            for number in (0, 5)
         ],
         "basic_plays": [_basic_play(draw, row) for row in draw.choices(stored, k=150)],
         "library_documents": [
@@ -76,17 +79,14 @@ def tables(seed):
         ],
         "inbox_files": _inbox(draw, stored),
         "play_csv_files": [
-            {"file_id": number, "listener_id": draw.choice(LISTENERS), "content": content}
-            for number, content in enumerate(["", "\n", "ts", *[_csv(draw, stored) for _ in range(12)]])
+            {"file_id": number, "listener_id": draw.choice(LISTENERS), "content": text}
+            for number, text in enumerate(["", "\n", "ts"] + [_csv(draw, pool) for _ in range(12)])
         ],
         "run_logs": _run_logs(draw),
         "track_attributes": [_attributes(draw, uri) for uri in URIS[1:-3]],
         "listener_settings": [
             {"listener_id": listener, "utc_timezone": offset}
-            for listener, offset in zip(
-                [1, 2, 3, -4],
-                draw.sample(["-0.025 hours", "+14 hours", "+14.01 hours", "7 hours", "+1 hours\n"], 4),
-            )
+            for listener, offset in zip([1, 2, 3, -4], draw.sample(OFFSETS, 4))
         ],
     }
 
@@ -102,8 +102,10 @@ def _time(draw):
 def _plays(draw, count):
     rows = []
     for _ in range(count):
-        row = {f.name: draw.choice(FLAGS if f.dataType == schemas.FLAG else [None, None, "", "x"])
-               for f in schemas.PLAY}
+        row = {
+            field.name: draw.choice(FLAGS if field.dataType == schemas.FLAG else [None, "", "x"])
+            for field in schemas.PLAY
+        }
         rows.append(
             {
                 **row,
@@ -115,9 +117,7 @@ def _plays(draw, count):
                 ALBUM: draw.choice(NAMES[:5]),
                 "track_uri": draw.choice(URIS[: draw.choice([3, 4, len(URIS)])]),
                 "reason_end": draw.choice([None, "trackdone", "fwdbtn"]),
-                "offline_timestamp": draw.choice(
-                    [None, 0, -1, 1_704_067_200, 1_704_067_199_500, 10**11, 253_402_275_600, 2**63 - 1]
-                ),
+                "offline_timestamp": draw.choice(EPOCHS),
             }
         )
     return rows
@@ -137,7 +137,7 @@ def _basic_play(draw, row):
 
 def _library(draw):
     def entry(fields):
-        values = {name: draw.choice(URIS[:6] if name == "uri" else NAMES[:6]) for name in fields.names}
+        values = {f.name: draw.choice(URIS[:6] if f.name == "uri" else NAMES[:6]) for f in fields}
         return values if draw.random() < 0.9 else None
 
     return {
@@ -176,7 +176,7 @@ def _inbox(draw, stored):
 
     def basic(_listener):
         rows = [_basic_play(draw, row) for row in draw.choices(stored, k=4)]
-        return text([{name: row[name.lower()] for name in schemas.BASIC_PLAY.names} for row in rows])
+        return text([{f.name: row[f.name.lower()] for f in schemas.BASIC_PLAY} for row in rows])
 
     def library(_listener):
         return text(_library(draw) | draw.choice([{}, {}, {"shows": [1]}, {"tracks": "none"}]))
@@ -223,9 +223,9 @@ def _csv(draw, stored):
 
 def _run_logs(draw):
     def event():
-        size = draw.randrange(4)
+        size, time = draw.randrange(4), _time(draw).isoformat()
         values = {
-            "update_timestamp": draw.choice([*[_time(draw).isoformat()] * 3, draw.choice(TIME_TEXTS)]),
+            "update_timestamp": draw.choice([time, time, time, draw.choice(TIME_TEXTS)]),
             "event": "load",
             "table_name": draw.choice(["plays", "plays", "Plays", None]),
             "status": draw.choice(["success", "success", "failed", "failed", "Success", None]),

@@ -1,15 +1,19 @@
-"""Builders for small inputs, and comparison of results with DuckDB's."""
+"""Builders for small inputs, ways to stop a job, and comparison of results with DuckDB's."""
 
+import json
 import math
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from spinledger.schemas import ALBUM, ARTIST, INPUT_TABLES, TRACK
+from spinledger.sources.tables import Table
 
 
 def at(text):
@@ -33,7 +37,8 @@ def frame(spark, rows, name="extended_plays"):
 
 def small_frame(spark, columns, rows):
     """Tuples as a DataFrame with space-separated ``columns``."""
-    return spark.createDataFrame(pa.table(dict(zip(columns.split(), map(list, zip(*rows))))))
+    table = pa.table(dict(zip(columns.split(), map(list, zip(*rows)))))
+    return spark.createDataFrame(table, from_arrow_schema(table.schema, prefer_timestamp_ntz=True))
 
 
 def write_table(path, name, rows):
@@ -41,6 +46,51 @@ def write_table(path, name, rows):
     pq.write_table(arrow_table(name, rows), path)
 
 
+def put(path, content):
+    """Write text, or anything else as JSON."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    text = content if isinstance(content, str) else json.dumps(content, indent=2)
+    path.write_bytes(text.encode())
+
+
+@contextmanager
+def session_settings(spark, settings):
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+@contextmanager
+def _stopping(table_name, lets_write):
+    write = Table._write
+
+    def write_and_stop(table, *arguments):
+        if not table.path.endswith(table_name):
+            return write(table, *arguments)
+        if lets_write:
+            write(table, *arguments)
+        raise RuntimeError("stopped by the test")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by"):
+        patch.setattr(Table, "_write", write_and_stop)
+        yield
+
+
+def stop_before_writing(table_name):
+    """Within the block, a job dies just as it is about to write the table."""
+    return _stopping(table_name, lets_write=False)
+
+
+def stop_after_writing(table_name):
+    """Within the block, a job dies right after it has written the table."""
+    return _stopping(table_name, lets_write=True)
+
+
 def _sort_key(row):
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]
