@@ -1,10 +1,11 @@
 """Checks on delivered files and stored plays that show problems before reports inherit them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
 from spinledger import schemas
+from spinledger.functions import applied_to
 from spinledger.functions.json_text import json_kind, members
 from spinledger.functions.measures import sums
 from spinledger.functions.periods import month_label, month_number
@@ -23,14 +24,14 @@ def file_verdicts(files: DataFrame) -> DataFrame:
     field values don't make a file malformed.
     """
 
-    def count_entries(library):
+    def count_entries(library: Column) -> Column:
         sizes = [F.array_size(F.array_compact(library[name])) for name in schemas.LIBRARY.names]
         return F.when(library.isNotNull(), sum(F.zeroifnull(size) for size in sizes))
 
     record_counts = {
         exports.EXTENDED: F.array_size(exports.EXTENDED.parse("content")),
         exports.BASIC: F.array_size(exports.BASIC.parse("content")),
-        exports.LIBRARY: F.transform(F.array(exports.LIBRARY.parse("content")), count_entries)[0],
+        exports.LIBRARY: applied_to(exports.LIBRARY.parse("content"), count_entries),
     }
     names = [F.when(kind.matches(), kind.name) for kind in record_counts]
     count = F.coalesce(*[F.when(kind.matches(), n) for kind, n in record_counts.items()])
@@ -114,3 +115,12 @@ def field_profile(plays: DataFrame) -> DataFrame:
             "n_distinct",
         )
     )
+
+
+def table_shape(rows: DataFrame) -> DataFrame:
+    """One row with a table's numbers of rows, columns and listeners."""
+    return rows.agg(
+        F.count("*").alias("n_row"),
+        F.lit(len(rows.columns)).cast("long").alias("n_col"),
+        F.count_distinct(LISTENER).alias("n_listeners"),
+    )

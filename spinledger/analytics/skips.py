@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from spinledger.analytics import enrichment
 from spinledger.analytics.plays import named
 from spinledger.functions import all_present
-from spinledger.functions.measures import SKIP_COUNTS, has_length, skip_counts, skip_ratio, sums
+from spinledger.functions.measures import (
+    SKIP_COUNTS,
+    has_length,
+    skip_counts,
+    skip_ratio,
+    sums,
+    was_heard,
+)
+from spinledger.operators.lookups import with_lookups
 from spinledger.operators.merging import union_all
 from spinledger.operators.split_window import SplitWindow
 from spinledger.operators.timeline import time_slice
@@ -105,18 +113,16 @@ def skip_rates_by_library_state(plays: DataFrame, libraries: DataFrame) -> DataF
     not after it. That as-of step is linear, however many exports a listener has.
     """
     exports = libraries.where(all_present("tracks"))
-    heard = plays.where(all_present("ts", "track_uri")).groupBy(LISTENER, "ts", "track_uri")
-    exported = exports.select(
-        LISTENER,
-        F.col("exported_at").alias("ts"),
-        F.struct("exported_at", DELIVERY).alias("export"),
-    )
-    timeline = SplitWindow([LISTENER], time_slice("ts"), ["ts", F.col("export").isNull()])
+    moment = [LISTENER, "ts", "track_uri"]
+    heard = plays.where(all_present(*moment)).select(*moment, "skipped")
+    exported = exports.select(LISTENER, F.col("exported_at").alias("ts"), DELIVERY)
+    moments = union_all([heard, exported]).groupBy(*moment, DELIVERY)
+    is_play = F.col(DELIVERY).isNull()
+    latest_export = (F.max, F.when(~is_play, F.struct("ts", DELIVERY)))
     per_export = (
-        timeline.aggregate(
-            union_all([heard.agg(*skip_counts()), exported]), before={"library": (F.max, "export")}
-        )
-        .where(F.col("export").isNull())
+        SplitWindow([LISTENER], time_slice("ts"), ["ts", is_play])
+        .aggregate(moments.agg(*skip_counts()), before={"library": latest_export})
+        .where(is_play)
         .groupBy(LISTENER, F.col("library")[DELIVERY].alias(DELIVERY), "track_uri")
         .agg(*sums(*SKIP_COUNTS))
     )
@@ -135,3 +141,40 @@ def skip_rates_by_library_state(plays: DataFrame, libraries: DataFrame) -> DataF
         .agg(*sums(*SKIP_COUNTS))
         .withColumn("skip_rate", skip_ratio())
     )
+
+
+def recording_skip_rates(plays: DataFrame, recordings: DataFrame) -> DataFrame:
+    """Skip rates over all listeners per ``canonical_uri``, so reissues don't split the evidence."""
+    return (
+        plays.groupBy("track_uri")
+        .agg(*skip_counts())
+        .join(recordings, "track_uri")
+        .groupBy("canonical_uri", "n_uris")
+        .agg(*sums(*SKIP_COUNTS))
+        .withColumn("skip_rate", skip_ratio())
+    )
+
+
+def completion(plays: DataFrame, attributes: DataFrame) -> DataFrame:
+    """How far into each track of known duration its plays get.
+
+    ``heard_share`` is the mean share of the track that a play covers, and ``skip_point`` the same
+    for skipped plays. It tells a track that is dismissed at once from one left during its fade-out.
+    """
+    duration = F.col("duration_ms")
+    durations = attributes.select("track_uri", "duration_ms")
+    heard = plays.where(was_heard() & all_present("track_uri"))
+    share = F.least(F.col("ms_played") / duration, F.lit(1.0))
+    return (
+        with_lookups(heard, (durations, ["track_uri"]))
+        .where(duration > 0)
+        .groupBy("track_uri", duration)
+        .agg(
+            F.count("*").alias("n_plays"),
+            F.count_if(share >= 0.25).alias("n_past_quarter"),
+            F.count_if(share >= 0.5).alias("n_past_half"),
+            F.count_if(share == 1).alias("n_to_end"),
+            F.avg(share).alias("heard_share"),
+            F.avg(F.when(F.col("skipped"), share)).alias("skip_point"),
+        )
+    )

@@ -1,5 +1,7 @@
 """Column expressions. All run in the JVM, and none depends on the session's time zone."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,6 +27,11 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def applied_to(value: Column, function: Callable[[Column], Column]) -> Column:
+    """``function(value)`` that computes a costly ``value`` once, however often it is used."""
+    return F.get(F.transform(F.array(value), function), 0)
+
+
 def all_present(first: ColumnOrName, *others: ColumnOrName) -> Column:
     """True where none of the values is null; unlike ``dropna``, it reaches the Parquet scan."""
     condition = as_column(first).isNotNull()

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
-from spinledger.functions import ColumnOrName, as_column
+from spinledger.functions import ColumnOrName, applied_to, as_column
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -18,18 +18,13 @@ def parse_document(text: ColumnOrName, data_type: DataType) -> Column:
     pair = F.from_json(
         F.concat(F.lit("["), text, F.lit(",null]")), ArrayType(data_type), _STANDARD_JSON
     )
-    return F.get(_only_if(pair, lambda values: F.size(values) == 2), 0)
+    return applied_to(pair, lambda values: F.when(F.size(values) == 2, F.get(values, 0)))
 
 
 def parse_records(text: ColumnOrName, record_type: DataType) -> Column:
     """The objects of a JSON array; null unless the text is one array of nothing but objects."""
     records = parse_document(text, ArrayType(record_type))
-    return _only_if(records, lambda parsed: F.forall(parsed, lambda record: record.isNotNull()))
-
-
-def _only_if(value: Column, test) -> Column:
-    """``when(test(value), value)`` that evaluates a costly ``value`` once."""
-    return F.get(F.filter(F.array(value), test), 0)
+    return applied_to(records, lambda parsed: F.when(F.forall(parsed, F.isnotnull), parsed))
 
 
 def members(record: ColumnOrName) -> Column:

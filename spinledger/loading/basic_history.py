@@ -36,7 +36,7 @@ def load_basic_files(
     parsed_before: DataFrame | None = None,
     offset_minutes: int = DEFAULT_OFFSET_MINUTES,
 ) -> None:
-    """Replace the rows of listeners who have a newer, well-formed delivery; keep all others.
+    """Replace each listener's rows by their newest well-formed delivery, unless that is older.
 
     ``parsed_before`` adds deliveries that already are rows, like those of ``basic_plays``.
     """
@@ -52,15 +52,15 @@ def load_basic_files(
             union_all([offered, current.read().withColumnRenamed(DELIVERY, "current")])
             .groupBy(LISTENER)
             .agg(F.max(DELIVERY).alias(DELIVERY), F.max("current").alias("current"))
-            .where(~all_present("current") | (F.col(DELIVERY) > F.col("current")))
+            .where(~all_present("current") | (F.col(DELIVERY) >= F.col("current")))
             .drop("current")
         )
         marked = with_lookups(plays, (newer.withColumn("is_newest", F.lit(True)), LOAD))
         clean = materialize(clean_basic_plays(marked.where("is_newest"), offset_minutes))
-        basic_history(warehouse).upsert(clean, remove=newer)
-        journal.record_outcomes(warehouse, _outcomes(newer, clean))
-    # Last, so that a load which stops earlier still finds its deliveries newer.
+    # The deliveries go first: after a stop, they can be loaded again but no older one gets in.
     current.upsert(newer)
+    basic_history(warehouse).upsert(clean, remove=newer)
+    journal.record_outcomes(warehouse, _outcomes(newer, clean))
 
 
 def _outcomes(loads: DataFrame, clean: DataFrame) -> DataFrame:

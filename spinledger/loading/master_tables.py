@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from spinledger import schemas
 from spinledger.analytics import churn, cleaning, enrichment, history, skips, streaks
+from spinledger.analytics.quality import table_shape
 from spinledger.functions.clock import DEFAULT_OFFSET_MINUTES
 from spinledger.loading import journal
 from spinledger.operators.merging import union_all
@@ -118,12 +119,9 @@ def publish_all(plays: DataFrame, warehouse: Warehouse, tables: Sequence[MasterT
             stored = table.publish(plays, warehouse)
         except Exception as error:
             errors.append(error)
-            outcome = spark.range(1).select(F.lit(str(error)).alias("reason"))
-            status, state = history.FAILED, history.NOT_WRITTEN
-        else:
-            outcome, status = table_shape(stored), history.SUCCESS
-        labels = {"table_name": table.name, "status": status, "state": state}
-        return outcome.withColumns({name: F.lit(value) for name, value in labels.items()})
+            return journal.failure(spark, table.name, history.NOT_WRITTEN, str(error))
+        labels = {"table_name": table.name, "status": history.SUCCESS, "state": state}
+        return table_shape(stored).withColumns({name: F.lit(text) for name, text in labels.items()})
 
     results = run_together(spark, [partial(publish, table) for table in tables])
     outcomes = materialize(union_all([no_rows(spark, journal.OUTCOMES), *results]))
@@ -131,12 +129,3 @@ def publish_all(plays: DataFrame, warehouse: Warehouse, tables: Sequence[MasterT
     if errors:
         raise ExceptionGroup("Some master tables were not published.", errors)
     return outcomes.select("table_name", "n_row", "n_col", "n_listeners")
-
-
-def table_shape(rows: DataFrame) -> DataFrame:
-    """One row with a table's numbers of rows, columns and listeners."""
-    return rows.agg(
-        F.count("*").alias("n_row"),
-        F.lit(len(rows.columns)).cast("long").alias("n_col"),
-        F.count_distinct(LISTENER).alias("n_listeners"),
-    )

@@ -98,11 +98,13 @@ def _best_start(
 
 
 def _nearest(features: Sequence[str], centres: np.ndarray) -> Column:
+    """The squared ``distance`` to the nearest centre and its ``cluster``; ties go to the lower."""
+
+    def distance(centre: list[float]) -> Column:
+        return F.expr(" + ".join(f"pow(`{f}` - {x!r}D, 2)" for f, x in zip(features, centre)))
+
     options = [
-        F.struct(
-            sum((F.col(name) - x) ** 2 for name, x in zip(features, centre)).alias("distance"),
-            F.lit(number).alias("cluster"),
-        )
+        F.struct(distance(centre).alias("distance"), F.lit(number).alias("cluster"))
         for number, centre in enumerate(centres.tolist())
     ]
     return F.array_min(F.array(*options))

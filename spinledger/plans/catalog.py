@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spinledger.analytics import charts, churn, estimates, habits, networks, sessions, skips
 from spinledger.analytics.charts import CHART_SIZE
-from spinledger.sources.inputs import read_plays
+from spinledger.sources.inputs import read_input, read_plays
 from spinledger.sources.tables import Warehouse
 
 
@@ -53,6 +53,18 @@ def catalog_skip_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return skips.catalog_skip_rates(read_plays(spark, data_dir))
 
 
+def recording_skip_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Skip rates per recording, with all its renames and reissues counted together."""
+    plays = read_plays(spark, data_dir)
+    return skips.recording_skip_rates(plays, networks.recordings(plays))
+
+
+def track_completion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far into each track listeners get, and where they skip."""
+    attributes = read_input(spark, data_dir, "track_attributes")
+    return skips.completion(read_plays(spark, data_dir), attributes)
+
+
 def skip_rate_by_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Skipping by platform, shuffle and start reason, against what those listeners usually do."""
     return skips.skip_rates_by_context(read_plays(spark, data_dir))

@@ -1,10 +1,12 @@
 """Jobs that watch over the deliveries, the loads and the stored plays."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spinledger.analytics import history, quality
 from spinledger.loading import journal
-from spinledger.schemas import DELIVERY, LISTENER
+from spinledger.operators.merging import union_all
+from spinledger.schemas import DELIVERY, INPUT_TABLES, LISTENER
 from spinledger.sources import csv_tables
 from spinledger.sources.inputs import read_input, read_plays
 from spinledger.sources.tables import Warehouse
@@ -31,6 +33,17 @@ def play_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.field_profile(read_plays(spark, data_dir, spread=True))
 
 
+def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numbers of rows, columns and listeners in each input table that belongs to listeners."""
+    return union_all(
+        quality.table_shape(read_input(spark, data_dir, name)).select(
+            F.lit(name).alias("table_name"), "*"
+        )
+        for name, schema in INPUT_TABLES.items()
+        if LISTENER in schema.names
+    )
+
+
 def transformation_history(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

@@ -123,3 +123,11 @@ def export_master_csv(
     clean = cleaning.clean_plays(read_plays(spark, data_dir, spread=True), offset_minutes)
     warehouse = Warehouse(spark, warehouse_dir)
     return csv_tables.export_csv(clean, warehouse, "csv/clean_extended_plays", schemas.CLEAN_PLAYS)
+
+
+def export_raw_csv(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Export the raw plays as CSV for tools that read no Parquet, and return them read back."""
+    plays, warehouse = read_plays(spark, data_dir, spread=True), Warehouse(spark, warehouse_dir)
+    return csv_tables.export_csv(plays, warehouse, "csv/extended_stream_table", schemas.RAW_PLAYS)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from spinledger import schemas
-from spinledger.functions import evaluated_once
+from spinledger.functions import applied_to, evaluated_once
 from spinledger.functions.json_text import members, parse_document, parse_records
 from spinledger.functions.parsing import read_as
 from spinledger.schemas import DELIVERY, LISTENER
@@ -58,6 +58,21 @@ def extended_history(uri_prefix: str = "") -> FileKind:
     )
 
 
+def _parse_library(text: str) -> Column:
+    """A ``schemas.LIBRARY`` document. Entries are typed singly, so a bad one spares its array."""
+
+    def section(document: Column, name: str) -> Column:
+        declared = schemas.LIBRARY_ENTRIES[name]
+        return F.transform(document[name], lambda entry: F.from_json(entry, declared)).alias(name)
+
+    def typed(document: Column) -> Column:
+        sections = [section(document, name) for name in schemas.LIBRARY.names]
+        return F.when(document.isNotNull(), F.struct(*sections))
+
+    outline = schemas.struct(**dict.fromkeys(schemas.LIBRARY.names, ArrayType(schemas.TEXT)))
+    return applied_to(parse_document(text, outline), typed)
+
+
 EXTENDED = extended_history()
 BASIC = FileKind(
     "basic",
@@ -65,9 +80,7 @@ BASIC = FileKind(
     "StreamingHistory_music*",
     lambda text: parse_records(text, schemas.as_text(schemas.BASIC_PLAY)),
 )
-LIBRARY = FileKind(
-    "library", "metadata", "YourLibrary.json", lambda text: parse_document(text, schemas.LIBRARY)
-)
+LIBRARY = FileKind("library", "metadata", "YourLibrary.json", _parse_library)
 
 
 def open_history(value_type: DataType = schemas.TEXT) -> FileKind:

@@ -1,4 +1,4 @@
-"""Read-only views of whichever file system the session's Hadoop configuration can reach."""
+"""Paths on whichever file system the session's Hadoop configuration can reach."""
 
 from pyspark.sql import SparkSession
 
@@ -7,7 +7,7 @@ class Folder:
     """A folder on a local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -30,7 +30,8 @@ class Folder:
         """The names of the folder's direct children; none if it doesn't exist."""
         if not self.exists():
             return []
-        return [status.getPath().getName() for status in self._system.listStatus(self._path)]
+        statuses = self._system.listStatus(self._path)
+        return [statuses[i].getPath().getName() for i in range(len(statuses))]
 
     def depth(self) -> int:
         """The number of components in the folder's absolute path."""

@@ -3,15 +3,17 @@
 Everything that loads exports takes one row per file: ``file_id``, ``delivery_id``,
 ``listener_id``, ``folder``, ``file_name`` and the whole text as ``content``. Such rows come from
 the ``inbox_files`` table, which spares a large deployment millions of small files, or from the
-folder trees read here.
+folder trees read here. There, a file that is uploaded again gets a new ``file_id``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinledger.functions import all_present
-from spinledger.schemas import DELIVERY, LISTENER
+from spinledger.operators.merging import union_all
+from spinledger.schemas import DELIVERY, LISTENER, TEXT, TIME, struct
 from spinledger.sources.folders import Folder
+from spinledger.sources.tables import no_rows
 
 FILES_PER_MICRO_BATCH = 100_000
 
@@ -47,13 +49,13 @@ def _read_tree(spark: SparkSession, root: str) -> DataFrame:
     if folder.is_file():
         raise NotADirectoryError(f"Expected a folder of delivered files: {root}")
     if not folder.exists():
-        return spark.createDataFrame([], "url string, content string")
+        return no_rows(spark, struct(url=TEXT, modificationTime=TIME, content=TEXT))
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
     scanned = _with_text(files)
     # A scan skips files of zero bytes, yet they are broken deliveries that must be reported.
     listed = spark.createDataFrame([(url,) for url in files.inputFiles()], "url string")
     empty = listed.select(_url_path("url").alias("url")).join(scanned, "url", "left_anti")
-    return scanned.unionByName(empty.withColumn("content", F.lit("")))
+    return union_all([scanned, empty.withColumn("content", F.lit(""))])
 
 
 def _url_path(url: str) -> Column:
@@ -62,7 +64,9 @@ def _url_path(url: str) -> Column:
 
 def _with_text(files: DataFrame) -> DataFrame:
     return files.select(
-        _url_path("_metadata.file_path").alias("url"), F.col("content").cast("string")
+        _url_path("_metadata.file_path").alias("url"),
+        "modificationTime",
+        F.col("content").cast("string"),
     )
 
 
@@ -74,7 +78,7 @@ def _as_deliveries(files: DataFrame, root_depth: int, ids: Column | None = None)
         files.withColumn("parts", below_root if ids is None else F.concat(ids, below_root))
         .where(F.size(parts) >= 3)
         .select(
-            F.xxhash64(parts).alias("file_id"),
+            F.xxhash64(parts, "modificationTime").alias("file_id"),
             F.get(parts, 1).try_cast("long").alias(DELIVERY),
             F.get(parts, 0).try_cast("long").alias(LISTENER),
             F.array_join(F.slice(parts, 3, F.size(parts) - 3), "/").alias("folder"),

@@ -62,6 +62,7 @@ class Table:
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
     _stored_schema: StructType | None = field(default=None, init=False, repr=False)
+    _completed: set[_Write] = field(default_factory=set, init=False, repr=False)
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -78,7 +79,7 @@ class Table:
             if self.schema is None:
                 raise FileNotFoundError(f"No table has been written to {self.path}.")
             return no_rows(self.spark, self.schema)
-        schema = self._schema_on_disk(writes)
+        schema = self.schema or self._schema_on_disk(writes)
         if all(write.kind != UPSERT for write in writes):
             return self._scan(schema, [write.name for write in writes])
         return self._latest_per_key(schemas.struct(schema, _removed=schemas.FLAG), writes)
@@ -170,7 +171,8 @@ class Table:
         """The completed writes since the latest full copy, oldest first."""
         folder, current = self._folder(), []
         for write in reversed(self._attempts(folder)):
-            if folder.contains(f"{write.name}/_SUCCESS"):
+            if write in self._completed or folder.contains(f"{write.name}/_SUCCESS"):
+                self._completed.add(write)
                 current.append(write)
                 if write.kind == REPLACE:
                     break

@@ -179,7 +179,8 @@ def _inbox(draw, stored):
         return text([{f.name: row[f.name.lower()] for f in schemas.BASIC_PLAY} for row in rows])
 
     def library(_listener):
-        return text(_library(draw) | draw.choice([{}, {}, {"shows": [1]}, {"tracks": "none"}]))
+        oddities = [{}, {"shows": [1]}, {"tracks": "none"}, {"tracks": {"albums": [{}]}}]
+        return text(_library(draw) | draw.choice([*oddities, {"albums": [3, {"uri": 7}, "x"]}]))
 
     places = [
         ("extended_stream_history", "Streaming_History_Audio_0.json", extended),
@@ -256,6 +257,7 @@ def _attributes(draw, uri):
     moods = [None, -1.0, 0.0, 1.0, float("nan"), *[draw.random() for _ in range(12)]]
     return {
         "track_uri": uri,
+        "duration_ms": draw.choice([None, 0, 1000, 2000, 4000, 200_000]),
         "genre": draw.choice([None, "pop", "Pop", "rock"]),
         "release_year": draw.choice([None, 1999]),
         **{name: draw.choice(moods) for name in schemas.MOOD_ATTRIBUTES},

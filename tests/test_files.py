@@ -8,10 +8,13 @@ import pytest
 from spinledger import cli
 from spinledger.analytics import history
 from spinledger.jobs import all_jobs
-from spinledger.loading import journal
+from spinledger.loading import deliveries, journal
+from spinledger.loading.raw_tables import PLAYS
 from spinledger.schemas import ARTIST, TRACK
 from spinledger.sources import csv_tables, inbox
-from tests.support import at, put, rows_of
+from spinledger.sources.inputs import read_input
+from spinledger.sources.tables import Warehouse
+from tests.support import at, put, rows_of, sql_rows
 
 PLACE = ["listener_id", "delivery_id", "folder", "file_name", "content"]
 
@@ -39,6 +42,16 @@ def test_a_missing_inbox_is_empty_and_a_file_is_no_inbox(spark, tmp_path):
         inbox.read_inbox(spark, str(tmp_path / "file"))
 
 
+def test_an_inbox_of_real_files_loads_like_the_inbox_table(spark, sample_dir, tmp_path, warehouse):
+    for *place, content in sql_rows(f"SELECT {', '.join(PLACE)} FROM inbox_files", sample_dir):
+        put(tmp_path.joinpath("inbox", *map(str, place)), content)
+    from_files = deliveries.ingest(inbox.read_inbox(spark, str(tmp_path / "inbox")), warehouse)
+    other = Warehouse(spark, str(tmp_path / "other"))
+    from_table = deliveries.ingest(read_input(spark, sample_dir, "inbox_files"), other)
+    assert rows_of(from_files) == rows_of(from_table) != []
+    assert rows_of(PLAYS.read(warehouse)) == rows_of(PLAYS.read(other))
+
+
 def test_saved_csv_tables_are_typed_and_misfits_set_aside(spark, tmp_path):
     put(tmp_path / "t.csv", 'skipped,ms_played,platform\r\nTrue,12.0,"a,\nb"\r\n\r\nFalse,1\r\n')
     records = csv_tables.split_files(csv_tables.read_csv_files(spark, str(tmp_path), 3))

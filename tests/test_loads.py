@@ -27,7 +27,15 @@ from spinledger.plans import loads, monitoring, publishing
 from spinledger.plans.statements import duckdb_sql
 from spinledger.schemas import TRACK
 from spinledger.sources.inputs import read_input, read_plays
-from tests.support import assert_matches_sql, frame, play, rows_of, stop_before_writing
+from tests.support import (
+    assert_matches_sql,
+    frame,
+    play,
+    rows_of,
+    run_sql,
+    stop_before_writing,
+    write_table,
+)
 
 
 def delivered(delivery, folder, name, content, listener=1):
@@ -68,6 +76,11 @@ def test_an_empty_inbox_writes_nothing(inbox, warehouse):
     assert files_under(warehouse) == []
 
 
+def test_a_load_without_any_file_logs_the_missing_source(inbox, warehouse):
+    deliveries.load_deliveries(inbox(), warehouse, [PLAYS])
+    assert logged(warehouse, "status", "state") == [("failed", "nonexistent source table")]
+
+
 def test_each_run_takes_only_waiting_deliveries_even_of_a_lower_id(inbox, warehouse):
     first, late = plays_file(5, "aab"), plays_file(2, "bc")
     assert ingest_plays(inbox(first), warehouse) == [(5, "create new table", 2)]
@@ -207,6 +220,17 @@ def test_files_of_ordered_tables_are_in_order(spark, sample_dir, warehouse, tabl
     assert keys and keys == sorted(keys)
 
 
+def test_an_update_publishes_what_its_ingest_loaded(spark, awkward_dir, tmp_path):
+    sizes = loads.update_warehouse(spark, awkward_dir)
+    loaded = run_sql(duckdb_sql(loads.load_extended_history), awkward_dir)
+    pq.write_table(loaded, tmp_path / "extended_plays.parquet")
+    write_table(tmp_path / "play_batches.parquet", "play_batches", [])
+    further = F.col("table_name").isin("enriched_plays", "churn_snapshot")
+    statement = duckdb_sql(publishing.publish_master_tables)
+    assert_matches_sql(sizes.where(~further), statement, tmp_path)
+    assert sizes.where(further & (F.col("n_row") > 0)).count() == 2
+
+
 def test_audio_and_video_are_stored_apart(spark, awkward_dir, warehouse):
     loads.split_audio_video(spark, awkward_dir, warehouse.root)
     for kind in ("audio", "video"):
