@@ -12,6 +12,7 @@ from spinledger.operators.activity import fill_idle_periods, monthly_counts, run
 from spinledger.operators.ranking import top_k
 from spinledger.operators.split_window import SplitWindow
 from spinledger.schemas import LISTENER, MOOD_ATTRIBUTES
+from spinledger.session import materialize
 
 SECONDS_PER_DAY = 86_400
 
@@ -221,7 +222,7 @@ def offline_usage(plays: DataFrame) -> DataFrame:
     no task holds a platform's values, as the ``percentile`` aggregates would.
     """
     group = ["platform", "year_month"]
-    histogram = (
+    histogram = materialize(
         plays.where(all_present("ts"))
         .groupBy("platform", month_number("ts").alias("month"), _seconds_offline().alias("lag"))
         .agg(F.count("*").alias("n_plays"), F.count_if("offline").alias("n_offline"))

@@ -12,7 +12,7 @@ from spinledger.operators.lookups import with_lookups
 from spinledger.operators.merging import union_all
 from spinledger.operators.split_window import SplitWindow
 from spinledger.operators.timeline import time_slice
-from spinledger.schemas import DELIVERY, LISTENER
+from spinledger.schemas import DELIVERY, LISTENER, LOAD
 from spinledger.session import materialize
 
 # The vocabulary of the load history: the event's name, its statuses and its states.
@@ -134,18 +134,17 @@ def batch_audit(stored: DataFrame, batches: DataFrame, deliveries: DataFrame) ->
     and sizes are running totals of those credits. A play is late if the table already held a later
     one.
     """
-    load = [LISTENER, DELIVERY]
     arrivals = materialize(
         union_all([stored.select(*schemas.RAW_PLAYS.names), batches])
         .groupBy(*schemas.RAW_PLAYS.names)
         .agg(first_delivery().alias(DELIVERY))
-        .groupBy(*load, F.when(all_present(DELIVERY), F.col("ts")).alias("new_ts"))
+        .groupBy(*LOAD, F.when(all_present(DELIVERY), F.col("ts")).alias("new_ts"))
         .agg(F.count("*").alias("n_new"), F.max("ts").alias("latest_ts"))
     )
-    delivered = batches.groupBy(*load).agg(F.count("*").alias("n_delivered"))
+    delivered = batches.groupBy(*LOAD).agg(F.count("*").alias("n_delivered"))
     per_load = (
         union_all([arrivals, delivered.withColumn("n_new", F.lit(0))])
-        .groupBy(*load)
+        .groupBy(*LOAD)
         .agg(*sums("n_delivered", "n_new"), F.max("latest_ts").alias("latest_ts"))
     )
     loads = materialize(
@@ -154,17 +153,17 @@ def batch_audit(stored: DataFrame, batches: DataFrame, deliveries: DataFrame) ->
         .where(all_present(DELIVERY))
     )
     late = (
-        with_lookups(arrivals, (loads.select(*load, "held_ts"), load))
+        with_lookups(arrivals, (loads.select(*LOAD, "held_ts"), LOAD))
         .where(F.col("new_ts") < F.col("held_ts"))
-        .groupBy(*load)
+        .groupBy(*LOAD)
         .agg(F.sum("n_new").alias("n_late"))
     )
     n_held = F.zeroifnull("n_held")
     return (
-        loads.join(late, load, "left")
+        loads.join(late, LOAD, "left")
         .join(deliveries.select(DELIVERY, "received_at"), DELIVERY, "left")
         .select(
-            *load,
+            *LOAD,
             "received_at",
             F.when(n_held == 0, CREATED).otherwise(UPDATED).alias("state"),
             "n_delivered",

@@ -11,13 +11,12 @@ from spinledger.functions.clock import DEFAULT_OFFSET_MINUTES
 from spinledger.loading import journal
 from spinledger.operators.lookups import with_lookups
 from spinledger.operators.merging import union_all
-from spinledger.schemas import DELIVERY, LISTENER
+from spinledger.schemas import DELIVERY, LISTENER, LOAD
 from spinledger.session import cached, materialize
 from spinledger.sources import exports
 from spinledger.sources.tables import Table, Warehouse
 
 TABLE_NAME = "stream_table"
-LOAD = [LISTENER, DELIVERY]
 
 
 def basic_history(warehouse: Warehouse) -> Table:
@@ -36,39 +35,43 @@ def load_basic_files(
     parsed_before: DataFrame | None = None,
     offset_minutes: int = DEFAULT_OFFSET_MINUTES,
 ) -> None:
-    """Replace each listener's rows by their newest well-formed delivery, unless that is older.
+    """Replace a listener's rows by their newest well-formed delivery, if none later is stored.
 
     ``parsed_before`` adds deliveries that already are rows, like those of ``basic_plays``.
     """
     with cached(exports.parse_files(files, exports.BASIC)) as parsed:
-        accepted = parsed.join(journal.report_malformed(warehouse, parsed), LOAD, "left_anti")
+        malformed = journal.report_malformed(warehouse, parsed)
+        accepted = parsed.join(malformed, LOAD, "left_anti")
         plays, offered = exports.basic_play_rows(accepted), accepted.select(*LOAD)
         if parsed_before is not None:
             plays = plays.unionByName(parsed_before)
             offered = offered.union(parsed_before.select(*LOAD))
 
         current = _current_deliveries(warehouse)
-        newer = materialize(
+        newest = materialize(
             union_all([offered, current.read().withColumnRenamed(DELIVERY, "current")])
             .groupBy(LISTENER)
             .agg(F.max(DELIVERY).alias(DELIVERY), F.max("current").alias("current"))
             .where(~all_present("current") | (F.col(DELIVERY) >= F.col("current")))
             .drop("current")
         )
-        marked = with_lookups(plays, (newer.withColumn("is_newest", F.lit(True)), LOAD))
+        marked = with_lookups(plays, (newest.withColumn("is_newest", F.lit(True)), LOAD))
         clean = materialize(clean_basic_plays(marked.where("is_newest"), offset_minutes))
     # The deliveries go first: after a stop, they can be loaded again but no older one gets in.
-    current.upsert(newer)
-    basic_history(warehouse).upsert(clean, remove=newer)
-    journal.record_outcomes(warehouse, _outcomes(newer, clean))
+    current.upsert(newest)
+    basic_history(warehouse).upsert(clean, remove=newest)
+    journal.record_outcomes(warehouse, _outcomes(newest, clean, malformed))
 
 
-def _outcomes(loads: DataFrame, clean: DataFrame) -> DataFrame:
-    return loads.join(clean.groupBy(LISTENER).count(), LISTENER, "left").select(
+def _outcomes(loaded: DataFrame, clean: DataFrame, malformed: DataFrame) -> DataFrame:
+    successes = loaded.join(clean.groupBy(LISTENER).count(), LISTENER, "left").select(
         *LOAD,
-        F.lit(TABLE_NAME).alias("table_name"),
         F.lit(history.SUCCESS).alias("status"),
         F.lit(history.CREATED).alias("state"),
         F.zeroifnull("count").alias("n_row"),
         F.lit(len(clean.drop(LISTENER).columns)).alias("n_col"),
     )
+    failures = malformed.select(
+        *LOAD, F.lit(history.FAILED).alias("status"), F.lit(history.MALFORMED_SOURCE).alias("state")
+    )
+    return union_all([successes, failures.distinct()]).withColumn("table_name", F.lit(TABLE_NAME))

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinledger import schemas
+from spinledger.loading.raw_tables import stored_for
 from spinledger.operators.merging import clustered_by_listener, new_rows, of_listeners, union_all
-from spinledger.sources.tables import Warehouse, no_rows
+from spinledger.sources.tables import Warehouse
 
 
 class PlayLedger:
@@ -27,14 +28,10 @@ class PlayLedger:
         """Enter the batch's plays that neither the ledger nor ``also_known`` has, once per load."""
         if load_no <= self.last_load_no():
             return
-        known = [self._table.read()] if self._table.exists() else []
+        known = [stored_for(self._table, batch)]
         if also_known is not None:
-            known.append(also_known)
-        if known:
-            stored = of_listeners(union_all(known), batch)
-        else:
-            stored = no_rows(batch.sparkSession, schemas.RAW_PLAYS)
-        unseen = new_rows(batch, stored, schemas.RAW_PLAYS.names)
+            known.append(of_listeners(also_known, batch))
+        unseen = new_rows(batch, union_all(known), schemas.RAW_PLAYS.names)
         entries = unseen.withColumn("load_no", F.lit(load_no).cast("long"))
         self._table.append(clustered_by_listener(entries), load_no)
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from spinledger.functions.clock import DEFAULT_OFFSET_MINUTES
 from spinledger.loading import basic_history, deliveries, journal, master_tables
-from spinledger.loading.raw_tables import PLAYS, SAVED
+from spinledger.loading.raw_tables import PLAYS, SAVED, RawTable
 from spinledger.sources import exports
 from spinledger.sources.tables import Warehouse
 
@@ -32,15 +32,20 @@ def update(
     plays = replace(PLAYS, source=exports.extended_history(uri_prefix))
     deliveries.ingest(files, warehouse, [plays, *SAVED.values()], starts)
 
-    saved = [SAVED[section].read(warehouse) for section in ("artists", "albums")]
+    def held(target: RawTable) -> DataFrame:
+        start = (starts or {}).get(target.name)
+        if start is None or target.table(warehouse).exists():
+            return target.read(warehouse)
+        return start.select(*target.identity).distinct()
+
     tables = [
         master_tables.clean_plays(offset_minutes),
-        master_tables.enriched_plays(*saved, offset_minutes),
+        master_tables.enriched_plays(held(SAVED["artists"]), held(SAVED["albums"]), offset_minutes),
         master_tables.churn_snapshot(),
         *master_tables.REPORTS,
     ]
     try:
-        return master_tables.publish_all(plays.read(warehouse), warehouse, tables)
+        return master_tables.publish_all(held(plays), warehouse, tables)
     finally:
         logged = journal.history_documents(warehouse).read()
         journal.store_events(logged, warehouse)

@@ -6,10 +6,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spinledger.functions.periods import month_number
 from spinledger.schemas import LISTENER
 
 MAX_LISTENERS_IN_FILTER = 10_000
 MAX_LISTENERS_IN_BROADCAST = 4_000_000
+SHARDS_PER_LISTENER = 16
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -60,9 +62,12 @@ def of_listeners(stored: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def clustered_by_listener(rows: DataFrame) -> DataFrame:
-    """Lay rows out for storage with each listener's together, in evenly sized files.
+    """Lay rows out for storage in a few shards per listener: plays by month, other rows by hash.
 
     Later aggregates then shrink on the map side and :func:`of_listeners` skips files. Adaptive
-    execution spreads a listener who would overfill a file over several.
+    execution evens out the file sizes, also by splitting a shard that would overfill one.
     """
-    return rows.hint("rebalance", LISTENER).sortWithinPartitions(LISTENER)
+    by_hash = F.pmod(F.xxhash64(*rows.columns), F.lit(SHARDS_PER_LISTENER))
+    sharded = rows.withColumn("_shard", month_number("ts") if "ts" in rows.columns else by_hash)
+    place = [LISTENER, "_shard"]
+    return sharded.hint("rebalance", *place).sortWithinPartitions(*place).drop("_shard")

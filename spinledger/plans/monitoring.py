@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from spinledger.analytics import history, quality
 from spinledger.loading import journal
 from spinledger.operators.merging import union_all
-from spinledger.schemas import DELIVERY, INPUT_TABLES, LISTENER
+from spinledger.schemas import INPUT_TABLES, LISTENER, LOAD
 from spinledger.sources import csv_tables
 from spinledger.sources.inputs import read_input, read_plays
 from spinledger.sources.tables import Warehouse
@@ -73,5 +73,5 @@ def load_audit(spark: SparkSession, data_dir: str, warehouse_dir: str | None = N
         read_input(spark, data_dir, "deliveries"),
     )
     table = Warehouse(spark, warehouse_dir).table("logs/load_audit")
-    journal.append_once(table, audit, [LISTENER, DELIVERY])
+    journal.append_once(table, audit, LOAD)
     return table.read()

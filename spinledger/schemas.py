@@ -8,6 +8,9 @@ TRACK = "master_metadata_track_name"
 ARTIST = "master_metadata_album_artist_name"
 ALBUM = "master_metadata_album_album_name"
 
+# One delivery of one listener, the unit that is accepted, rejected and logged.
+LOAD = [LISTENER, DELIVERY]
+
 TEXT = T.StringType()
 INTEGER = T.LongType()
 REAL = T.DoubleType()

@@ -40,8 +40,11 @@ class LiveTable:
         return self.table.read()
 
     def _deliver(self, rows: DataFrame, batch_id: int) -> None:
-        if batch_id > self.table.last_batch_id():
+        applied = self.table.last_batch_id()
+        if batch_id > applied:
             self.apply(rows, batch_id)
-        else:
+        elif batch_id == applied:
             # The state stores advance only if a replayed batch is still computed.
             rows.write.format("noop").mode("append").save()
+        else:
+            raise RuntimeError(f"The checkpoint of {self.table.path} is older than the table.")

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from spinledger.jobs import all_jobs
 from spinledger.loading import journal
@@ -60,6 +61,13 @@ def test_restarts_lose_and_repeat_nothing(spark, tmp_path, warehouse, name):
     assert_matches_sql(run(), duckdb_sql(job), data_dir)
 
 
+def test_a_stream_refuses_a_table_that_is_ahead_of_its_checkpoint(spark, awkward_dir, warehouse):
+    live = live_tables.sessions(stream_input(spark, awkward_dir, "extended_plays"), warehouse)
+    live.table.replace(live.table.read(), batch_id=3)
+    with pytest.raises(StreamingQueryException, match="older than the table"):
+        live.catch_up()
+
+
 def test_a_late_play_bridges_two_stored_sessions(spark, tmp_path, warehouse):
     def after(*times):
         path = tmp_path / "extended_plays.parquet" / f"{times[0].replace(':', '')}.parquet"
