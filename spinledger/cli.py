@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spinledger.functions.clock import DEFAULT_OFFSET_MINUTES
 from spinledger.jobs import all_jobs
-from spinledger.loading.update import update
+from spinledger.loading.update import starts_from_csv, update
 from spinledger.session import build_session
 from spinledger.sources import inbox
 from spinledger.sources.csv_tables import CSV_OPTIONS
@@ -56,6 +56,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--warehouse", required=True, help="folder of the stored tables")
     load.add_argument("--offset-minutes", type=int, default=DEFAULT_OFFSET_MINUTES)
     load.add_argument("--uri-prefix", default="", help="text before track_uri and episode_uri")
+    load.add_argument("--start-from", help="folder of the listener's earlier raw tables as CSV")
 
     run = command("run", _run, "run one job")
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
@@ -65,7 +66,7 @@ def _parser() -> argparse.ArgumentParser:
         "--set", type=_setting, action="append", default=[], help="a job's parameter, NAME=VALUE"
     )
 
-    show = command("show", _show, "read a stored table")
+    show = command("show", _show, "read a stored Parquet table")
     show.add_argument("table", help="its path in the warehouse, such as master/skip_rate")
     show.add_argument("--warehouse", required=True)
     return parser
@@ -86,8 +87,10 @@ def _update(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         raise SystemExit("--export needs --delivery: exports reuse their file names.")
     else:
         files = inbox.read_export(spark, options.export, options.listener, options.delivery)
-    warehouse = Warehouse(spark, options.warehouse)
-    return update(files, warehouse, options.offset_minutes, options.uri_prefix)
+    warehouse, starts = Warehouse(spark, options.warehouse), None
+    if options.start_from:
+        starts = starts_from_csv(spark, options.start_from, options.listener, options.uri_prefix)
+    return update(files, warehouse, options.offset_minutes, options.uri_prefix, starts)
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

@@ -3,12 +3,13 @@
 from collections.abc import Mapping
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from spinledger.functions.clock import DEFAULT_OFFSET_MINUTES
 from spinledger.loading import basic_history, deliveries, journal, master_tables
 from spinledger.loading.raw_tables import PLAYS, SAVED, RawTable
-from spinledger.sources import exports
+from spinledger.sources import csv_tables, exports
+from spinledger.sources.folders import Folder
 from spinledger.sources.tables import Warehouse
 
 
@@ -22,7 +23,7 @@ def update(
     """Load the waiting deliveries, then rebuild the master tables and return their sizes.
 
     The run's own history then goes into the audit table and the freshness output. ``uri_prefix`` is
-    that of :func:`~spinledger.sources.exports.extended_history`, and ``starts`` that of
+    that of :func:`~spinledger.sources.exports.with_uri_prefix`, and ``starts`` that of
     :func:`~spinledger.loading.deliveries.load_deliveries`.
     """
     # Before the other loads, whose last step archives the deliveries.
@@ -50,3 +51,19 @@ def update(
         logged = journal.history_documents(warehouse).read()
         journal.store_events(logged, warehouse)
         journal.publish_freshness(logged, warehouse)
+
+
+def starts_from_csv(
+    spark: SparkSession, folder: str, listener_id: int, uri_prefix: str = ""
+) -> dict[str, DataFrame]:
+    """``starts`` for a listener who so far kept their raw tables as ``<table name>.csv``."""
+    starts = {}
+    for target in deliveries.RAW_TABLES:
+        if Folder(spark, folder).contains(f"{target.name}.csv"):
+            saved = exports.with_uri_prefix(target.fields, uri_prefix)
+            files = csv_tables.read_csv_files(spark, f"{folder}/{target.name}.csv", listener_id)
+            rows = csv_tables.typed_records(csv_tables.split_files(files, saved), saved)
+            starts[target.name] = rows.drop("file_id").toDF(*target.identity)
+    if not starts:
+        raise FileNotFoundError(f"No raw table is saved as CSV in {folder}.")
+    return starts

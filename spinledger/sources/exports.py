@@ -38,17 +38,15 @@ class FileKind:
         return (F.col("folder") == self.folder) & named
 
 
-def extended_history(uri_prefix: str = "") -> FileKind:
-    """Play history with all 22 fields.
+def with_uri_prefix(fields: StructType, uri_prefix: str) -> StructType:
+    """``fields`` as named by a service that puts text before ``track_uri`` and ``episode_uri``."""
+    prefixed = {name: uri_prefix + name for name in ("track_uri", "episode_uri")}
+    return schemas.struct(**{prefixed.get(f.name, f.name): f.dataType for f in fields})
 
-    Some services put their own name before the fields ``track_uri`` and ``episode_uri``; pass that
-    text as ``uri_prefix``.
-    """
-    names = [
-        uri_prefix + name if name in ("track_uri", "episode_uri") else name
-        for name in schemas.PLAY.names
-    ]
-    delivered = schemas.struct(**dict.fromkeys(names, schemas.TEXT))
+
+def extended_history(uri_prefix: str = "") -> FileKind:
+    """Play history with all 22 fields, named as :func:`with_uri_prefix` says."""
+    delivered = schemas.as_text(with_uri_prefix(schemas.PLAY, uri_prefix))
     declared = ArrayType(schemas.as_text(schemas.PLAY))
     return FileKind(
         "extended",

@@ -9,7 +9,7 @@ from spinledger import cli
 from spinledger.analytics import history
 from spinledger.jobs import all_jobs
 from spinledger.loading import deliveries, journal
-from spinledger.loading.raw_tables import PLAYS
+from spinledger.loading.raw_tables import PLAYS, SAVED
 from spinledger.schemas import ARTIST, TRACK
 from spinledger.sources import csv_tables, inbox
 from spinledger.sources.inputs import read_input
@@ -84,10 +84,15 @@ def test_one_export_goes_all_the_way_to_reports(spark, tmp_path, warehouse, caps
     put(export / "extended_stream_history/Streaming_History_Audio_2024.json", plays)
     put(export / "stream_history/StreamingHistory_music_0.json", [{"msPlayed": 5}])
     put(export / "metadata/YourLibrary.json", {"artists": [{"name": "A", "uri": "a:1"}]})
+    put(tmp_path / "saved/artist_table.csv", "uri,name\na:1,A\na:2,NA\n")
+    put(tmp_path / "saved/extended_stream_table.csv", "acme_track_uri,ms_played\nt:0,0.0\n")
     delivered = sorted(export.rglob("*"))
 
     stored = ["--warehouse", warehouse.root]
-    cli.main(["update", "--export", str(export), "--delivery=1", "--uri-prefix=acme_", *stored])
+    sources = ["--export", str(export), "--start-from", str(tmp_path / "saved")]
+    cli.main(["update", *sources, "--delivery=1", "--uri-prefix=acme_", *stored])
+    assert rows_of(PLAYS.read(warehouse), "track_uri") == [("t:0",), ("t:1",), ("t:1",)]
+    assert rows_of(SAVED["artists"].read(warehouse), "name") == [("A",), ("NA",)]
     assert "churn_snapshot" in capsys.readouterr().out
     assert sorted(export.rglob("*")) == delivered
     enriched = warehouse.table("master/enriched_plays").read()
