@@ -59,6 +59,7 @@ def listening_streaks(
 
     A streak starts at its run's second period. With ``shared_by``, each of those values has its
     own entry in a period and its own row per run; only the run's very first entry is left out.
+    A window then holds one calendar per value, which still doesn't grow with the plays.
     """
     series = [LISTENER, *subject, "period"]
     entry_order = Window.partitionBy(*series).orderBy("period_no", *shared_by)

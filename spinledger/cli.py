@@ -3,7 +3,7 @@
 import argparse
 import ast
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,7 +23,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, job in all_jobs().items():
             print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
         return
-    spark = SparkSession.getActiveSession() or build_session(options.master)
+    spark = SparkSession.getActiveSession() or build_session(options.master, dict(options.conf))
     result = options.action(spark, options)
     if options.parquet:
         result.write.parquet(options.parquet)
@@ -38,10 +38,13 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("jobs", help="list the jobs that 'run' knows")
 
-    def command(name: str, action, summary: str) -> argparse.ArgumentParser:
+    def command(name: str, action: Callable, summary: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=summary, description=summary)
         added.set_defaults(action=action)
         added.add_argument("--master", help="Spark master, unless spark-submit sets it")
+        added.add_argument(
+            "--conf", type=_pair, action="append", default=[], help="a Spark setting, NAME=VALUE"
+        )
         output = added.add_mutually_exclusive_group()
         output.add_argument("--parquet", metavar="NEW_DIR", help="write the result as Parquet")
         output.add_argument("--csv", metavar="NEW_DIR", help="write the result as CSV")
@@ -63,7 +66,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--data", required=True, help="folder of input tables, or a warehouse")
     run.add_argument("--warehouse", help="where a job that stores its result keeps it")
     run.add_argument(
-        "--set", type=_setting, action="append", default=[], help="a job's parameter, NAME=VALUE"
+        "--set", type=_parameter, action="append", default=[], help="a job's parameter, NAME=VALUE"
     )
 
     show = command("show", _show, "read a stored Parquet table")
@@ -72,8 +75,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _setting(text: str) -> tuple[str, object]:
-    name, _, value = text.partition("=")
+def _pair(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
+def _parameter(text: str) -> tuple[str, object]:
+    name, value = _pair(text)
     try:
         return name, ast.literal_eval(value)
     except (ValueError, SyntaxError):
