@@ -80,9 +80,9 @@ class Table:
                 raise FileNotFoundError(f"No table has been written to {self.path}.")
             return no_rows(self.spark, self.schema)
         schema = self.schema or self._schema_on_disk(writes)
-        if all(write.kind != UPSERT for write in writes):
-            return self._scan(schema, [write.name for write in writes])
-        return self._latest_per_key(schemas.struct(schema, _removed=schemas.FLAG), writes)
+        if any(write.kind == UPSERT for write in writes):
+            return self._latest_per_key(schema, writes)
+        return self._scan(schema, [write.name for write in writes])
 
     def replace(self, rows: DataFrame, batch_id: int = -1) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
@@ -122,14 +122,13 @@ class Table:
             rows = require_schema(rows, self.schema, f"those declared for {self.path}")
         if earlier := self._current_writes():
             rows = require_schema(rows, self._schema_on_disk(earlier), f"those in {self.path}")
-        schema = rows.schema
-        if kind == UPSERT:
-            removed = no_rows(self.spark, schema) if remove is None else remove
-            rows = union_all([rows, removed.select(*self.key, F.lit(True).alias("_removed"))])
-            # The key is stored with the rows, so a reader needn't know it.
-            rows = rows.withMetadata("_removed", {"key": list(self.key)})
+        if kind == APPEND and any(write.kind == UPSERT for write in earlier):
+            raise ValueError(f"The table at {self.path} is kept by key; upsert the rows instead.")
 
+        schema = rows.schema
         number = max((write.number for write in self._attempts(self._folder())), default=0) + 1
+        if kind == UPSERT:
+            rows = self._as_change(rows, remove, number)
         name = f"{datetime.now(UTC):%Y-%m-%d}_{number:06d}_{kind}"
         if batch_id >= 0:
             name += f"_{batch_id}"
@@ -140,16 +139,25 @@ class Table:
         self._stored_schema = schema
         return self._scan(schema, [name])
 
+    def _as_change(self, rows: DataFrame, remove: DataFrame | None, number: int) -> DataFrame:
+        """An upsert's rows and removals, with its number. The key goes along, for any reader."""
+        if remove is not None:
+            rows = union_all([rows, remove.select(*self.key, F.lit(True).alias("_removed"))])
+        stamp = F.lit(number).cast("long").alias("_upsert", metadata={"key": list(self.key)})
+        return rows.select("*", stamp)
+
     def _latest_per_key(self, schema: StructType, writes: Sequence[_Write]) -> DataFrame:
         """Drop the rows whose key a later upsert wrote; only the upserts' keys are aggregated."""
-        parts = {w: self._scan(schema, [w.name]).withColumn("_no", F.lit(w.number)) for w in writes}
+        stamped = schemas.struct(schema, _removed=schemas.FLAG, _upsert=schemas.INTEGER)
         upserts = [write for write in writes if write.kind == UPSERT]
-        key = self.key or self._footer(upserts[-1])["_removed"].metadata["key"]
-        latest = union_all(parts[w] for w in upserts).groupBy(*key).agg(F.max("_no").alias("_last"))
+        key = self.key or self._footer(upserts[-1])["_upsert"].metadata["key"]
+        changes = self._scan(stamped, [write.name for write in upserts])
+        latest = changes.groupBy(*key).agg(F.max("_upsert").alias("_latest"))
+        rows = self._scan(stamped, [write.name for write in writes])
         return (
-            join_null_safe(union_all(parts.values()), latest, key, "left")
-            .where((F.col("_no") >= F.zeroifnull("_last")) & F.col("_removed").isNull())
-            .drop("_no", "_last", "_removed")
+            join_null_safe(rows, latest, key, "left")
+            .where(F.col("_upsert").eqNullSafe(F.col("_latest")) & F.isnull("_removed"))
+            .select(*schema.names)
         )
 
     def _footer(self, write: _Write) -> StructType:

@@ -59,6 +59,8 @@ def test_upserts_replace_whole_keys_including_null(warehouse, pairs):
     table.upsert(pairs(("c", 4)))
     expected = [(None, 2), ("a", 3), ("c", 4)]
     assert rows_of(table.read()) == rows_of(warehouse.table("t").read()) == expected
+    with pytest.raises(ValueError, match="kept by key"):
+        table.append(pairs(("a", 5)))
 
 
 def test_many_upserts_are_folded_without_losing_the_batch_id(warehouse, pairs, monkeypatch):
