@@ -83,6 +83,7 @@ def _library_table(name: str, section: str) -> RawTable:
     )
 
 
+# The raw tables, under the names that the load history knows them by.
 PLAYS = RawTable(RAW_PLAYS_TABLE, schemas.PLAY, exports.EXTENDED, exports.play_rows)
 OPEN_PLAYS = RawTable(
     "open_stream_table",

@@ -30,7 +30,7 @@ def update(
     short_form = deliveries.waiting_deliveries(files, warehouse).where(exports.BASIC.matches())
     if not short_form.isEmpty():
         basic_history.load_basic_files(short_form, warehouse, offset_minutes=offset_minutes)
-    plays = replace(PLAYS, source=exports.extended_history(uri_prefix))
+    plays = replace(PLAYS, source=exports.prefixed_history(uri_prefix))
     deliveries.ingest(files, warehouse, [plays, *SAVED.values()], starts)
 
     def held(target: RawTable) -> DataFrame:

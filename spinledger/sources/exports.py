@@ -44,16 +44,13 @@ def with_uri_prefix(fields: StructType, uri_prefix: str) -> StructType:
     return schemas.struct(**{prefixed.get(f.name, f.name): f.dataType for f in fields})
 
 
-def extended_history(uri_prefix: str = "") -> FileKind:
-    """Play history with all 22 fields, named as :func:`with_uri_prefix` says."""
+def _parse_plays(text: str, uri_prefix: str = "") -> Column:
     delivered = schemas.as_text(with_uri_prefix(schemas.PLAY, uri_prefix))
-    declared = ArrayType(schemas.as_text(schemas.PLAY))
-    return FileKind(
-        "extended",
-        "extended_stream_history",
-        "Streaming_History*",
-        lambda text: parse_records(text, delivered).cast(declared),
-    )
+    return parse_records(text, delivered).cast(ArrayType(schemas.as_text(schemas.PLAY)))
+
+
+def _parse_basic_plays(text: str) -> Column:
+    return parse_records(text, schemas.as_text(schemas.BASIC_PLAY))
 
 
 def _parse_library(text: str) -> Column:
@@ -71,16 +68,17 @@ def _parse_library(text: str) -> Column:
     return applied_to(parse_document(text, outline), typed)
 
 
-EXTENDED = extended_history()
-BASIC = FileKind(
-    "basic",
-    "stream_history",
-    "StreamingHistory_music*",
-    lambda text: parse_records(text, schemas.as_text(schemas.BASIC_PLAY)),
-)
+# The folders and file names that exports use.
+EXTENDED = FileKind("extended", "extended_stream_history", "Streaming_History*", _parse_plays)
+BASIC = FileKind("basic", "stream_history", "StreamingHistory_music*", _parse_basic_plays)
 LIBRARY = FileKind("library", "metadata", "YourLibrary.json", _parse_library)
 
 
+def prefixed_history(uri_prefix: str) -> FileKind:
+    """Play history whose fields are named as :func:`with_uri_prefix` says."""
+    return replace(EXTENDED, parse=lambda text: _parse_plays(text, uri_prefix))
+
+
 def open_history(value_type: DataType = schemas.TEXT) -> FileKind:
     """Play history with each record as a map, so that fields nobody declared are kept."""
     record = MapType(schemas.TEXT, value_type)

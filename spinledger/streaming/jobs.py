@@ -1,7 +1,7 @@
 """Runnable streaming jobs over the input tables of a data folder.
 
 Each processes the files that arrived since its last run in the same ``warehouse_dir``, stops and
-returns its table. To keep one running, call ``start`` on its :mod:`live table <live_tables>`.
+returns its table. To keep one running, ``start`` its counterpart in ``live_tables``.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -61,7 +61,7 @@ def raw_plays(files: DataFrame, warehouse: Warehouse) -> LiveTable:
 
     def merge(parsed: DataFrame, _batch_id: int) -> None:
         with cached(parsed):
-            journal.report_malformed(warehouse, parsed)
+            journal.report_new_malformed(warehouse, parsed)
             PLAYS.merge(warehouse, exports.play_rows(parsed))
 
     return LiveTable(exports.parse_files(files, exports.EXTENDED), PLAYS.table(warehouse), merge)

@@ -109,6 +109,8 @@ def test_a_watched_inbox_reads_each_file_once_although_names_repeat(spark, tmp_p
     deliver(1, [{TRACK: "a"}])
     # Cut off on purpose.
     deliver(1, '[{"ts": ', "Video")
+    with stop_before_writing("raw/extended_stream_table"):
+        stored_titles()
     assert stored_titles() == "a"
     deliver(2, [{TRACK: "a"}, {TRACK: "b"}])
     assert stored_titles() == "ab"
