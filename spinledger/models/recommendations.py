@@ -53,7 +53,10 @@ def recommended_artists(plays: DataFrame, cutoff: str, k: int = 10) -> DataFrame
 
 
 def _shelves(played: DataFrame, scenes: DataFrame) -> DataFrame:
-    """Each artist's ``place`` by audience, on their scene's shelf and on that of all artists."""
+    """Each artist's ``place`` by audience, on their scene's shelf and on that of all artists.
+
+    An artist who never made a chart is a scene of their own.
+    """
     own_shelf = F.concat(F.lit("scene of "), F.coalesce("scene", "artist"))
     shelved = materialize(
         played.groupBy("artist")

@@ -21,6 +21,7 @@ from spinledger.loading import (
     refresh,
 )
 from spinledger.loading.raw_tables import OPEN_PLAYS, PLAYS, SAVED
+from spinledger.loading.update import update
 from spinledger.operators.conformance import SchemaMismatch
 from spinledger.operators.merging import union_all
 from spinledger.plans import loads, monitoring, publishing
@@ -231,6 +232,12 @@ def test_an_update_publishes_what_its_ingest_loaded(spark, awkward_dir, tmp_path
     assert sizes.where(further & (F.col("n_row") > 0)).count() == 2
 
 
+def test_an_update_with_an_empty_inbox_publishes_the_starting_rows(spark, inbox, warehouse):
+    starts = {PLAYS.name: frame(spark, [play(), play(), play("2024-01-02")])}
+    sizes = dict(rows_of(update(inbox(), warehouse, starts=starts), "table_name", "n_row"))
+    assert (sizes["clean_extended_plays"], sizes["streaks_tracks_agg"]) == (2, 1)
+
+
 def test_audio_and_video_are_stored_apart(spark, awkward_dir, warehouse):
     loads.split_audio_video(spark, awkward_dir, warehouse.root)
     for kind in ("audio", "video"):
