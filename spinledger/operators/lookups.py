@@ -1,11 +1,12 @@
 """Joins of many rows to a table that has few rows per key, safe for any skew and table size."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spinledger.session import materialize, shuffle_partitions
+from spinledger.session import materialize, run_together, shuffle_partitions
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 ROW_OVERHEAD_BYTES = 40
@@ -20,8 +21,9 @@ def with_lookups(rows: DataFrame, *lookups: tuple[DataFrame, Sequence[str]]) ->
     judges by compressed bytes, and a billion copies of one play compress to almost nothing.
     """
     joined, columns = rows, list(rows.columns)
-    for table, keys in lookups:
-        if fits_broadcast(table):
+    checks = [partial(fits_broadcast, table) for table, _ in lookups]
+    for (table, keys), is_small in zip(lookups, run_together(rows.sparkSession, checks)):
+        if is_small:
             joined = joined.join(F.broadcast(table), list(keys), "left")
         else:
             joined = _salted_join(joined, table, list(keys), rows)
