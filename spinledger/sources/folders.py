@@ -33,6 +33,10 @@ class Folder:
         statuses = self._system.listStatus(self._path)
         return [statuses[i].getPath().getName() for i in range(len(statuses))]
 
+    def uri(self) -> str:
+        """The absolute path with its file system's scheme."""
+        return self._system.makeQualified(self._path).toString()
+
     def depth(self) -> int:
         """The number of components in the folder's absolute path."""
         return self._system.makeQualified(self._path).depth()
