@@ -12,4 +12,11 @@ Layers, each using only those listed before it:
 ``streaming``  runnable Structured Streaming jobs
 """
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Task code travels with the task, so executors need numpy and Arrow but not this library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

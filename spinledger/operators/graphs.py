@@ -10,6 +10,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spinledger.operators.lookups import with_lookups
 from spinledger.operators.merging import union_all
 from spinledger.session import materialize
 
@@ -43,8 +44,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return links.toDF("node", "component")
 
         lowest_near_target = neighbourhoods.select(source.alias("target"), lowest)
-        large_star = links.join(lowest_near_target, "target").select(source, lowest.alias("target"))
-        large_star = large_star.distinct()
+        large_star = with_lookups(links, (lowest_near_target, ["target"]))
+        large_star = large_star.select(source, lowest.alias("target")).distinct()
         centres = large_star.groupBy(source).agg(F.min(target).alias("lowest"))
         downward = large_star.join(centres, "source").select(
             F.when(target == lowest, source).otherwise(target), lowest

@@ -32,15 +32,18 @@ def with_lookups(rows: DataFrame, *lookups: tuple[DataFrame, Sequence[str]]) ->
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table of flat columns measures at most ``MAX_BROADCAST_BYTES`` in memory.
+    """Whether a table measures at most ``MAX_BROADCAST_BYTES`` in memory.
 
-    Nothing fits in a session that has switched broadcasts off.
+    Nested values count as twice their JSON text. Nothing fits in a session that has switched
+    broadcasts off.
     """
     if table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
     fixed = F.lit(ROW_OVERHEAD_BYTES + 8 * len(table.columns)).cast("long")
-    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in table.dtypes if kind == "string"]
-    return (table.select(F.sum(sum(texts, fixed))).first()[0] or 0) <= MAX_BROADCAST_BYTES
+    sizes = [F.octet_length(name) for name, kind in table.dtypes if kind == "string"]
+    sizes += [2 * F.octet_length(F.to_json(name)) for name, kind in table.dtypes if "<" in kind]
+    total = F.sum(sum(map(F.zeroifnull, sizes), fixed))
+    return (table.select(total).first()[0] or 0) <= MAX_BROADCAST_BYTES
 
 
 def _salted_join(
