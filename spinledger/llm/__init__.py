@@ -15,10 +15,3 @@
 Documents are rows with an integer ``doc_id`` and a string ``text``. Nothing else in spinledger
 depends on this package.
 """
-
-from pyspark import cloudpickle
-
-import spinledger
-
-# Task code travels with the task, so executors need numpy and Arrow but not this library.
-cloudpickle.register_pickle_by_value(spinledger)

@@ -54,7 +54,7 @@ class ContainmentSearch:
             raise ValueError("width must be positive, 0 < threshold <= 1 and 0 < miss_rate < 1.")
 
     def matches(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-        """``doc_id``, ``item_id``, ``n_shared``, ``n_item_shingles`` and ``containment`` per hit."""
+        """``doc_id``, ``item_id``, ``n_shared``, ``n_item_shingles`` and ``containment``."""
         containment = F.col("n_shared") / F.col("n_item_shingles")
         return self._hits(docs, benchmark).drop("text_hash").withColumn("containment", containment)
 
@@ -65,11 +65,11 @@ class ContainmentSearch:
 
     def _hits(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         docs = ids_and_texts(docs).withColumn("text_hash", F.xxhash64("text"))
-        items = benchmark.select(F.col("item_id").cast("long"), "text").distinct()
+        items = benchmark.select(F.col("item_id").cast("long"), "text")
         n_slices = block_count(items, F.octet_length("text"), self.slice_bytes)
         part = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_slices))
         return union_all(
-            materialize(self._search(docs, items.where(part == number).toArrow()))
+            materialize(self._search(docs, items.where(part == number).distinct().toArrow()))
             for number in range(n_slices)
         )
 
@@ -77,7 +77,8 @@ class ContainmentSearch:
         return shingles(words(pc.utf8_lower(texts), DROP_PUNCTUATION), self.width)
 
     def _search(self, docs: DataFrame, items: pa.Table) -> DataFrame:
-        sets = Ragged.stack([self._shingles(chunk).distinct() for _, chunk in chunks(items["text"])])
+        parts = [self._shingles(chunk) for _, chunk in chunks(items["text"])]
+        sets = Ragged.stack(parts).distinct()
         item_ids, partitions = items["item_id"].combine_chunks(), self._partitions(sets)
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,7 +127,7 @@ class ContainmentSearch:
             for row, keys in partition.probe(signatures):
                 candidates.setdefault(row, []).append((partition, keys))
         for row, found in candidates.items():
-            items = np.unique(np.concatenate([part.items.take(keys).values for part, keys in found]))
+            items = np.unique(np.hstack([part.items.take(keys).values for part, keys in found]))
             wanted = sets.take(items)
             shared = wanted.sums(find(np.sort(texts.values[texts.span(row)]), wanted.values) >= 0)
             for hit in np.flatnonzero(shared / wanted.sizes >= self.threshold):

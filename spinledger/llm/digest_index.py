@@ -25,7 +25,7 @@ _LOAD_NAME = re.compile(r"load_(\d+)_buckets_(\d+)_[0-9a-f]+")
 
 
 def fingerprints(docs: DataFrame) -> DataFrame:
-    """Each row's ``doc_id``, SHA-256 ``digest``, ``n_chars`` and the ``text_hash`` of its spelling."""
+    """Each row's ``doc_id``, SHA-256 ``digest``, ``n_chars`` and exact text's ``text_hash``."""
     squeezed = F.col("text")
     for space in " \t\n\x0b\x0c\r":
         squeezed = F.replace(squeezed, F.lit(space))
@@ -74,7 +74,7 @@ class DigestIndex:
         return self.spark.read.schema(_ENTRY).parquet(loads[load_id])
 
     def entries(self) -> DataFrame:
-        """Every stored ``digest`` with the ``keep_id`` and ``text_hash`` of the copy that stayed."""
+        """Every stored ``digest`` with the ``keep_id`` and ``text_hash`` of its kept copy."""
         return self._table(self._loads())
 
     def resolve(self, prints: DataFrame) -> DataFrame:
@@ -119,7 +119,10 @@ class DigestIndex:
             "PARTITIONED BY (load_id) CLUSTERED BY (digest) SORTED BY (digest) "
             f"INTO {self.n_buckets} BUCKETS LOCATION {self._quoted(self.path)}"
         )
-        parts = [f"PARTITION (load_id = {n}) LOCATION {self._quoted(at)}" for n, at in loads.items()]
+        parts = [
+            f"PARTITION (load_id = {load_id}) LOCATION {self._quoted(folder)}"
+            for load_id, folder in loads.items()
+        ]
         self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
         self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(parts)}")
         return self.spark.table(name).where(F.col("load_id") <= max(loads)).drop("load_id")

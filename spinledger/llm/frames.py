@@ -36,14 +36,15 @@ def block_count(rows: DataFrame, n_bytes: Column, block_bytes: int) -> int:
 def spread_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], by: str, how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows`` to a table with one row per key, spreading each key's rows by the column ``by``.
+    """Join ``rows`` to a table with one row per key, salting each key by the column ``by``.
 
     A table row is copied only to the salts that occur with its key. Rare keys thus cost one row,
     and a hot key is served by all tasks without having to be found first. ``rows`` is read twice.
     """
     salt = F.pmod(F.xxhash64(by), F.lit(shuffle_partitions(rows.sparkSession)))
     salted = rows.withColumn("_salt", salt)
-    copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
+    salts = salted.groupBy(*keys).agg(F.collect_set("_salt").alias("_salt"))
+    copies = salts.join(table, list(keys)).withColumn("_salt", F.explode("_salt"))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 

@@ -94,7 +94,8 @@ class JaccardJoin:
         """
         members, profiles = self._profile(docs)
         met = self._across_components(_index_entries(profiles))
-        return self._verify(self._candidates(met), profiles), members.toDF("doc_id", "representative")
+        links = self._verify(self._candidates(met), profiles)
+        return links, members.toDF("doc_id", "representative")
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """The rows of each component's smallest id, and those without an id, with all columns."""
@@ -103,7 +104,7 @@ class JaccardJoin:
 
     @property
     def _ratio(self) -> tuple[int, int]:
-        """The threshold in whole numbers, so that a pair right on it is never rounded away."""
+        """The threshold in whole numbers, so that a pair right on it is never lost."""
         return Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
 
     def _sets(self, texts: pa.Array | pa.ChunkedArray) -> Ragged:
@@ -111,11 +112,10 @@ class JaccardJoin:
         return Ragged.stack([shingles(part, self.width).distinct() for part in parts])
 
     def _profile(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Each ``doc_id`` with the ``id`` of its representative, and one profile for each of those."""
+        """Each ``doc_id`` with the ``id`` of its representative, and the profiles of those."""
         docs = ids_and_texts(docs).where(F.col("doc_id").isNotNull())
-        digests = materialize(
-            docs.select("doc_id", text_digest().alias("digest"), F.octet_length("text").alias("size"))
-        )
+        size = F.octet_length("text").alias("size")
+        digests = materialize(docs.select("doc_id", text_digest().alias("digest"), size))
         one_each = digests.groupBy("doc_id").agg(F.max("digest").alias("digest"))
         firsts = materialize(one_each.groupBy("digest").agg(F.min("doc_id").alias("id")))
         members = spread_join(one_each, firsts, ["digest"], by="doc_id").select("doc_id", "id")
@@ -238,7 +238,8 @@ class JaccardJoin:
         """The candidates whose whole shingle sets reach the threshold."""
         numerator, denominator = self._ratio
         pair = F.struct("source", "target").alias("pair")
-        ends = materialize(candidates).select(pair, F.explode(F.array("source", "target")).alias("id"))
+        each_end = F.explode(F.array("source", "target")).alias("id")
+        ends = materialize(candidates).select(pair, each_end)
         texts = profiles.where(F.col("text").isNotNull()).select("id", "text")
         both = spread_join(ends, texts, ["id"], by="pair").groupBy("pair")
         both = both.agg(F.collect_list("text").alias("texts"))
@@ -263,8 +264,8 @@ def cheapest_matches(frequencies: np.ndarray, slack: int, max_matches: int) -> i
     """The number of required matches ``m`` at which a document's probe is estimated cheapest.
 
     ``frequencies`` are ascending, and the prefix is their first ``slack + m``. Probing costs one
-    unit for each other entry in those lists. At most one in ``m`` of the entries yields a candidate,
-    which costs one unit for each shingle to verify.
+    unit for each other entry in those lists. At most one in ``m`` of the entries yields a
+    candidate, which costs one unit for each shingle to verify.
     """
     entries = np.cumsum(frequencies[: slack + max_matches] - 1.0)[slack:]
     candidates = entries / np.arange(1, len(entries) + 1)

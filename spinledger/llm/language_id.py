@@ -36,7 +36,8 @@ SHARPNESS_GRID = tuple(2.0 ** (step / 2) for step in range(-8, 5))
 def _ngrams(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
     """For each letter and word end, the place of its n-gram among the distinct ones, and those."""
     line = characters(texts, str.isalpha)
-    symbols = ((line.values ^ (line.values >> SYMBOL_BITS) * 0x2F5B) % 2**SYMBOL_BITS).astype(np.int64)
+    folded = line.values ^ (line.values >> SYMBOL_BITS) * 0x2F5B
+    symbols = (folded & (2**SYMBOL_BITS - 1)).astype(np.int64)
     hashes = symbols.copy()
     for back in range(1, ORDER):
         hashes[back:] |= symbols[:-back] << (back * SYMBOL_BITS)
@@ -78,7 +79,7 @@ class KneserNey:
 
     @classmethod
     def from_counts(cls, ngrams: np.ndarray, counts: np.ndarray) -> "KneserNey":
-        """Lower orders count not occurrences, but the different characters seen before an n-gram."""
+        """Lower orders count the different characters before an n-gram, not its occurrences."""
         order = np.argsort(ngrams)
         levels = [_Level.from_counts(ngrams[order], counts[order])]
         for size in range(ORDER - 1, 0, -1):
@@ -135,8 +136,9 @@ class LanguageIdentifier:
             best, lowest, blank = entropies.argmin(axis=1), entropies.min(axis=1), lengths == 0
             score = np.exp(_log_posterior(entropies, lengths, self.sharpness).max(axis=1))
             excess = (lowest - self.typical[best]) * _precision(lengths)
+            names = pa.array(self.languages).take(pa.array(best, mask=blank))
             fields = {
-                "lang": pa.array(self.languages).take(pa.array(best, mask=blank)).fill_null(UNDETERMINED),
+                "lang": names.fill_null(UNDETERMINED),
                 "score": pa.array(score * ~blank),
                 "cross_entropy": pa.array(lowest, mask=blank),
                 "rejected": pa.array(blank | (excess > self.tolerance[best])),
@@ -161,7 +163,7 @@ def _log_posterior(entropies: np.ndarray, lengths: np.ndarray, sharpness: float)
 
 
 def fit(docs: DataFrame, reject_rate: float = 0.01, max_ngrams: int = 10**6) -> LanguageIdentifier:
-    """Learn from every row with a ``lang`` and a ``text`` that has letters; repeats count each time.
+    """Learn from every row with a ``lang`` and a ``text`` with letters, repeats included.
 
     About ``reject_rate`` of a known language's texts will be rejected; a language with too few
     texts to calibrate rejects none. All models together keep the ``max_ngrams`` n-grams that are
@@ -176,8 +178,8 @@ def fit(docs: DataFrame, reject_rate: float = 0.01, max_ngrams: int = 10**6) ->
         .agg(F.sum("count").alias("all"), F.expr("sum(if(calibrates, 0, count))").alias("rest"))
     )
     totals = counts.groupBy("lang").agg(F.sum("all").alias("total"))
-    shares = with_lookups(counts, (totals, ["lang"]))
-    kept = shares.orderBy(-F.col("all") / F.col("total"), "lang", "ngram").limit(max_ngrams).toArrow()
+    shares = with_lookups(counts, (totals, ["lang"])).withColumn("share", F.expr("`all` / total"))
+    kept = shares.orderBy(F.desc("share"), "lang", "ngram").limit(max_ngrams).toArrow()
 
     identifier = _from_counts(kept, "all")
     if not identifier.languages:
@@ -199,12 +201,17 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _from_counts(counts: pa.Table, column: str) -> LanguageIdentifier:
     languages = tuple(sorted(counts["lang"].unique().to_pylist()))
-    parts = [counts.filter((pc.field("lang") == lang) & (pc.field(column) > 0)) for lang in languages]
-    models = [KneserNey.from_counts(part["ngram"].to_numpy(), part[column].to_numpy()) for part in parts]
-    return LanguageIdentifier(languages, tuple(models), np.zeros(len(parts)), np.full(len(parts), np.inf))
+    models = []
+    for lang in languages:
+        own = counts.filter((pc.field("lang") == lang) & (pc.field(column) > 0))
+        models.append(KneserNey.from_counts(own["ngram"].to_numpy(), own[column].to_numpy()))
+    typical, tolerance = np.zeros(len(models)), np.full(len(models), np.inf)
+    return LanguageIdentifier(languages, tuple(models), typical, tolerance)
 
 
-def _calibrate(model: LanguageIdentifier, unseen: DataFrame, reject_rate: float) -> LanguageIdentifier:
+def _calibrate(
+    model: LanguageIdentifier, unseen: DataFrame, reject_rate: float
+) -> LanguageIdentifier:
     """Set the sharpness with the least log loss, and each language's limit, on unseen texts."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -231,7 +238,9 @@ def _calibrate(model: LanguageIdentifier, unseen: DataFrame, reject_rate: float)
         typical[truth] = median
         total_losses += own_losses
     excess = (F.col("entropy") - F.lit(typical.tolist())[F.col("truth")]) * F.col("precision")
-    limits = measured.groupBy("truth").agg(F.percentile_approx(excess, 1 - reject_rate), F.count("*"))
+    limits = measured.groupBy("truth").agg(
+        F.percentile_approx(excess, 1 - reject_rate), F.count("*")
+    )
     for truth, limit, n_texts in limits.collect():
         tolerance[truth] = limit if n_texts >= MIN_CALIBRATION_TEXTS else np.inf
     sharpness = SHARPNESS_GRID[total_losses.argmin()] if total_losses.any() else model.sharpness

@@ -109,7 +109,7 @@ def sequences(pieces: DataFrame, length: int, pad_id: int) -> DataFrame:
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     return ordered.select(
         "sequence_id",
-        F.call_function("rpad", ids, F.lit(4 * length), F.lit(pad_id.to_bytes(4, "little"))).alias("ids"),
+        F.rpad(ids, 4 * length, F.lit(pad_id.to_bytes(4, "little"))).alias("ids"),
         F.transform("pieces", lambda segment: segment.dropFields("ids")).alias("segments"),
     )
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.llm.adam import Adam
-from spinledger.llm.frames import ids_and_texts, spread_join
+from spinledger.llm.frames import ids_and_texts
 from spinledger.llm.text import SPLIT_PUNCTUATION, Ragged, chunks, spaced, words
 from spinledger.llm.window_network import Shape, WindowNetwork
 from spinledger.session import materialize
@@ -65,7 +65,10 @@ class Lexicon:
     log_shares: np.ndarray
 
     @classmethod
-    def from_counts(cls, tokens: np.ndarray, counts: np.ndarray, total: int, shape: Shape) -> "Lexicon":
+    def from_counts(
+        cls, tokens: np.ndarray, counts: np.ndarray, total: int, shape: Shape
+    ) -> "Lexicon":
+        """Cut the ranking into classes of equal mass; the commonest tokens get one each."""
         classes = np.full(len(tokens) + 1, shape.n_classes - 1, np.int32)
         mass, start = np.concatenate([[0], np.cumsum(counts)]), 0
         for number in range(shape.n_classes - 1):
@@ -119,7 +122,7 @@ class MaskedModel:
                             "doc_id": batch["doc_id"][rows],
                             "n_tokens": tokens.sizes,
                             "nats": tokens.sums(chances + lexicon.log_shares.take(ranks)),
-                            "rare": pa.ListArray.from_arrays(rare.offsets.astype(np.int32), rare.values),
+                            "rare": pa.ListArray.from_arrays(rare.offsets, rare.values),
                         }
                     )
 
@@ -127,10 +130,11 @@ class MaskedModel:
         predicted = ids_and_texts(docs).mapInArrow(predict, schema)
         predicted = materialize(predicted.withColumn("row", F.monotonically_increasing_id()))
 
-        # Rare tokens were scored as if seen once, which their true counts now correct.
+        # Rare tokens were scored as if seen once, which their true counts now correct. Being rare,
+        # none of them is a hot key.
         rare = predicted.select("row", F.explode("rare").alias("token"))
         corrections = (
-            spread_join(rare, self.rare_counts.where("count > 1"), ["token"], by="row")
+            rare.join(self.rare_counts.where("count > 1"), "token")
             .groupBy("row")
             .agg(F.sum(F.log("count")).alias("correction"))
         )
@@ -175,7 +179,9 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _frequent_from(counts: DataFrame, max_frequent: int) -> tuple[int, int]:
     """A count that at most ``max_frequent`` tokens reach, and the sum of all counts."""
     bands = counts.groupBy(F.floor(16 * F.log2("count")).alias("band")).agg(
-        F.count("*").alias("n_tokens"), F.max("count").alias("highest"), F.sum("count").alias("total")
+        F.count("*").alias("n_tokens"),
+        F.max("count").alias("highest"),
+        F.sum("count").alias("total"),
     )
     bands = sorted(bands.collect(), reverse=True)
     n_so_far = np.cumsum([band.n_tokens for band in bands])
@@ -183,7 +189,9 @@ def _frequent_from(counts: DataFrame, max_frequent: int) -> tuple[int, int]:
     return max(left_out, default=0) + 1, sum(band.total for band in bands)
 
 
-def _mixed(start: WindowNetwork, lexicon: Lexicon, texts: DataFrame, training: Training) -> WindowNetwork:
+def _mixed(
+    start: WindowNetwork, lexicon: Lexicon, texts: DataFrame, training: Training
+) -> WindowNetwork:
     """Train a copy of ``start`` on each partition, and average the copies by their tokens."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,7 +200,8 @@ def _mixed(start: WindowNetwork, lexicon: Lexicon, texts: DataFrame, training: T
         for batch in batches:
             for _, chunk in chunks(batch["text"]):
                 windows, ranks = lexicon.examples(tokens_of(chunk), start.shape.radius)
-                targets, n_steps = lexicon.classes.take(ranks), -(-len(ranks) // training.batch_size)
+                targets = lexicon.classes.take(ranks)
+                n_steps = -(-len(ranks) // training.batch_size)
                 # Strided batches draw on all the chunk's documents.
                 for step in range(n_steps):
                     optimizer.step(network.gradient(windows[step::n_steps], targets[step::n_steps]))

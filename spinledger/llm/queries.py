@@ -27,6 +27,21 @@ LISTED_RULES = (
 # Running text may be cut anywhere, so a sequence is topped up rather than padded much.
 DOCUMENT_LIMITS = packing.Limits(tokens=1024, segments=64, max_padding=4)
 
+# What exact_copies returns, in DuckDB's SQL.
+EXACT_COPIES_SQL = r"""
+SELECT doc_id, keep_id, group_size, doc_id = keep_id AS kept, text_sha256
+FROM (
+    SELECT doc_id, text_sha256,
+        first_value(doc_id) OVER (PARTITION BY text_sha256 ORDER BY n DESC, doc_id) AS keep_id,
+        count(*) OVER (PARTITION BY text_sha256) AS group_size
+    FROM (
+        SELECT doc_id, length(coalesce(text, '')) AS n,
+            sha256(regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g')) AS text_sha256
+        FROM documents
+    )
+)
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -143,7 +158,7 @@ def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's entities counted by kind, a digest of their spans, and all spans to replace."""
+    """Each document's entities counted by kind, a digest of their spans, and all its spans."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
@@ -161,8 +176,10 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in the packed sequences, with a checksum of its ids."""
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Where each piece of each document lies in the sequences, with a checksum of its ids."""
     pieces = pack_documents(read_table(spark, data_dir, "documents"), tokenizer_dir)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select(

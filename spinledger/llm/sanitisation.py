@@ -16,7 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spinledger.llm.frames import among, ids_and_texts, spread_join, text_digest
+from spinledger.llm.frames import ids_and_texts, text_digest
+from spinledger.operators.lookups import with_lookups
 from spinledger.session import materialize
 
 # Possessive loops, and starts only where a run begins, keep matching linear on very long runs.
@@ -56,7 +57,7 @@ def _entity(kind: Column, value: Column) -> Column:
 
 
 def _matches(texts: DataFrame, patterns: dict[str, str]) -> DataFrame:
-    """Every match in distinct texts: ``digest``, ``kind``, ``value``, ``start`` and ``end``.
+    """Each match's ``kind``, ``value``, ``start`` and ``end``, by its text's ``digest``.
 
     Spark has no function for the places of matches. They are the running length of the matches
     and the gaps between them, in a window that holds one text.
@@ -70,14 +71,15 @@ def _matches(texts: DataFrame, patterns: dict[str, str]) -> DataFrame:
     ]
     by_kind = F.map_from_arrays(F.lit(list(patterns)), F.array(*found))
     so_far = Window.partitionBy("digest", "kind").orderBy("number")
-    end = F.sum(F.col("gap") + F.length("value")).over(so_far)
+    end = F.sum(F.col("gap") + F.length("value")).over(so_far).cast("int")
     return (
-        texts.select("digest", F.explode(by_kind).alias("kind", "found"))
-        .select("digest", "kind", F.posexplode("found").alias("number", "match"))
-        .select("digest", "kind", "number", "match.*")
+        texts.select("digest", "n_docs", F.explode(by_kind).alias("kind", "found"))
+        .select("digest", "n_docs", "kind", F.posexplode("found").alias("number", "match"))
+        .select("digest", "n_docs", "kind", "number", "match.*")
         .where(F.col("value").isNotNull())
         .withColumn("end", end)
-        .select("digest", "kind", "value", (F.col("end") - F.length("value")).alias("start"), "end")
+        .withColumn("start", F.col("end") - F.length("value"))
+        .drop("number", "gap")
     )
 
 
@@ -117,18 +119,22 @@ class Sanitiser:
             .agg(F.sort_array(F.collect_list("span")).alias("spans"))
         )
         found = F.coalesce("spans", F.array().cast(spans.schema["spans"].dataType))
-        return spread_join(docs, spans, ["digest"], by="doc_id", how="left").select(
+        return with_lookups(docs, (spans, ["digest"])).select(
             "doc_id",
             F.transform(found, lambda span: span.dropFields("rank", "covered")).alias("spans"),
             _rewritten(F.col("text"), found).alias("text"),
         )
 
     def _entities(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The distinct texts that may hold an entity with their ``n_docs``, and all valid matches."""
+        """The distinct texts that may hold an entity, with their ``n_docs``, and the entities."""
         suspect = F.col("text").rlike(r"@|\+[0-9]|[0-9](?:\.[0-9]++\.[0-9]|(?:[ -]?[0-9]){11})")
-        texts = materialize(docs.where(suspect).groupBy("digest", "text").agg(F.count("*").alias("n_docs")))
-        matches = _matches(texts, PATTERNS).withColumn("entity", _entity(F.col("kind"), F.col("value")))
-        return texts, materialize(matches.where(F.col("entity").isNotNull()).drop("value"))
+        copies = docs.where(suspect).groupBy("digest", "text")
+        texts = materialize(copies.agg(F.count("*").alias("n_docs")))
+        entity = _entity(F.col("kind"), F.col("value"))
+        matches = _matches(texts, PATTERNS).withColumn("entity", entity)
+        mention = F.row_number().over(Window.partitionBy("digest", "kind", "entity").orderBy("end"))
+        valid = matches.where(F.col("entity").isNotNull()).withColumn("is_first", mention == 1)
+        return texts, materialize(valid.drop("value"))
 
     @property
     def _term_pattern(self) -> str:
@@ -143,38 +149,50 @@ class Sanitiser:
         return F.explode_outer(F.concat(*found)).alias("term")
 
     def _disclosures(self, docs: DataFrame, texts: DataFrame, entities: DataFrame) -> DataFrame:
-        """The terms and stems of each text that disclose too much of an entity in it."""
-        mentions = self._recurring(entities, texts)
-        exposed = among(texts, mentions.select("digest").distinct())
-        vocabulary = exposed.withColumn("folded", F.lower("text")).select("digest", self._terms_and_stems())
-        meetings = materialize(vocabulary.join(mentions, "digest"))
+        """The terms of each text that disclose an entity in it, and whether their stems do too."""
+        folded = F.lower("text").alias("folded")
+        exposed = self._recurring(entities).join(texts, "digest")
+        meetings = materialize(
+            exposed.select("digest", "n_docs", "entities", folded)
+            .select("digest", "n_docs", "entities", self._terms_and_stems())
+            .select("digest", "n_docs", "term", F.inline("entities"))
+        )
         together = materialize(
             meetings.groupBy("entity", "n_entity", "term")
             .agg(F.sum("n_docs").alias("n_both"), F.count("*").alias("n_texts"))
             .where(F.col("n_texts") >= self.min_texts)
         )
-        everywhere = docs.select(F.lower("text").alias("folded")).select(self._terms_and_stems())
-        counts = everywhere.groupBy("term").agg(F.count("*").alias("n_term"))
+        counts = materialize(
+            docs.select(folded)
+            .select(self._terms_and_stems())
+            .groupBy("term")
+            .agg(F.count("*").alias("n_term"))
+            .join(together.select("term").distinct(), "term")
+        )
 
         prior = F.col("n_entity") / docs.count()
         gained, content = F.log(F.col("n_both") / F.col("n_term") / prior), -F.log(prior)
         revealing = materialize(
-            spread_join(together, counts, ["term"], by="entity")
+            with_lookups(together, (counts, ["term"]))
             .where((content > 0) & (gained >= self.threshold * content - 1e-12))
-            .select("entity", "term")
+            .select("entity", "term", F.left("term", F.lit(self.stem_length)).alias("stem"))
+        )
+        return materialize(
+            with_lookups(meetings, (revealing, ["entity", "term"]))
+            .where(F.col("stem").isNotNull())
+            .groupBy("digest", "stem")
+            .agg(F.collect_set("term").alias("terms"))
+            .selectExpr("digest", "explode(terms) AS term", "array_contains(terms, stem) AS unsafe")
         )
-        in_texts = spread_join(meetings, revealing, ["entity", "term"], by="digest")
-        return materialize(in_texts.select("digest", "term").distinct())
 
-    def _recurring(self, entities: DataFrame, texts: DataFrame) -> DataFrame:
-        """The texts of the entities that have enough of them, with the entity's ``n_entity`` documents.
+    def _recurring(self, entities: DataFrame) -> DataFrame:
+        """Each text's ``entities`` that have enough texts, with their ``n_entity`` documents.
 
         Entities that occur in exactly the same texts are disclosed by the same terms, so one stands
         for all. A mirrored directory of addresses is thus paired with its terms only once.
         """
-        mentions = entities.select("digest", "entity").distinct()
-        mentions = materialize(mentions.join(texts.select("digest", "n_docs"), "digest"))
-        recurring = (
+        mentions = entities.where("is_first").select("digest", "n_docs", "entity")
+        recurring = materialize(
             mentions.groupBy("entity")
             .agg(
                 F.sum("n_docs").alias("n_entity"),
@@ -186,36 +204,40 @@ class Sanitiser:
             .agg(F.min("entity").alias("entity"))
             .drop("which_texts")
         )
-        return materialize(spread_join(mentions, recurring, ["entity"], by="digest"))
+        return (
+            with_lookups(mentions, (recurring, ["entity"]))
+            .where(F.col("n_entity").isNotNull())
+            .groupBy("digest")
+            .agg(F.collect_list(F.struct("entity", "n_entity")).alias("entities"))
+        )
 
     def _term_spans(self, texts: DataFrame, disclosures: DataFrame) -> DataFrame:
-        """Every occurrence of a revealing term, with its stem as the replacement if that is safe."""
-        affected = among(texts, disclosures.select("digest").distinct())
-        stems = disclosures.select("digest", F.col("term").alias("stem"), F.lit(True).alias("unsafe"))
+        """Every occurrence of a revealing term, to be replaced by its stem if that is safe."""
+        affected = texts.join(disclosures, "digest", "left_semi")
         generalised = F.concat(F.left("value", F.lit(self.stem_length)), F.lit("*"))
         return (
             _matches(affected, {TERM: self._term_pattern})
             .withColumn("term", F.lower("value"))
-            .join(disclosures, ["digest", "term"], "left_semi")
-            .withColumn("stem", F.left("term", F.lit(self.stem_length)))
-            .join(stems, ["digest", "stem"], "left")
+            .join(disclosures, ["digest", "term"])
             .withColumn("replacement", F.when(F.col("unsafe"), REMOVED).otherwise(generalised))
         )
 
 
 def _without_covered_terms(spans: DataFrame) -> DataFrame:
     """Note in each span how far the earlier ones have ``covered``; drop terms inside an entity."""
-    earlier = Window.partitionBy("digest").orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
-    spans = spans.withColumn("covered", F.zeroifnull(F.max("span.end").over(earlier)))
-    return spans.where((F.col("span.kind") != TERM) | (F.col("span.end") > F.col("covered"))).select(
-        "digest", F.col("span").withField("covered", F.col("covered")).alias("span")
+    in_order = Window.partitionBy("digest").orderBy("span")
+    covered = F.max("span.end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.withColumn("covered", F.zeroifnull(covered))
+        .where((F.col("span.kind") != TERM) | (F.col("span.end") > F.col("covered")))
+        .select("digest", F.col("span").withField("covered", F.col("covered")).alias("span"))
     )
 
 
 def _rewritten(text: Column, spans: Column) -> Column:
     def up_to_end(span: Column) -> Column:
-        gap = F.substring(text, (span["covered"] + 1).cast("int"), (span["start"] - span["covered"]).cast("int"))
+        gap = F.substring(text, span["covered"] + 1, span["start"] - span["covered"])
         return F.when(span["end"] > span["covered"], F.concat(gap, span["replacement"]))
 
-    rest = F.substr(text, (F.zeroifnull(F.array_max(spans["end"])) + 1).cast("int"))
+    rest = F.substr(text, F.zeroifnull(F.array_max(spans["end"])) + 1)
     return F.concat(F.array_join(F.transform(spans, up_to_end), ""), rest)

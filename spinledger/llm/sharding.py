@@ -73,7 +73,7 @@ def write_shards(
         .agg(F.max("first_slot").alias("first_slot"), in_fixed_order.alias("rows"))
         .withColumn("rows", F.shuffle("rows", zlib.crc32(str(seed).encode())))
         .select("bucket", "first_slot", F.posexplode("rows").alias("place", "entry"))
-        .select("entry.row.*", (F.col("first_slot") + F.col("place")).alias("slot"), shard.alias("shard"))
+        .select("entry.row.*", F.expr("first_slot + place").alias("slot"), shard.alias("shard"))
     )
     shuffled.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
     return docs.sparkSession.read.schema(shuffled.schema).parquet(path)

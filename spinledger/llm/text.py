@@ -46,7 +46,8 @@ class Ragged:
     def ranges(cls, starts: np.ndarray | int, sizes: np.ndarray, step: int = 1) -> "Ragged":
         """Rows that count up from their ``starts``."""
         bases = starts - (np.cumsum(sizes) - sizes) * step
-        return cls.from_sizes(np.repeat(bases, sizes) + np.arange(0, sizes.sum() * step, step), sizes)
+        values = np.repeat(bases, sizes) + np.arange(0, sizes.sum() * step, step)
+        return cls.from_sizes(values, sizes)
 
     @classmethod
     def stack(cls, parts: Sequence["Ragged"]) -> "Ragged":
@@ -163,7 +164,7 @@ def spaced(tokens: Ragged, gap: int, filler: int) -> tuple[np.ndarray, Ragged]:
 
 
 def shingles(tokens: Ragged, width: int) -> Ragged:
-    """The hash of every run of ``width`` words. Fewer words make one shingle, and none no shingle."""
+    """The hash of every run of ``width`` words; a shorter text is one shingle if it has words."""
     line, _ = spaced(tokens, width, 0)
     hashes = np.zeros(len(line) - width, np.uint64)
     for shift in range(width):
@@ -175,7 +176,7 @@ def shingles(tokens: Ragged, width: int) -> Ragged:
 
 
 def characters(texts: pa.Array, keeps: Callable[[str], bool]) -> Ragged:
-    """Lower-case code points, with one space for each run that ``keeps`` rejects and at both ends."""
+    """Lower-case code points, with one space at each end and for each run that isn't kept."""
     data, padded = _joined(texts)
     points = np.frombuffer(data.decode().encode("utf-32-le"), np.uint32).astype(np.intp)
     seen = np.bincount(points)

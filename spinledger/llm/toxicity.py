@@ -117,7 +117,7 @@ def fit(docs: DataFrame, labels: DataFrame, training: Training = Training()) ->
 def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
     """Whole texts in the order of their digests, until a label's rows or bytes are used up."""
     known = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)")
-    sized = docs.select("doc_id", text_digest().alias("digest"), F.octet_length("text").alias("size"))
+    sized = docs.withColumns({"digest": text_digest(), "size": F.octet_length("text")})
     examples = materialize(
         sized.where(F.col("size") <= training.max_bytes_per_label)
         .join(known, "doc_id")
@@ -180,8 +180,8 @@ def _train(
     """Fit the embeddings, the output layer and its bias together, by full-batch Adam.
 
     A few insults are a tiny share of a long text, while its other n-grams suffice to learn it by
-    heart. Each vector is therefore measured in a unit that grows with the ``prior`` evidence for its
-    n-gram, and both steps and weight decay act in those units.
+    heart. Each vector is therefore measured in a unit that grows with the ``prior`` evidence for
+    its n-gram, and both steps and weight decay act in those units.
     """
     densities = bags.sums(shares * prior.take(bags.values))[toxic == 1]
     unit = prior / np.median(densities[densities > 0]) if densities.any() else prior

@@ -29,14 +29,18 @@ class ListedRule(NamedTuple):
     host: str
     path: str
 
+    @property
+    def name(self) -> str:
+        return self.host + self.path
+
 
 @dataclass(frozen=True)
 class Mining:
     """Which combinations become rules.
 
-    A rule has at most ``max_length`` tokens. It covers at least the share ``min_support`` of the bad
-    URLs and ``min_count`` of them, and ``min_confidence`` of the URLs that it covers are bad. Since
-    FP-growth lists every subset of a frequent set, each bad URL enters it with only its
+    A rule has at most ``max_length`` tokens. It covers at least the share ``min_support`` of the
+    bad URLs and ``min_count`` of them, and ``min_confidence`` of the URLs that it covers are bad.
+    Since FP-growth lists every subset of a frequent set, each bad URL enters it with only its
     ``basket_size`` most telling tokens. Counts and matches always use all tokens.
     """
 
@@ -70,8 +74,9 @@ def path_of(url: Column) -> Column:
 
 def tokens_of(url: Column) -> Column:
     """The distinct runs of letters and digits, each after its place, as in 'host:casino'."""
+    before_token = r"^[^\p{L}\p{N}]*|[^\p{L}\p{N}]+"
     tagged = [
-        F.regexp_replace(F.lower(_part(url, number)), r"^[^\p{L}\p{N}]*|[^\p{L}\p{N}]+", f" {place}:")
+        F.regexp_replace(F.lower(_part(url, number)), before_token, f" {place}:")
         for number, place in enumerate(("host", "path", "query"), 1)
     ]
     return F.array_distinct(F.regexp_extract_all(F.concat(*tagged), F.lit(r"\w+:\S+"), 0))
@@ -83,9 +88,9 @@ def listed_rule(url: Column, listed: Sequence[ListedRule]) -> Column:
     fitting = [
         F.when(
             host.endswith(f".{rule.host}") & path.startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("name"), F.lit(rule.verdict).alias("verdict")),
+            F.struct(F.lit(rule.name).alias("name"), F.lit(rule.verdict).alias("verdict")),
         )
-        for rule in sorted(listed, key=lambda rule: -len(rule.host + rule.path))
+        for rule in sorted(listed, key=lambda rule: -len(rule.name))
     ]
     return F.coalesce(*fitting, F.lit(None).cast("struct<name: string, verdict: string>"))
 
@@ -116,7 +121,7 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
         .select("tokens", (F.col("n_bad") / n_bad).alias("support"), "confidence")
     )
     covered = _match(rules, F.col("tokens"), rules).where("size(match.tokens) < size(tokens)")
-    return materialize(rules.exceptAll(covered.select(*rules.columns)))
+    return materialize(rules.join(covered.select("tokens"), "tokens", "left_anti"))
 
 
 def _frequent_sets(urls: DataFrame, least: float, mining: Mining) -> DataFrame:
@@ -144,7 +149,8 @@ def _frequent_sets(urls: DataFrame, least: float, mining: Mining) -> DataFrame:
         growth = FPGrowth(minSupport=(least - 1e-6) / n_baskets, numPartitions=n_tasks)
         baskets = growth.fit(baskets).freqItemsets
     tokens = F.transform(F.sort_array("items"), lambda item: F.substring_index(item, " ", -1))
-    return materialize(baskets.where(F.size("items") <= mining.max_length).select(tokens.alias("tokens")))
+    short = baskets.where(F.size("items") <= mining.max_length)
+    return materialize(short.select(tokens.alias("tokens")))
 
 
 def _repeated(rows: DataFrame, times: str, run: int = 100) -> DataFrame:
@@ -159,7 +165,7 @@ def _broadcast_if_few(rows: DataFrame) -> DataFrame:
 
 
 def _match(rows: DataFrame, tokens: Column, rules: DataFrame, how: str = "inner") -> DataFrame:
-    """Add as ``match`` each rule whose tokens a row has. The index lists a rule by its first token."""
+    """Add as ``match`` each rule whose tokens a row has; rules are indexed by their first."""
     index = rules.select(F.col("tokens")[0].alias("listed"), F.struct("*").alias("match"))
     probes = rows.withColumn("own", tokens).withColumn("probe", F.explode_outer("own"))
     has_all = F.size(F.array_except("match.tokens", "own")) == 0
@@ -167,12 +173,12 @@ def _match(rows: DataFrame, tokens: Column, rules: DataFrame, how: str = "inner"
 
 
 def verdicts(pages: DataFrame, listed: Sequence[ListedRule], learned: DataFrame) -> DataFrame:
-    """One row per page: ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and what was learned.
+    """One row per page, with its ``page_id``, ``host``, ``path``, ``rule`` and ``verdict``.
 
-    The longest listed ``rule`` that fits decides. Without one, a
-    page is blocked if a learned rule matches. The most confident of those is given as
-    ``learned_rule`` and ``confidence`` in either case. A null or malformed URL has an empty host
-    and path and is allowed. Repeated rows and null ids stay, and other columns are ignored.
+    The longest listed ``rule`` that fits decides. Without one, a page is blocked if a learned rule
+    matches. The most confident of those is given as ``learned_rule`` and ``confidence`` in either
+    case. A null or malformed URL has an empty host and path and is allowed. Repeated rows and null
+    ids stay, an empty table gives no rows, and other columns are ignored.
     """
     name = F.array_join(F.sort_array("match.tokens"), " & ").alias("learned_rule")
     found = F.when(F.col("match").isNotNull(), F.struct("match.confidence", name))

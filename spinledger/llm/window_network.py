@@ -35,7 +35,7 @@ class Shape:
 
 
 class WindowNetwork:
-    """Embeddings side by side, a tanh layer and a softmax, all as views of one array of ``weights``."""
+    """Embeddings side by side, a tanh layer and a softmax, in one array of ``weights``."""
 
     def __init__(self, shape: Shape, weights: np.ndarray):
         self.shape, self.weights = shape, weights
@@ -83,7 +83,7 @@ class WindowNetwork:
 
     def _layers(self) -> list[np.ndarray]:
         ends = np.cumsum([prod(layer) for layer in self.shape.layers])
-        return [part.reshape(to) for part, to in zip(np.split(self.weights, ends), self.shape.layers)]
+        return list(map(np.reshape, np.split(self.weights, ends), self.shape.layers))
 
 
 def _forward(layers: list[np.ndarray], windows: np.ndarray) -> tuple[np.ndarray, ...]:
