@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from spinledger.functions import ColumnOrName, applied_to, as_column
 
@@ -13,12 +13,21 @@ def parse_document(text: ColumnOrName, data_type: DataType) -> Column:
     """The text as ``data_type``; null unless all of it is one JSON value of that shape.
 
     ``from_json`` stops after the first value and takes a lone object for an array. Reading the
-    text as the first of two elements of an outer array closes both gaps in a single parse.
+    text as the first of two elements of an outer array closes both gaps in a single parse. A seal
+    follows that array, to show that the text didn't close it early: no text holds its own hash.
     """
-    pair = F.from_json(
-        F.concat(F.lit("["), text, F.lit(",null]")), ArrayType(data_type), _STANDARD_JSON
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.from_json(
+        F.concat(F.lit('{"pair":['), text, F.lit(',null],"seal":"'), seal, F.lit('"}')),
+        StructType().add("pair", ArrayType(data_type)).add("seal", "string"),
+        _STANDARD_JSON,
     )
-    return applied_to(pair, lambda values: F.when(F.size(values) == 2, F.get(values, 0)))
+
+    def opened(parsed: Column) -> Column:
+        intact = (parsed["seal"] == seal) & (F.size(parsed["pair"]) == 2)
+        return F.when(intact, F.get(parsed["pair"], 0))
+
+    return applied_to(sealed, opened)
 
 
 def parse_records(text: ColumnOrName, record_type: DataType) -> Column:

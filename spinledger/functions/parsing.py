@@ -51,6 +51,13 @@ def whole_number(text: ColumnOrName) -> Column:
     return F.substring_index(_if_shaped(text, r"[+-]?\d+(\.0)?"), ".", 1).try_cast("long")
 
 
+def json_whole_number(text: ColumnOrName) -> Column:
+    """A 64-bit integer in any of JSON's notations. Spark renders 1700000000.0 as '1.7E9'."""
+    exact = _if_shaped(text, r"-?\d+(\.\d+)?([eE][+-]?\d{1,2})?").try_cast("decimal(38, 19)")
+    whole = F.when((exact % 1 == 0) & (exact != 0), exact).try_cast("long")
+    return F.coalesce(whole_number(text), whole)
+
+
 def flag(text: ColumnOrName) -> Column:
     """'true' or 'false', in any case."""
     return _if_shaped(text, "(?i:true|false)").cast("boolean")
@@ -74,3 +81,8 @@ _READERS = {
 def read_as(text: ColumnOrName, data_type: DataType) -> Column:
     """The text of an export's field as the type declared for it."""
     return _READERS[data_type](text)
+
+
+def read_json_as(text: ColumnOrName, data_type: DataType) -> Column:
+    """Like :func:`read_as`, for a JSON value that was read as text."""
+    return json_whole_number(text) if data_type == schemas.INTEGER else read_as(text, data_type)

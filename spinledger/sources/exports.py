@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 from spinledger import schemas
 from spinledger.functions import applied_to, evaluated_once
 from spinledger.functions.json_text import members, parse_document, parse_records
-from spinledger.functions.parsing import read_as
+from spinledger.functions.parsing import read_json_as
 from spinledger.schemas import DELIVERY, LISTENER
 
 FILE_COLUMNS = ["file_id", LISTENER, DELIVERY, "folder", "file_name"]
@@ -79,6 +79,16 @@ def prefixed_history(uri_prefix: str) -> FileKind:
     return replace(EXTENDED, parse=lambda text: _parse_plays(text, uri_prefix))
 
 
+def uri_prefix_in(files: DataFrame) -> str:
+    """The text that delivered history files put before ``track_uri``; they must all agree."""
+    member = F.regexp_substr("content", F.lit(r'"(\w+_)?track_uri(?="\s*:)'))
+    names = files.where(EXTENDED.matches()).select(member.alias("name")).dropna().distinct().take(2)
+    prefixes = sorted(row.name[1:].removesuffix("track_uri") for row in names)
+    if len(prefixes) > 1:
+        raise ValueError(f"The history files disagree on the text before track_uri: {prefixes}.")
+    return prefixes[0] if prefixes else ""
+
+
 def open_history(value_type: DataType = schemas.TEXT) -> FileKind:
     """Play history with each record as a map, so that fields nobody declared are kept."""
     record = MapType(schemas.TEXT, value_type)
@@ -92,11 +102,11 @@ def parse_files(files: DataFrame, kind: FileKind) -> DataFrame:
 
 
 def _typed(record: Column, declared: StructType) -> list[Column]:
-    return [read_as(record[field.name], field.dataType).alias(field.name) for field in declared]
+    return [read_json_as(record[f.name], f.dataType).alias(f.name) for f in declared]
 
 
 def _records(parsed: DataFrame) -> DataFrame:
-    return parsed.select(LISTENER, DELIVERY, F.explode("document").alias("record"))
+    return parsed.select(*FILE_COLUMNS, F.explode("document").alias("record"))
 
 
 def play_rows(parsed: DataFrame) -> DataFrame:
@@ -104,6 +114,12 @@ def play_rows(parsed: DataFrame) -> DataFrame:
     return _records(parsed).select(LISTENER, DELIVERY, *_typed(F.col("record"), schemas.PLAY))
 
 
+def batch_rows(parsed: DataFrame) -> DataFrame:
+    """:func:`play_rows` with the ``source_file`` of each, as in the ``play_batches`` table."""
+    origin = [DELIVERY, LISTENER, F.col("file_name").alias("source_file")]
+    return _records(parsed).select(*origin, *_typed(F.col("record"), schemas.PLAY))
+
+
 def basic_play_rows(parsed: DataFrame) -> DataFrame:
     """One row per record of parsed ``BASIC`` files, in the columns of the ``basic_plays`` table."""
     rows = _records(parsed).select(DELIVERY, LISTENER, *_typed(F.col("record"), schemas.BASIC_PLAY))

@@ -41,6 +41,13 @@ READINGS = {
         "9223372036854775807": 2**63 - 1,
         **dict.fromkeys(["9223372036854775808", "1.5", " 1", "1e3", "\u0663"]),
     },
+    parsing.json_whole_number: {
+        "1.7E9": 1_700_000_000,
+        "-1.2345678E7": -12_345_678,
+        "0.0": 0,
+        "9223372036854775807": 2**63 - 1,
+        **dict.fromkeys(["1.23456785E7", "1.0E19", "1.0E-30", "1.0E300", "0.5", "E9", "long"]),
+    },
     parsing.flag: {"TRUE": True, "False": False, **dict.fromkeys(["yes", "1", "t", "true "])},
     parsing.offset_minutes: {
         "+5.5 hours": 330,
