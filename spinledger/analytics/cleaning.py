@@ -7,6 +7,7 @@ from spinledger import schemas
 from spinledger.functions import all_present, parsing
 from spinledger.functions.clock import (
     DEFAULT_OFFSET_MINUTES,
+    Offset,
     clock_columns,
     epoch_to_local,
     local_columns,
@@ -20,23 +21,28 @@ from spinledger.schemas import ARTIST, LISTENER, TRACK
 MEDIA_FILE_NAMES = {"audio": "Streaming_History_Audio", "video": "Streaming_History_Video"}
 OTHER_MEDIA = "other"
 
+OWN_OFFSET = "offset_minutes"
 
-def clean_plays(plays: DataFrame, offset_minutes: int = DEFAULT_OFFSET_MINUTES) -> DataFrame:
+
+def clean_plays(plays: DataFrame, offset_minutes: Offset = DEFAULT_OFFSET_MINUTES) -> DataFrame:
     """The master plays: those with a length, with local times and the offline time decoded.
 
-    ``timestamp`` stays in UTC; every other time column is local.
+    ``timestamp`` stays in UTC; every other time column is local. Library URIs that the plays
+    already have are kept.
     """
     kept = plays.where(has_length()).withColumn(
         "offline_timestamp", epoch_to_local("offline_timestamp", offset_minutes)
     )
     copied = [name for name in schemas.RAW_PLAYS.names if name not in ("ts", "ms_played")]
+    uris = [name for name in schemas.LIBRARY_URIS.names if name in plays.columns]
     return kept.select(
         *copied,
+        *uris,
         F.col("ts").alias("timestamp"),
         *local_columns("ts", offset_minutes),
         *duration_columns("ms_played"),
         *clock_columns("offline_timestamp", prefix="offline_"),
-    ).select(*schemas.CLEAN_PLAYS.names)
+    ).select(*schemas.CLEAN_PLAYS.names, *uris)
 
 
 def clean_basic_plays(basic: DataFrame, offset_minutes: int = DEFAULT_OFFSET_MINUTES) -> DataFrame:
@@ -52,19 +58,22 @@ def clean_basic_plays(basic: DataFrame, offset_minutes: int = DEFAULT_OFFSET_MIN
     )
 
 
+def with_own_offsets(
+    rows: DataFrame, settings: DataFrame, default_minutes: int = DEFAULT_OFFSET_MINUTES
+) -> DataFrame:
+    """Add as ``OWN_OFFSET`` each listener's offset or, lacking a valid one, the default."""
+    offsets = settings.select(LISTENER, parsing.offset_minutes("utc_timezone").alias(OWN_OFFSET))
+    unusual = offsets.where(F.col(OWN_OFFSET) != default_minutes)
+    return with_lookups(rows, (unusual, [LISTENER])).fillna({OWN_OFFSET: default_minutes})
+
+
 def localize(
     plays: DataFrame, settings: DataFrame, default_minutes: int = DEFAULT_OFFSET_MINUTES
 ) -> DataFrame:
-    """Plays with a length, in each listener's own offset or, lacking a valid one, the default."""
-    offsets = settings.select(
-        LISTENER, parsing.offset_minutes("utc_timezone").alias("offset_minutes")
-    ).where(F.col("offset_minutes") != default_minutes)
+    """Plays with a length, with their local date and time in each listener's own offset."""
     kept = plays.where(has_length()).select(LISTENER, "ts", "ms_played", "track_uri")
-    return (
-        with_lookups(kept, (offsets, [LISTENER]))
-        .fillna({"offset_minutes": default_minutes})
-        .select("*", *local_columns("ts", F.col("offset_minutes")))
-    )
+    local_times = local_columns("ts", F.col(OWN_OFFSET))
+    return with_own_offsets(kept, settings, default_minutes).select("*", *local_times)
 
 
 def media_kind(file_name: str) -> Column:

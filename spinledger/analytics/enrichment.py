@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.operators.lookups import with_lookups
+from spinledger.operators.merging import union_all
 from spinledger.schemas import ALBUM, ARTIST, LISTENER
+from spinledger.session import materialize
 
 ARTIST_MATCH = [LISTENER, ARTIST]
 ALBUM_MATCH = [LISTENER, ARTIST, ALBUM]
@@ -27,10 +29,27 @@ def with_library_uris(
 ) -> DataFrame:
     """Add ``artist_uri`` and ``album_uri`` from the listener's own library, matched by name.
 
-    A play without a match keeps null, and a name saved under two URIs doubles the play.
+    A play without a match keeps null, and a name saved under two URIs doubles the play. All that a
+    listener saved of one artist is gathered in one row, so the plays are joined only once.
     """
-    return with_lookups(
-        plays, (artist_uris(saved_artists), ARTIST_MATCH), (album_uris(saved_albums), ALBUM_MATCH)
+    artists = saved_artists.select(
+        LISTENER, F.col("name").alias(ARTIST), F.struct("uri").alias("artist")
+    )
+    albums = saved_albums.select(
+        LISTENER, F.col("artist").alias(ARTIST), F.struct("album", "uri").alias("album")
+    )
+    library = materialize(
+        union_all([artists, albums])
+        .where(F.col(ARTIST).isNotNull())
+        .groupBy(*ARTIST_MATCH)
+        .agg(F.collect_set("artist").alias("_artists"), F.collect_set("album").alias("_albums"))
+    )
+    same_album = F.filter("_albums", lambda saved: saved["album"] == F.col(ALBUM))
+    return (
+        with_lookups(plays, (library, ARTIST_MATCH))
+        .withColumn("artist_uri", F.explode_outer("_artists.uri"))
+        .withColumn("album_uri", F.explode_outer(same_album["uri"]))
+        .drop("_artists", "_albums")
     )
 
 

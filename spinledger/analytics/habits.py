@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spinledger.analytics.enrichment import with_track_attributes
 from spinledger.analytics.plays import named
 from spinledger.functions import all_present, quotient
-from spinledger.functions.clock import DEFAULT_OFFSET_MINUTES, add_minutes, epoch_micros
+from spinledger.functions.clock import DEFAULT_OFFSET_MINUTES, Offset, add_minutes, epoch_micros
 from spinledger.functions.measures import minutes, sums, was_heard
 from spinledger.functions.periods import day_number, month_label, month_number
 from spinledger.operators.activity import fill_idle_periods, monthly_counts, run_id, runs
@@ -20,7 +21,7 @@ SECONDS_PER_DAY = 86_400
 FIRST_MILLISECOND_VALUE = 100_000_000_000
 
 
-def _heard_locally(plays: DataFrame, offset_minutes: int) -> DataFrame:
+def _heard_locally(plays: DataFrame, offset_minutes: Offset) -> DataFrame:
     heard = named(plays, "ts").where(was_heard())
     return heard.withColumn("local_ts", add_minutes("ts", offset_minutes))
 
@@ -34,7 +35,7 @@ def _leader(weight: str, *names: str) -> Column:
     return F.min(F.when(all_present(*names), F.struct(-F.col(weight), *names)))
 
 
-def daily_calendar(plays: DataFrame, offset_minutes: int = DEFAULT_OFFSET_MINUTES) -> DataFrame:
+def daily_calendar(plays: DataFrame, offset_minutes: Offset = DEFAULT_OFFSET_MINUTES) -> DataFrame:
     """Every local date from a listener's first to their last, with week total and day streak."""
     in_run = Window.partitionBy(LISTENER, "run").orderBy("day")
     active_days = (
@@ -57,7 +58,7 @@ def daily_calendar(plays: DataFrame, offset_minutes: int = DEFAULT_OFFSET_MINUTE
     )
 
 
-def weekly_clock(plays: DataFrame, offset_minutes: int = DEFAULT_OFFSET_MINUTES) -> DataFrame:
+def weekly_clock(plays: DataFrame, offset_minutes: Offset = DEFAULT_OFFSET_MINUTES) -> DataFrame:
     """Listening time per local weekday (1 is Monday) and hour, and its share of the listener's."""
     return (
         _heard_locally(plays, offset_minutes)
@@ -79,7 +80,7 @@ def weekly_clock(plays: DataFrame, offset_minutes: int = DEFAULT_OFFSET_MINUTES)
 
 
 def yearly_review(
-    plays: DataFrame, offset_minutes: int = DEFAULT_OFFSET_MINUTES, n_top_artists: int = 5
+    plays: DataFrame, offset_minutes: Offset = DEFAULT_OFFSET_MINUTES, n_top_artists: int = 5
 ) -> DataFrame:
     """Each listener's local year: totals, longest day streak, top artists and top track."""
     year = [LISTENER, "play_year"]
@@ -158,7 +159,7 @@ def taste_by_month(plays: DataFrame, attributes: DataFrame) -> DataFrame:
         weight = F.when(F.col(name).between(0, 1), ms)
         parts |= {f"{name}_weight": weight, f"{name}_total": weight * F.col(name)}
     return (
-        tracks.join(attributes.withColumn("has_attributes", F.lit(True)), "track_uri", "left")
+        with_track_attributes(tracks, attributes.select("track_uri", "genre", *MOOD_ATTRIBUTES))
         .groupBy(*month, "genre")
         .agg(*[F.sum(part).alias(name) for name, part in parts.items()])
         .groupBy(*month)

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spinledger.functions.clock import DEFAULT_OFFSET_MINUTES
 from spinledger.jobs import all_jobs
+from spinledger.loading import journal
 from spinledger.loading.update import starts_from_csv, update
 from spinledger.session import build_session
 from spinledger.sources import inbox
-from spinledger.sources.csv_tables import CSV_OPTIONS
+from spinledger.sources.csv_tables import csv_options
 from spinledger.sources.tables import Warehouse
 
 
@@ -28,7 +29,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.parquet:
         result.write.parquet(options.parquet)
     elif options.csv:
-        result.write.options(**CSV_OPTIONS).csv(options.csv)
+        result.write.options(**csv_options(result.columns)).csv(options.csv)
     else:
         result.show(truncate=40)
 
@@ -58,8 +59,9 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--delivery", type=int, help="the single export's number, higher if newer")
     load.add_argument("--warehouse", required=True, help="folder of the stored tables")
     load.add_argument("--offset-minutes", type=int, default=DEFAULT_OFFSET_MINUTES)
-    load.add_argument("--uri-prefix", default="", help="text before track_uri and episode_uri")
+    load.add_argument("--uri-prefix", help="text before track_uri; by default, as in the files")
     load.add_argument("--start-from", help="folder of the listener's earlier raw tables as CSV")
+    load.add_argument("--history-from", help="folder of their earlier table_history_*.json files")
 
     run = command("run", _run, "run one job")
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
@@ -97,7 +99,10 @@ def _update(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         files = inbox.read_export(spark, options.export, options.listener, options.delivery)
     warehouse, starts = Warehouse(spark, options.warehouse), None
     if options.start_from:
-        starts = starts_from_csv(spark, options.start_from, options.listener, options.uri_prefix)
+        starts = starts_from_csv(spark, options.start_from, options.listener)
+    if options.history_from:
+        documents = journal.read_history_files(spark, options.history_from, options.listener)
+        journal.adopt_history(documents, warehouse)
     return update(files, warehouse, options.offset_minutes, options.uri_prefix, starts)
 
 

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from spinledger.functions import ColumnOrName, as_column, quotient
 
+# Minutes ahead of UTC: one number for all rows, or a column.
+Offset = Column | int
+
 DEFAULT_OFFSET_MINUTES = 7 * 60
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
@@ -37,7 +40,7 @@ def from_epoch_micros(micros: ColumnOrName) -> Column:
     return F.timestamp_add("MICROSECOND", micros, _epoch())
 
 
-def epoch_to_local(seconds: ColumnOrName, offset_minutes: int) -> Column:
+def epoch_to_local(seconds: ColumnOrName, offset_minutes: Offset) -> Column:
     """Epoch seconds as local time; null outside the years 1 to 9999, as for milliseconds."""
     seconds, offset = as_column(seconds), offset_minutes * 60
     in_range = seconds.between(FIRST_SECOND - offset, LAST_SECOND - offset)
@@ -62,12 +65,12 @@ def clock_columns(ts: ColumnOrName, prefix: str = "") -> list[Column]:
     return [text.alias(f"{prefix}time_hm"), hour.cast("long").alias(f"{prefix}time_h")]
 
 
-def local_date(ts: ColumnOrName, offset_minutes: Column | int) -> Column:
+def local_date(ts: ColumnOrName, offset_minutes: Offset) -> Column:
     """The calendar date of a UTC time at a fixed offset."""
     return add_minutes(ts, offset_minutes).cast("date")
 
 
-def local_columns(ts: ColumnOrName, offset_minutes: Column | int, prefix: str = "") -> list[Column]:
+def local_columns(ts: ColumnOrName, offset_minutes: Offset, prefix: str = "") -> list[Column]:
     """The columns ``date``, ``time_hm`` and ``time_h`` of a UTC time at a fixed offset."""
     return [
         local_date(ts, offset_minutes).alias(f"{prefix}date"),

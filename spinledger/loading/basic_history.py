@@ -8,6 +8,7 @@ from spinledger.analytics import history
 from spinledger.analytics.cleaning import clean_basic_plays
 from spinledger.functions import all_present
 from spinledger.functions.clock import DEFAULT_OFFSET_MINUTES
+from spinledger.functions.measures import has_length, sums
 from spinledger.loading import journal
 from spinledger.operators.lookups import with_lookups
 from spinledger.operators.merging import union_all
@@ -37,7 +38,8 @@ def load_basic_files(
 ) -> None:
     """Replace a listener's rows by their newest well-formed delivery, if none later is stored.
 
-    ``parsed_before`` adds deliveries that already are rows, like those of ``basic_plays``.
+    ``parsed_before`` adds deliveries that already are rows, like those of ``basic_plays``. The
+    log is that of loading the deliveries one by one in order, however many come in one run.
     """
     with cached(exports.parse_files(files, exports.BASIC)) as parsed:
         malformed = journal.report_malformed(warehouse, parsed)
@@ -45,33 +47,55 @@ def load_basic_files(
         plays, offered = exports.basic_play_rows(accepted), accepted.select(*LOAD)
         if parsed_before is not None:
             plays = plays.unionByName(parsed_before)
-            offered = offered.union(parsed_before.select(*LOAD))
+        tallies = materialize(_tallies(files, malformed, offered, plays))
 
         current = _current_deliveries(warehouse)
+        stored = current.read().withColumnRenamed(DELIVERY, "current")
+        is_outdated = all_present("current") & (F.col(DELIVERY) < F.col("current"))
+        loads = tallies.join(stored, LISTENER, "left").where(~(F.col("is_good") & is_outdated))
         newest = materialize(
-            union_all([offered, current.read().withColumnRenamed(DELIVERY, "current")])
-            .groupBy(LISTENER)
-            .agg(F.max(DELIVERY).alias(DELIVERY), F.max("current").alias("current"))
-            .where(~all_present("current") | (F.col(DELIVERY) >= F.col("current")))
-            .drop("current")
+            loads.where("is_good").groupBy(LISTENER).agg(F.max(DELIVERY).alias(DELIVERY))
         )
         marked = with_lookups(plays, (newest.withColumn("is_newest", F.lit(True)), LOAD))
-        clean = materialize(clean_basic_plays(marked.where("is_newest"), offset_minutes))
-    # The deliveries go first: after a stop, they can be loaded again but no older one gets in.
+        clean = clean_basic_plays(marked.where("is_newest"), offset_minutes)
+        basic_history(warehouse).upsert(clean, remove=newest)
+    if tallies.isEmpty():
+        journal.record_no_source(warehouse, [TABLE_NAME])
+    else:
+        journal.record_outcomes(warehouse, _outcomes(loads), files)
+    # Last, so that a load which is repeated after a stop finds none of its deliveries outdated.
     current.upsert(newest)
-    basic_history(warehouse).upsert(clean, remove=newest)
-    journal.record_outcomes(warehouse, _outcomes(newest, clean, malformed))
 
 
-def _outcomes(loaded: DataFrame, clean: DataFrame, malformed: DataFrame) -> DataFrame:
-    successes = loaded.join(clean.groupBy(LISTENER).count(), LISTENER, "left").select(
-        *LOAD,
-        F.lit(history.SUCCESS).alias("status"),
-        F.lit(history.CREATED).alias("state"),
-        F.zeroifnull("count").alias("n_row"),
-        F.lit(len(clean.drop(LISTENER).columns)).alias("n_col"),
+def _tallies(
+    files: DataFrame, malformed: DataFrame, offered: DataFrame, plays: DataFrame
+) -> DataFrame:
+    """Per delivery: whether it has a malformed file or else good ones, and its clean plays."""
+    marks = [
+        files.select(*LOAD),
+        malformed.select(*LOAD, F.lit(1).alias("malformed")),
+        offered.withColumn("n_row", F.lit(0)),
+        plays.select(*LOAD, F.zeroifnull(has_length("msplayed").cast("int")).alias("n_row")),
+    ]
+    return (
+        union_all(marks)
+        .groupBy(*LOAD)
+        .agg(
+            (F.count("malformed") > 0).alias("is_malformed"),
+            (F.count("n_row") > 0).alias("is_good"),
+            *sums("n_row"),
+        )
     )
-    failures = malformed.select(
-        *LOAD, F.lit(history.FAILED).alias("status"), F.lit(history.MALFORMED_SOURCE).alias("state")
+
+
+def _outcomes(loads: DataFrame) -> DataFrame:
+    is_good = F.col("is_good")
+    failure = F.when(F.col("is_malformed"), history.MALFORMED_SOURCE).otherwise(history.NO_SOURCE)
+    return loads.select(
+        *LOAD,
+        F.lit(TABLE_NAME).alias("table_name"),
+        F.when(is_good, history.SUCCESS).otherwise(history.FAILED).alias("status"),
+        F.when(is_good, history.CREATED).otherwise(failure).alias("state"),
+        "n_row",
+        F.lit(len(schemas.CLEAN_BASIC_PLAYS) - len(schemas.OWNER)).alias("n_col"),
     )
-    return union_all([successes, failures.distinct()]).withColumn("table_name", F.lit(TABLE_NAME))

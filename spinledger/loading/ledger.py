@@ -37,4 +37,4 @@ class PlayLedger:
 
     def plays_after(self, load_no: int) -> DataFrame:
         """The plays that later loads brought."""
-        return self._table.read().where(F.col("load_no") > load_no).drop("load_no")
+        return self._table.read(load_no).where(F.col("load_no") > load_no).drop("load_no")

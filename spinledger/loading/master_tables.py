@@ -11,9 +11,9 @@ from pyspark.sql.types import StructType
 from spinledger import schemas
 from spinledger.analytics import churn, cleaning, enrichment, history, skips, streaks
 from spinledger.analytics.quality import table_shape
-from spinledger.functions.clock import DEFAULT_OFFSET_MINUTES
+from spinledger.functions.clock import DEFAULT_OFFSET_MINUTES, Offset
 from spinledger.loading import journal
-from spinledger.operators.merging import union_all
+from spinledger.operators.merging import of_listeners, union_all
 from spinledger.schemas import LISTENER
 from spinledger.session import cached, materialize, run_together
 from spinledger.sources.tables import Table, Warehouse, no_rows
@@ -21,24 +21,39 @@ from spinledger.sources.tables import Table, Warehouse, no_rows
 
 @dataclass(frozen=True)
 class MasterTable:
-    """A report over the raw plays that is stored under a declared schema."""
+    """A report over the raw plays that is stored under a declared schema.
+
+    It ``is_personal`` if a listener's rows follow from that listener's data alone.
+    """
 
     name: str
     schema: StructType
     build: Callable[[DataFrame], DataFrame]
     arrange: Callable[[DataFrame], DataFrame] | None = None
+    is_personal: bool = True
 
     def table(self, warehouse: Warehouse) -> Table:
         """The stored table."""
-        return warehouse.table(f"master/{self.name}", self.schema)
-
-    def publish(self, plays: DataFrame, warehouse: Warehouse) -> DataFrame:
-        """Replace the table, unless the result differs from the declared or the stored schema."""
+        return warehouse.table(f"master/{self.name}", self.schema, key=[LISTENER])
+
+    def publish(
+        self, plays: DataFrame, warehouse: Warehouse, changed: DataFrame | None = None
+    ) -> DataFrame:
+        """Replace the table, unless the result differs from the declared or the stored schema.
+
+        Given the ``changed`` listeners, a stored personal table is rebuilt only for them.
+        """
+        table = self.table(warehouse)
+        write = table.replace
+        if changed is not None and self.is_personal and table.exists():
+            plays, write = of_listeners(plays, changed), partial(table.upsert, remove=changed)
         if self.arrange is None:
-            return self.table(warehouse).replace(self.build(plays))
-        # A sort reads its input twice, first to choose the ranges.
-        with cached(self.build(plays)) as rows:
-            return self.table(warehouse).replace(self.arrange(rows))
+            write(self.build(plays))
+        else:
+            # A sort reads its input twice, first to choose the ranges.
+            with cached(self.build(plays)) as rows:
+                write(self.arrange(rows))
+        return table.read()
 
 
 def _monthly_first(*then: str) -> Callable[[DataFrame], DataFrame]:
@@ -49,20 +64,22 @@ def _longest_first(rows: DataFrame) -> DataFrame:
     return rows.orderBy(LISTENER, F.desc("cnt_month_streaks"), "track")
 
 
-def clean_plays(offset_minutes: int = DEFAULT_OFFSET_MINUTES) -> MasterTable:
+def clean_plays(offset_minutes: Offset = DEFAULT_OFFSET_MINUTES) -> MasterTable:
     """The master plays, with local times at the given offset."""
     build = partial(cleaning.clean_plays, offset_minutes=offset_minutes)
     return MasterTable("clean_extended_plays", schemas.CLEAN_PLAYS, build)
 
 
 def enriched_plays(
-    saved_artists: DataFrame, saved_albums: DataFrame, offset_minutes: int = DEFAULT_OFFSET_MINUTES
+    saved_artists: DataFrame,
+    saved_albums: DataFrame,
+    offset_minutes: Offset = DEFAULT_OFFSET_MINUTES,
 ) -> MasterTable:
     """The master plays with the URIs of the given library entries."""
 
     def build(plays: DataFrame) -> DataFrame:
-        clean = cleaning.clean_plays(plays, offset_minutes)
-        return enrichment.with_library_uris(clean, saved_artists, saved_albums)
+        enriched = enrichment.with_library_uris(plays, saved_artists, saved_albums)
+        return cleaning.clean_plays(enriched, offset_minutes)
 
     return MasterTable("enriched_plays", schemas.ENRICHED_PLAYS, build)
 
@@ -70,7 +87,7 @@ def enriched_plays(
 def churn_snapshot(as_of: str | None = None) -> MasterTable:
     """The monthly artist statuses through ``as_of``, idle months included."""
     build = partial(churn.monthly_snapshot, as_of=as_of)
-    return MasterTable("churn_snapshot", schemas.CHURN_SNAPSHOT, build)
+    return MasterTable("churn_snapshot", schemas.CHURN_SNAPSHOT, build, is_personal=False)
 
 
 # Ordered tables are range-partitioned by their whole sort key, so a large listener spans files.
@@ -105,7 +122,12 @@ REPORTS = (
 )
 
 
-def publish_all(plays: DataFrame, warehouse: Warehouse, tables: Sequence[MasterTable]) -> DataFrame:
+def publish_all(
+    plays: DataFrame,
+    warehouse: Warehouse,
+    tables: Sequence[MasterTable],
+    changed: DataFrame | None = None,
+) -> DataFrame:
     """Publish ``tables`` side by side, log every outcome and return the tables' sizes.
 
     A table that is refused or fails keeps its earlier rows and doesn't hold up the others. Such
@@ -116,7 +138,7 @@ def publish_all(plays: DataFrame, warehouse: Warehouse, tables: Sequence[MasterT
     def publish(table: MasterTable) -> DataFrame:
         state = history.UPDATED if table.table(warehouse).exists() else history.CREATED
         try:
-            stored = table.publish(plays, warehouse)
+            stored = table.publish(plays, warehouse, changed)
         except Exception as error:
             errors.append(error)
             return journal.failure(spark, table.name, history.NOT_WRITTEN, str(error))

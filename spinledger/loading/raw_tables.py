@@ -18,16 +18,13 @@ from spinledger.operators.merging import (
     of_listeners,
     union_all,
 )
-from spinledger.schemas import DELIVERY, LISTENER
+from spinledger.schemas import DELIVERY, LISTENER, PLAY_IDENTITY
 from spinledger.sources import exports
-from spinledger.sources.inputs import RAW_PLAYS_TABLE
+from spinledger.sources.inputs import RAW_PLAYS_TABLE, SAVED_TABLES
 from spinledger.sources.tables import Table, Warehouse
 
 FIRST_DELIVERY = "first_delivery_id"
 
-# What stays the same when an export corrects a play.
-PLAY_IDENTITY = [LISTENER, "ts", "ms_played", "track_uri", "episode_uri", "audiobook_chapter_uri"]
-
 
 def stored_for(table: Table, batch: DataFrame) -> DataFrame:
     """The part of a table that a batch can affect: at least the rows of its listeners."""
@@ -73,10 +70,15 @@ class RawTable:
         added = new_rows(batch, stored, self.identity, first_delivery().alias(FIRST_DELIVERY))
         table.append(clustered_by_listener(added))
 
+    def adopt(self, warehouse: Warehouse, rows: DataFrame, start: DataFrame | None = None) -> None:
+        """:meth:`merge` rows that come from no delivery, such as those of an earlier install."""
+        no_delivery = F.lit(None).cast("long").alias(DELIVERY)
+        self.merge(warehouse, rows.select(*self.identity, no_delivery), start)
+
 
-def _library_table(name: str, section: str) -> RawTable:
+def _library_table(section: str) -> RawTable:
     return RawTable(
-        name,
+        SAVED_TABLES[section],
         schemas.LIBRARY_ENTRIES[section],
         exports.LIBRARY,
         lambda parsed: exports.library_entries(exports.library_documents(parsed), section),
@@ -91,11 +93,7 @@ OPEN_PLAYS = RawTable(
     exports.open_history(),
     exports.open_play_rows,
 )
-SAVED = {
-    "tracks": _library_table("tracks_table", "tracks"),
-    "albums": _library_table("albums_table", "albums"),
-    "artists": _library_table("artist_table", "artists"),
-}
+SAVED = {section: _library_table(section) for section in SAVED_TABLES}
 
 
 def split_into_loads(batches: DataFrame, n_loads: int) -> list[DataFrame]:

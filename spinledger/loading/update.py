@@ -4,10 +4,13 @@ from collections.abc import Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spinledger.functions.clock import DEFAULT_OFFSET_MINUTES
 from spinledger.loading import basic_history, deliveries, journal, master_tables
-from spinledger.loading.raw_tables import PLAYS, SAVED, RawTable
+from spinledger.loading.raw_tables import PLAYS, SAVED
+from spinledger.schemas import LISTENER, OWNER
+from spinledger.session import materialize
 from spinledger.sources import csv_tables, exports
 from spinledger.sources.folders import Folder
 from spinledger.sources.tables import Warehouse
@@ -17,53 +20,75 @@ def update(
     files: DataFrame,
     warehouse: Warehouse,
     offset_minutes: int = DEFAULT_OFFSET_MINUTES,
-    uri_prefix: str = "",
+    uri_prefix: str | None = None,
     starts: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
-    """Load the waiting deliveries, then rebuild the master tables and return their sizes.
+    """Load the waiting deliveries, bring the master tables up to date and return their sizes.
 
-    The run's own history then goes into the audit table and the freshness output. ``uri_prefix`` is
-    that of :func:`~spinledger.sources.exports.with_uri_prefix`, and ``starts`` that of
-    :func:`~spinledger.loading.deliveries.load_deliveries`.
+    ``uri_prefix`` is that of :func:`~spinledger.sources.exports.with_uri_prefix`; unless given, it
+    is read off the waiting files. ``starts`` has, by table name, rows from before any delivery.
+    They are merged into the raw tables whenever they are given.
     """
-    # Before the other loads, whose last step archives the deliveries.
-    short_form = deliveries.waiting_deliveries(files, warehouse).where(exports.BASIC.matches())
-    if not short_form.isEmpty():
-        basic_history.load_basic_files(short_form, warehouse, offset_minutes=offset_minutes)
-    plays = replace(PLAYS, source=exports.prefixed_history(uri_prefix))
-    deliveries.ingest(files, warehouse, [plays, *SAVED.values()], starts)
+    starts = starts or {}
+    waiting = deliveries.waiting_deliveries(files, warehouse)
+    is_idle = waiting.isEmpty()
+    for target in deliveries.RAW_TABLES:
+        # A table that the deliveries are about to create takes its start in the same pass.
+        if target.name in starts and (is_idle or target.table(warehouse).exists()):
+            target.adopt(warehouse, starts[target.name])
+    if not is_idle:
+        prefix = exports.uri_prefix_in(waiting) if uri_prefix is None else uri_prefix
+        plays = replace(PLAYS, source=exports.prefixed_history(prefix))
+        basic_history.load_basic_files(waiting, warehouse, offset_minutes=offset_minutes)
+        deliveries.load_deliveries(waiting, warehouse, [plays, *SAVED.values()], starts)
+        deliveries.archive(warehouse).append(waiting)
+    return _publish_changes(warehouse, offset_minutes)
+
+
+def _publish_changes(warehouse: Warehouse, offset_minutes: int) -> DataFrame:
+    """Rebuild the master rows of the listeners in raw writes that weren't published yet.
+
+    The first publication, and one with another offset, rebuilds everything.
+    """
+    raw_tables = [target.table(warehouse) for target in deliveries.RAW_TABLES]
+    writes = [path for table in raw_tables for path in table.current_paths()]
+    published, changed = warehouse.table("logs/published"), None
+    last = published.read().first() if published.exists() else None
+    if last and last.offset_minutes == offset_minutes:
+        unpublished = sorted(set(writes) - set(last.raw_writes))
+        if not unpublished:
+            return published.read().drop("offset_minutes", "raw_writes")
+        changed = materialize(warehouse.spark.read.schema(OWNER).parquet(*unpublished).distinct())
+    sizes = _publish(warehouse, offset_minutes, changed)
+    raw_writes = F.lit(writes).cast("array<string>").alias("raw_writes")
+    published.replace(sizes.select("*", F.lit(offset_minutes).alias("offset_minutes"), raw_writes))
+    return sizes
 
-    def held(target: RawTable) -> DataFrame:
-        start = (starts or {}).get(target.name)
-        if start is None or target.table(warehouse).exists():
-            return target.read(warehouse)
-        return start.select(*target.identity).distinct()
 
+def _publish(warehouse: Warehouse, offset_minutes: int, changed: DataFrame | None) -> DataFrame:
+    """Build the master tables, then put the history into the audit table and freshness output."""
+    saved = [SAVED[section].read(warehouse) for section in ("artists", "albums")]
     tables = [
         master_tables.clean_plays(offset_minutes),
-        master_tables.enriched_plays(held(SAVED["artists"]), held(SAVED["albums"]), offset_minutes),
+        master_tables.enriched_plays(*saved, offset_minutes),
         master_tables.churn_snapshot(),
         *master_tables.REPORTS,
     ]
     try:
-        return master_tables.publish_all(held(plays), warehouse, tables)
+        return master_tables.publish_all(PLAYS.read(warehouse), warehouse, tables, changed)
     finally:
         logged = journal.history_documents(warehouse).read()
         journal.store_events(logged, warehouse)
         journal.publish_freshness(logged, warehouse)
 
 
-def starts_from_csv(
-    spark: SparkSession, folder: str, listener_id: int, uri_prefix: str = ""
-) -> dict[str, DataFrame]:
+def starts_from_csv(spark: SparkSession, folder: str, listener_id: int) -> dict[str, DataFrame]:
     """``starts`` for a listener who so far kept their raw tables as ``<table name>.csv``."""
     starts = {}
     for target in deliveries.RAW_TABLES:
         if Folder(spark, folder).contains(f"{target.name}.csv"):
-            saved = exports.with_uri_prefix(target.fields, uri_prefix)
-            files = csv_tables.read_csv_files(spark, f"{folder}/{target.name}.csv", listener_id)
-            rows = csv_tables.typed_records(csv_tables.split_files(files, saved), saved)
-            starts[target.name] = rows.drop("file_id").toDF(*target.identity)
+            rows = csv_tables.read_csv_table(spark, f"{folder}/{target.name}.csv", target.fields)
+            starts[target.name] = rows.withColumn(LISTENER, F.lit(listener_id).cast("long"))
     if not starts:
         raise FileNotFoundError(f"No raw table is saved as CSV in {folder}.")
     return starts

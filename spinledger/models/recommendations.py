@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from spinledger.analytics.networks import artist_scenes
 from spinledger.analytics.plays import named
+from spinledger.operators.lookups import with_lookups
 from spinledger.operators.ranking import top_k
 from spinledger.operators.split_window import SplitWindow
 from spinledger.schemas import LISTENER
@@ -31,19 +32,19 @@ def recommended_artists(plays: DataFrame, cutoff: str, k: int = 10) -> DataFrame
 
     n_played, n_expected = F.col("count"), PRIOR_ARTISTS * F.col("shelf_share")
     boost = F.when(F.col("shelf") != _ALL_ARTISTS, n_played / n_expected)
-    wanted = (
-        played.join(shelves, "artist")
+    tastes = materialize(
+        with_lookups(played, (shelves, ["artist"]))
         .groupBy(LISTENER, "shelf", "shelf_share", "shelf_size")
         .count()
-        .select(
-            LISTENER,
-            "shelf",
-            (1 + F.zeroifnull(boost)).alias("affinity"),
-            F.explode(F.sequence(F.lit(1), F.least(n_played + k, "shelf_size"))).alias("place"),
-        )
+    )
+    wanted = tastes.select(
+        LISTENER,
+        "shelf",
+        (1 + F.zeroifnull(boost)).alias("affinity"),
+        F.explode(F.sequence(F.lit(1), F.least(n_played + k, "shelf_size"))).alias("place"),
     )
     candidates = (
-        wanted.join(shelves, ["shelf", "place"])
+        with_lookups(wanted, (shelves, ["shelf", "place"]))
         .groupBy(LISTENER, "artist")
         .agg(F.max(F.col("audience") * F.col("affinity")).alias("score"))
         .join(played, [LISTENER, "artist"], "left_anti")

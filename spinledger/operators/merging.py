@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.functions.periods import month_number
+from spinledger.operators.lookups import with_lookups
 from spinledger.schemas import LISTENER
 
 MAX_LISTENERS_IN_FILTER = 10_000
-MAX_LISTENERS_IN_BROADCAST = 4_000_000
 SHARDS_PER_LISTENER = 16
 
 
@@ -45,10 +45,10 @@ def new_rows(
 
 
 def of_listeners(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The stored rows of the listeners in ``batch``, without a shuffle; for a huge batch, all rows.
+    """The stored rows of the listeners in ``batch``.
 
     A few listeners are spelled out in a filter, which lets Parquet skip everyone else's row groups.
-    More are broadcast after counting them.
+    More are looked up, which spreads a large listener's rows if they can't be broadcast.
     """
     listeners = batch.select(LISTENER).distinct()
     found = [row[0] for row in listeners.take(MAX_LISTENERS_IN_FILTER + 1)]
@@ -56,9 +56,8 @@ def of_listeners(stored: DataFrame, batch: DataFrame) -> DataFrame:
         return stored.limit(0)
     if len(found) <= MAX_LISTENERS_IN_FILTER:
         return stored.where(f"{LISTENER} IN ({', '.join(f'{listener}L' for listener in found)})")
-    if listeners.count() <= MAX_LISTENERS_IN_BROADCAST:
-        return stored.join(F.broadcast(listeners), LISTENER, "left_semi").select(*stored.columns)
-    return stored
+    marked = listeners.withColumn("_in_batch", F.lit(True))
+    return with_lookups(stored, (marked, [LISTENER])).where("_in_batch").drop("_in_batch")
 
 
 def clustered_by_listener(rows: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from spinledger.analytics import (
     habits,
     library,
     networks,
+    overlaps,
     sessions,
     skips,
     streaks,
@@ -15,6 +16,7 @@ from spinledger.analytics import (
 from spinledger.analytics.charts import CHART_SIZE
 from spinledger.functions.clock import DEFAULT_OFFSET_MINUTES
 from spinledger.operators.timeline import SESSION_GAP_MINUTES
+from spinledger.plans.local_time import plays_and_offset
 from spinledger.sources.inputs import read_input, read_plays, read_saved
 
 
@@ -74,24 +76,33 @@ def artist_listening_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_listening_calendar(
-    spark: SparkSession, data_dir: str, offset_minutes: int = DEFAULT_OFFSET_MINUTES
+    spark: SparkSession,
+    data_dir: str,
+    offset_minutes: int = DEFAULT_OFFSET_MINUTES,
+    own_offsets: bool = False,
 ) -> DataFrame:
     """A gapless calendar of listening time, with a rolling week and the running day streak."""
-    return habits.daily_calendar(read_plays(spark, data_dir), offset_minutes)
+    return habits.daily_calendar(*plays_and_offset(spark, data_dir, offset_minutes, own_offsets))
 
 
 def listening_clock(
-    spark: SparkSession, data_dir: str, offset_minutes: int = DEFAULT_OFFSET_MINUTES
+    spark: SparkSession,
+    data_dir: str,
+    offset_minutes: int = DEFAULT_OFFSET_MINUTES,
+    own_offsets: bool = False,
 ) -> DataFrame:
     """Listening time by local weekday and hour."""
-    return habits.weekly_clock(read_plays(spark, data_dir), offset_minutes)
+    return habits.weekly_clock(*plays_and_offset(spark, data_dir, offset_minutes, own_offsets))
 
 
 def year_in_review(
-    spark: SparkSession, data_dir: str, offset_minutes: int = DEFAULT_OFFSET_MINUTES
+    spark: SparkSession,
+    data_dir: str,
+    offset_minutes: int = DEFAULT_OFFSET_MINUTES,
+    own_offsets: bool = False,
 ) -> DataFrame:
     """Each year's totals, top artists, top track and longest run of listening days."""
-    return habits.yearly_review(read_plays(spark, data_dir), offset_minutes)
+    return habits.yearly_review(*plays_and_offset(spark, data_dir, offset_minutes, own_offsets))
 
 
 def monthly_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,6 +128,11 @@ def listening_sessions(
     return sessions.sessions(read_plays(spark, data_dir), gap_minutes)
 
 
+def concurrent_playback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts on which plays run at once, and their listening time without double counting."""
+    return overlaps.concurrent_plays(read_plays(spark, data_dir))
+
+
 def repeat_play_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where one track was played several times back to back."""
     return sessions.repeat_runs(read_plays(spark, data_dir))

@@ -8,7 +8,7 @@ from spinledger.loading import journal
 from spinledger.operators.merging import union_all
 from spinledger.schemas import INPUT_TABLES, LISTENER, LOAD
 from spinledger.sources import csv_tables
-from spinledger.sources.inputs import read_input, read_plays
+from spinledger.sources.inputs import read_input, read_plays, read_run_logs
 from spinledger.sources.tables import Warehouse
 
 
@@ -19,18 +19,18 @@ def validate_inbox_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How delivered plays drift from the declared schema: new, missing and mixed-type fields."""
-    return quality.field_drift(read_input(spark, data_dir, "inbox_files", spread=True))
+    return quality.field_drift(read_input(spark, data_dir, "inbox_files"))
 
 
 def check_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The undeclared, missing and wrongly typed columns of each saved CSV table."""
-    files = read_input(spark, data_dir, "play_csv_files", spread=True)
+    files = read_input(spark, data_dir, "play_csv_files")
     return csv_tables.layout_problems(csv_tables.split_files(files))
 
 
 def play_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, blanks and distinct values per month and play field, to spot fields that go empty."""
-    return quality.field_profile(read_plays(spark, data_dir, spread=True))
+    return quality.field_profile(read_plays(spark, data_dir))
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def transformation_history(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Combine the history documents of all runs into one typed audit table."""
-    run_logs = read_input(spark, data_dir, "run_logs")
+    run_logs = read_run_logs(spark, data_dir)
     return journal.store_events(run_logs, Warehouse(spark, warehouse_dir))
 
 
@@ -56,19 +56,19 @@ def table_freshness(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Publish when each listener's tables were last updated and last tried."""
-    run_logs = read_input(spark, data_dir, "run_logs")
+    run_logs = read_run_logs(spark, data_dir)
     return journal.publish_freshness(run_logs, Warehouse(spark, warehouse_dir))
 
 
 def load_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which tables keep failing to load, and which shrank."""
-    return history.health(read_input(spark, data_dir, "run_logs"))
+    return history.health(read_run_logs(spark, data_dir))
 
 
 def load_audit(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Record each batch's delivered, new and late rows and the table size after it, once."""
     audit = history.batch_audit(
-        read_plays(spark, data_dir, spread=True),
+        read_plays(spark, data_dir),
         read_input(spark, data_dir, "play_batches"),
         read_input(spark, data_dir, "deliveries"),
     )

@@ -12,7 +12,7 @@ from spinledger.sources.inputs import read_input
 
 
 def _parsed(spark: SparkSession, data_dir: str, kind: exports.FileKind) -> DataFrame:
-    return exports.parse_files(read_input(spark, data_dir, "inbox_files", spread=True), kind)
+    return exports.parse_files(read_input(spark, data_dir, "inbox_files"), kind)
 
 
 def scan_extended_history(spark: SparkSession, data_dir: str) -> DataFrame:

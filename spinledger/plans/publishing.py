@@ -5,10 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from spinledger import schemas
 from spinledger.analytics import cleaning, enrichment
 from spinledger.functions.clock import DEFAULT_OFFSET_MINUTES
-from spinledger.loading import master_tables
+from spinledger.loading import csv_set, listener_reports, master_tables
 from spinledger.loading.master_tables import MasterTable
+from spinledger.plans.local_time import plays_and_offset
 from spinledger.sources import csv_tables
-from spinledger.sources.inputs import read_input, read_plays, read_saved
+from spinledger.sources.inputs import (
+    read_input,
+    read_plays,
+    read_run_logs,
+    read_saved,
+    read_settings,
+)
 from spinledger.sources.tables import Warehouse
 
 
@@ -23,10 +30,11 @@ def publish_master_tables(
     data_dir: str,
     warehouse_dir: str | None = None,
     offset_minutes: int = DEFAULT_OFFSET_MINUTES,
+    own_offsets: bool = False,
 ) -> DataFrame:
     """Rebuild all eight master tables, log each outcome and return the tables' sizes."""
-    tables = [master_tables.clean_plays(offset_minutes), *master_tables.REPORTS]
-    plays = read_plays(spark, data_dir)
+    plays, offset = plays_and_offset(spark, data_dir, offset_minutes, own_offsets)
+    tables = [master_tables.clean_plays(offset), *master_tables.REPORTS]
     return master_tables.publish_all(plays, Warehouse(spark, warehouse_dir), tables)
 
 
@@ -35,10 +43,11 @@ def clean_extended_plays(
     data_dir: str,
     warehouse_dir: str | None = None,
     offset_minutes: int = DEFAULT_OFFSET_MINUTES,
+    own_offsets: bool = False,
 ) -> DataFrame:
     """The master plays: no zero-length plays, with local times and duration units."""
-    table = master_tables.clean_plays(offset_minutes)
-    return table.publish(read_plays(spark, data_dir, spread=True), Warehouse(spark, warehouse_dir))
+    plays, offset = plays_and_offset(spark, data_dir, offset_minutes, own_offsets)
+    return master_tables.clean_plays(offset).publish(plays, Warehouse(spark, warehouse_dir))
 
 
 def skip_rate(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -96,11 +105,13 @@ def enriched_plays(
     data_dir: str,
     warehouse_dir: str | None = None,
     offset_minutes: int = DEFAULT_OFFSET_MINUTES,
+    own_offsets: bool = False,
 ) -> DataFrame:
     """The master plays with the artist and album URIs of the listener's saved library."""
     saved = [read_saved(spark, data_dir, section) for section in ("artists", "albums")]
-    table = master_tables.enriched_plays(*saved, offset_minutes)
-    return table.publish(read_plays(spark, data_dir, spread=True), Warehouse(spark, warehouse_dir))
+    plays, offset = plays_and_offset(spark, data_dir, offset_minutes, own_offsets)
+    table = master_tables.enriched_plays(*saved, offset)
+    return table.publish(plays, Warehouse(spark, warehouse_dir))
 
 
 def enrich_track_attributes(
@@ -108,7 +119,7 @@ def enrich_track_attributes(
 ) -> DataFrame:
     """Every raw play with the genre, tempo and mood of its track."""
     enriched = enrichment.with_track_attributes(
-        read_plays(spark, data_dir, spread=True), read_input(spark, data_dir, "track_attributes")
+        read_plays(spark, data_dir), read_input(spark, data_dir, "track_attributes")
     )
     return Warehouse(spark, warehouse_dir).table("master/plays_with_attributes").replace(enriched)
 
@@ -118,9 +129,10 @@ def export_master_csv(
     data_dir: str,
     warehouse_dir: str | None = None,
     offset_minutes: int = DEFAULT_OFFSET_MINUTES,
+    own_offsets: bool = False,
 ) -> DataFrame:
     """Export the master plays as CSV in their declared formats, and return what the files hold."""
-    clean = cleaning.clean_plays(read_plays(spark, data_dir, spread=True), offset_minutes)
+    clean = cleaning.clean_plays(*plays_and_offset(spark, data_dir, offset_minutes, own_offsets))
     warehouse = Warehouse(spark, warehouse_dir)
     return csv_tables.export_csv(clean, warehouse, "csv/clean_extended_plays", schemas.CLEAN_PLAYS)
 
@@ -129,5 +141,30 @@ def export_raw_csv(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Export the raw plays as CSV for tools that read no Parquet, and return them read back."""
-    plays, warehouse = read_plays(spark, data_dir, spread=True), Warehouse(spark, warehouse_dir)
+    plays, warehouse = read_plays(spark, data_dir), Warehouse(spark, warehouse_dir)
     return csv_tables.export_csv(plays, warehouse, "csv/extended_stream_table", schemas.RAW_PLAYS)
+
+
+def export_output_tables(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    offset_minutes: int = DEFAULT_OFFSET_MINUTES,
+) -> DataFrame:
+    """Export plays, library, churn snapshot and history as CSV, and return the files' totals."""
+    plays, offset = plays_and_offset(spark, data_dir, offset_minutes, own_offsets=True)
+    saved = {section: read_saved(spark, data_dir, section) for section in schemas.LIBRARY.names}
+    run_logs, warehouse = read_run_logs(spark, data_dir), Warehouse(spark, warehouse_dir)
+    return csv_set.export_all(plays, saved, run_logs, warehouse, offset)
+
+
+def publish_listener_reports(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    offset_minutes: int = DEFAULT_OFFSET_MINUTES,
+) -> DataFrame:
+    """Store each listener's clock, calendar and review in their own time, and sum them up."""
+    plays, settings = read_plays(spark, data_dir), read_settings(spark, data_dir)
+    warehouse = Warehouse(spark, warehouse_dir)
+    return listener_reports.publish(plays, settings, warehouse, offset_minutes)

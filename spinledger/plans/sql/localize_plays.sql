@@ -1,16 +1,5 @@
-WITH settings AS (
-    SELECT listener_id,
-           try_cast(regexp_extract(utc_timezone, '^([+-]\d+(\.\d+)?) hours$', 1) AS DECIMAL(30, 24))
-               AS n_hours
-    FROM listener_settings
-), plays AS (
-    SELECT listener_id, ts, ms_played, track_uri,
-           CASE WHEN abs(n_hours) <= 14 THEN round(n_hours * 60)::BIGINT ELSE 420 END
-               AS offset_minutes,
-           ts + to_minutes(offset_minutes) AS local_ts
-    FROM extended_plays LEFT JOIN settings USING (listener_id)
-    WHERE ms_played <> 0
-)
-SELECT * EXCLUDE (local_ts), local_ts::DATE AS "date",
+-- uses: local_plays
+SELECT listener_id, ts, ms_played, track_uri, offset_minutes, local_ts::DATE AS "date",
        strftime(local_ts, '%H:%M') AS time_hm, hour(local_ts) AS time_h
-FROM plays
+FROM local_plays
+WHERE ms_played <> 0

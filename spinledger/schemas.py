@@ -11,6 +11,9 @@ ALBUM = "master_metadata_album_album_name"
 # One delivery of one listener, the unit that is accepted, rejected and logged.
 LOAD = [LISTENER, DELIVERY]
 
+# What stays the same when an export corrects a play.
+PLAY_IDENTITY = [LISTENER, "ts", "ms_played", "track_uri", "episode_uri", "audiobook_chapter_uri"]
+
 TEXT = T.StringType()
 INTEGER = T.LongType()
 REAL = T.DoubleType()
@@ -124,7 +127,8 @@ CLEAN_PLAYS = struct(
     offline_time_h=(INTEGER, "HH"),
     incognito_mode=FLAG,
 )
-ENRICHED_PLAYS = struct(CLEAN_PLAYS, artist_uri=TEXT, album_uri=TEXT)
+LIBRARY_URIS = struct(artist_uri=TEXT, album_uri=TEXT)
+ENRICHED_PLAYS = struct(CLEAN_PLAYS, LIBRARY_URIS)
 CLEAN_BASIC_PLAYS = struct(
     OWNER,
     end_ts=TIME,
@@ -165,3 +169,33 @@ LISTENING_STREAKS = struct(
     streak_end_date=TEXT,
     streak_rank=INTEGER,
 )
+WEEKLY_CLOCK = struct(
+    OWNER, weekday=INTEGER, time_h=INTEGER, n_plays=INTEGER, min_played=REAL, time_share=REAL
+)
+DAILY_CALENDAR = struct(
+    OWNER,
+    date=DATE,
+    **dict.fromkeys(["n_plays", "ms_played", "ms_last_7_days", "day_streak", "days_idle"], INTEGER),
+)
+YEARLY_REVIEW = struct(
+    OWNER,
+    play_year=INTEGER,
+    n_plays=INTEGER,
+    min_played=REAL,
+    n_days=INTEGER,
+    longest_day_streak=INTEGER,
+    n_artists=INTEGER,
+    top_artists=T.ArrayType(TEXT),
+    top_track=TEXT,
+    top_track_artist=TEXT,
+)
+LOAD_EVENTS = struct(
+    run_id=INTEGER,
+    event_no=INTEGER,
+    listener_id=INTEGER,
+    job_run_date=DATE,
+    update_timestamp=TIME,
+    **dict.fromkeys(["event", "table_name", "status", "state", "message"], TEXT),
+    n_row=INTEGER,
+    n_col=INTEGER,
+)

@@ -1,5 +1,7 @@
 """CSV in and out: tables that single-machine installs saved, and exports for other tools."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -10,6 +12,7 @@ from spinledger.functions.csv_text import split_fields, split_records, unquote
 from spinledger.functions.parsing import read_as
 from spinledger.operators.conformance import MISSING, UNDECLARED, WRONG_TYPE, apply_formats
 from spinledger.schemas import LISTENER
+from spinledger.sources.exports import with_uri_prefix
 from spinledger.sources.tables import Table, Warehouse
 
 # RFC 4180 quoting with no trimming. A file with quoted line breaks can't be split by a reader, so
@@ -21,16 +24,23 @@ CSV_OPTIONS = {
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "emptyValue": "",
     "mode": "FAILFAST",
     "maxRecordsPerFile": "1000000",
 }
 
 
+def csv_options(columns: Sequence[str]) -> dict[str, str]:
+    """``CSV_OPTIONS`` for a table. A raw ``ts`` is UTC and says so, which an import relies on."""
+    zone = "'Z'" if "ts" in columns else ""
+    return CSV_OPTIONS | {"timestampNTZFormat": f"yyyy-MM-dd'T'HH:mm:ss.SSSSSS{zone}"}
+
+
 def csv_table(warehouse: Warehouse, name: str, declared: StructType) -> Table:
     """A table of CSV files, in which the columns that declare a format are text."""
     written = {f.name: schemas.TEXT if "format" in f.metadata else f.dataType for f in declared}
-    return warehouse.table(name, schemas.struct(**written), file_format="csv", options=CSV_OPTIONS)
+    options = csv_options(declared.names)
+    return warehouse.table(name, schemas.struct(**written), file_format="csv", options=options)
 
 
 def export_csv(rows: DataFrame, warehouse: Warehouse, name: str, declared: StructType) -> DataFrame:
@@ -41,13 +51,20 @@ def export_csv(rows: DataFrame, warehouse: Warehouse, name: str, declared: Struc
     return csv_table(warehouse, name, declared).replace(apply_formats(rows, declared))
 
 
-def read_csv_files(spark: SparkSession, path: str, listener_id: int) -> DataFrame:
-    """One listener's saved CSV files, in the columns of the ``play_csv_files`` table."""
-    return spark.read.text(path, wholetext=True).select(
-        F.xxhash64("_metadata.file_path").alias("file_id"),
-        F.lit(listener_id).cast("long").alias(LISTENER),
-        F.col("value").alias("content"),
-    )
+def read_csv_table(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
+    """A saved table of any size, in one file or a folder of files with the same header.
+
+    Columns are matched by name, whatever a service puts before the URI fields. Missing columns and
+    unreadable values are null, and records of a wrong width are left out.
+    """
+    reader = spark.read.options(header=True, escape='"', multiLine=True, mode="DROPMALFORMED")
+    saved = reader.csv(path)
+    prefixes = [c.removesuffix("track_uri") for c in saved.columns if c.endswith("track_uri")]
+    typed = [
+        read_as(f.name, f.dataType) if f.name in saved.columns else F.lit(None).cast(f.dataType)
+        for f in with_uri_prefix(declared, min(prefixes, default=""))
+    ]
+    return saved.select(*typed).toDF(*declared.names)
 
 
 def split_files(files: DataFrame, declared: StructType = schemas.PLAY) -> DataFrame:

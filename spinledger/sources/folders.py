@@ -18,10 +18,6 @@ class Folder:
         """Whether the path names a plain file instead of a folder."""
         return self.exists() and self._system.getFileStatus(self._path).isFile()
 
-    def file_size(self) -> int | None:
-        """The length in bytes if the path names a plain file."""
-        return self._system.getFileStatus(self._path).getLen() if self.is_file() else None
-
     def contains(self, relative_path: str) -> bool:
         """Whether anything is at ``relative_path`` below the folder."""
         return self._system.exists(self._path.suffix(f"/{relative_path}"))

@@ -53,11 +53,18 @@ def _read_tree(spark: SparkSession, root: str) -> DataFrame:
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
     scanned = _with_text(files)
     # A scan skips files of zero bytes, yet they are broken deliveries that must be reported.
-    listed = spark.createDataFrame([(url,) for url in files.inputFiles()], "url string")
-    empty = listed.select(_url_path("url").alias("url")).join(scanned, "url", "left_anti")
+    empty = _listing(files).select(_url_path("url").alias("url")).join(scanned, "url", "left_anti")
     return union_all([scanned, empty.withColumn("content", F.lit(""))])
 
 
+def _listing(files: DataFrame) -> DataFrame:
+    """The ``url`` of every file in a scan's own index, taken over without leaving the JVM."""
+    spark = files.sparkSession
+    urls = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
+    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(urls, strings).toDF(), spark).toDF("url")
+
+
 def _url_path(url: str) -> Column:
     return F.regexp_replace(url, r"\A[^/]*(//[^/]*)?/", "")
 

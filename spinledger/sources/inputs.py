@@ -2,46 +2,60 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spinledger.schemas import INPUT_TABLES, RAW_PLAYS
+from spinledger.schemas import INPUT_TABLES, LIBRARY_ENTRIES, OWNER, RAW_PLAYS, struct
 from spinledger.sources.exports import library_entries
 from spinledger.sources.folders import Folder
-from spinledger.sources.tables import Warehouse
+from spinledger.sources.tables import Warehouse, no_rows
 
+# Where a warehouse keeps what a data folder has as extended_plays, library_documents and run_logs.
 RAW_PLAYS_TABLE = "extended_stream_table"
+SAVED_TABLES = {"tracks": "tracks_table", "albums": "albums_table", "artists": "artist_table"}
+HISTORY_TABLE = "logs/table_history"
+
 BYTES_PER_MICRO_BATCH = 256 * 2**30
 
-# Spark gives a scan task at least this much of a file, however costly its rows are.
-MIN_SPLIT_BYTES = 4 * 2**20
 
+def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table with its declared schema."""
+    return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
-def read_input(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """An input table with its declared schema.
 
-    Jobs that do much work per row ask to ``spread`` it. A table that is one small file, which would
-    occupy a core or two, is then dealt out to all cores. Any other table is read as it lies.
-    """
-    path = f"{data_dir}/{name}.parquet"
-    rows = spark.read.schema(INPUT_TABLES[name]).parquet(path)
-    if spread:
-        size, cores = Folder(spark, path).file_size(), spark.sparkContext.defaultParallelism
-        if size is not None and size < cores * MIN_SPLIT_BYTES / 2:
-            return rows.repartition(cores, "ts" if "ts" in rows.columns else rows.columns[0])
-    return rows
+def _is_loaded(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the folder is a warehouse that has no input table ``name`` of its own."""
+    folder = Folder(spark, data_dir)
+    return not folder.contains(f"{name}.parquet") and folder.contains("raw")
 
 
-def read_plays(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+def read_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw plays of a data folder, or those loaded into it if it is a warehouse."""
-    loaded = Warehouse(spark, data_dir).table(f"raw/{RAW_PLAYS_TABLE}")
-    if not Folder(spark, data_dir).contains("extended_plays.parquet") and loaded.exists():
-        return loaded.read().select(*RAW_PLAYS.names)
-    return read_input(spark, data_dir, "extended_plays", spread)
+    if _is_loaded(spark, data_dir, "extended_plays"):
+        return Warehouse(spark, data_dir).table(f"raw/{RAW_PLAYS_TABLE}", RAW_PLAYS).read()
+    return read_input(spark, data_dir, "extended_plays")
 
 
 def read_saved(spark: SparkSession, data_dir: str, section: str) -> DataFrame:
-    """The 'tracks', 'albums' or 'artists' of all library documents, repeats included."""
+    """The 'tracks', 'albums' or 'artists' of a data folder or warehouse, repeats included."""
+    if _is_loaded(spark, data_dir, "library_documents"):
+        schema = struct(OWNER, LIBRARY_ENTRIES[section])
+        return Warehouse(spark, data_dir).table(f"raw/{SAVED_TABLES[section]}", schema).read()
     return library_entries(read_input(spark, data_dir, "library_documents"), section)
 
 
+def read_run_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history documents of a data folder, or a warehouse's own."""
+    if _is_loaded(spark, data_dir, "run_logs"):
+        schema = INPUT_TABLES["run_logs"]
+        return Warehouse(spark, data_dir).table(HISTORY_TABLE, schema, file_format="json").read()
+    return read_input(spark, data_dir, "run_logs")
+
+
+def read_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listeners' settings; a warehouse has none unless that table is put into its folder."""
+    if _is_loaded(spark, data_dir, "listener_settings"):
+        return no_rows(spark, INPUT_TABLES["listener_settings"])
+    return read_input(spark, data_dir, "listener_settings")
+
+
 def stream_input(
     spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BYTES_PER_MICRO_BATCH
 ) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from spinledger import schemas
 from spinledger.operators.conformance import require_schema
+from spinledger.operators.lookups import with_lookups
 from spinledger.operators.merging import join_null_safe, union_all
 from spinledger.session import scratch_path
 from spinledger.sources.folders import Folder
@@ -27,6 +28,9 @@ REPLACE, APPEND, UPSERT = "replace", "append", "upsert"
 # Reading resolves upserts with a join; beyond this many they are folded into a new full copy.
 MAX_PENDING_UPSERTS = 24
 
+# Appends cost a reader only one more folder each, so more of them may gather.
+MAX_PENDING_APPENDS = 256
+
 _WRITE_NAME = re.compile(rf"\d{{4}}-\d\d-\d\d_(\d+)_({REPLACE}|{APPEND}|{UPSERT})(?:_(\d+))?")
 
 
@@ -49,7 +53,8 @@ class Table:
 
     With a ``schema``, writes with other columns or types are refused and a table that was never
     written reads as empty. Writes that differ from the stored columns are always refused. ``key``
-    names the columns by which :meth:`upsert` replaces rows.
+    names the columns by which :meth:`upsert` replaces rows. Many appends are folded into one
+    write, unless ``folds_appends`` is off.
 
     A write may carry a rising ``batch_id``. It is committed together with the rows, which lets a
     restarted job tell from :meth:`last_batch_id` exactly what was applied.
@@ -61,6 +66,7 @@ class Table:
     key: Sequence[str] = ()
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    folds_appends: bool = True
     _stored_schema: StructType | None = field(default=None, init=False, repr=False)
     _completed: set[_Write] = field(default_factory=set, init=False, repr=False)
 
@@ -72,9 +78,14 @@ class Table:
         """The highest ``batch_id`` applied, or -1."""
         return max((write.batch_id for write in self._current_writes()), default=-1)
 
-    def read(self) -> DataFrame:
-        """The table as it is now; later writes don't change the returned DataFrame."""
+    def read(self, after_batch: int | None = None) -> DataFrame:
+        """The table as it is now; later writes don't change the returned DataFrame.
+
+        With ``after_batch``, the writes that hold nothing of a later batch are left out.
+        """
         writes = self._current_writes()
+        if after_batch is not None:
+            writes = [write for write in writes if write.batch_id > after_batch]
         if not writes:
             if self.schema is None:
                 raise FileNotFoundError(f"No table has been written to {self.path}.")
@@ -90,6 +101,8 @@ class Table:
 
     def append(self, rows: DataFrame, batch_id: int = -1) -> DataFrame:
         """Add ``rows``, and return them as stored."""
+        if self.folds_appends and len(self._current_writes()) > MAX_PENDING_APPENDS:
+            self.compact()
         return self._write(rows, APPEND, batch_id)
 
     def upsert(self, rows: DataFrame, batch_id: int = -1, remove: DataFrame | None = None) -> None:
@@ -154,11 +167,13 @@ class Table:
         changes = self._scan(stamped, [write.name for write in upserts])
         latest = changes.groupBy(*key).agg(F.max("_upsert").alias("_latest"))
         rows = self._scan(stamped, [write.name for write in writes])
-        return (
-            join_null_safe(rows, latest, key, "left")
-            .where(F.col("_upsert").eqNullSafe(F.col("_latest")) & F.isnull("_removed"))
-            .select(*schema.names)
-        )
+        if list(key) == [schemas.LISTENER]:
+            # The only key that may hold a large share of the rows.
+            rows = with_lookups(rows, (latest, key))
+        else:
+            rows = join_null_safe(rows, latest, key, "left")
+        is_current = F.col("_upsert").eqNullSafe(F.col("_latest")) & F.isnull("_removed")
+        return rows.where(is_current).select(*schema.names)
 
     def _footer(self, write: _Write) -> StructType:
         return self.spark.read.parquet(f"{self.path}/{write.name}").schema

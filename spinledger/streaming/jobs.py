@@ -14,11 +14,11 @@ from spinledger.streaming import live_tables
 
 
 def stream_ingest_new_files(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, uri_prefix: str = ""
 ) -> DataFrame:
     """Take each new history file of the inbox once and merge its plays into the raw table."""
     files = stream_input(spark, data_dir, "inbox_files")
-    stored = live_tables.raw_plays(files, Warehouse(spark, warehouse_dir)).catch_up()
+    stored = live_tables.raw_plays(files, Warehouse(spark, warehouse_dir), uri_prefix).catch_up()
     return stored.drop(FIRST_DELIVERY)
 
 

@@ -9,7 +9,7 @@ from spinledger.analytics.charts import CHART_SIZE, chart_entries
 from spinledger.analytics.plays import named
 from spinledger.analytics.sessions import SESSION_COUNTS
 from spinledger.functions import all_present
-from spinledger.functions.clock import DEFAULT_OFFSET_MINUTES
+from spinledger.functions.clock import DEFAULT_OFFSET_MINUTES, add_minutes
 from spinledger.functions.measures import has_length, sums
 from spinledger.functions.periods import day_number, month_label, month_number
 from spinledger.loading import journal
@@ -17,10 +17,10 @@ from spinledger.loading.ledger import PlayLedger
 from spinledger.loading.raw_tables import PLAYS, stored_for
 from spinledger.loading.refresh import add_skip_counts
 from spinledger.operators.activity import monthly_counts
-from spinledger.operators.merging import of_listeners, union_all
+from spinledger.operators.merging import join_null_safe, of_listeners, union_all
 from spinledger.operators.timeline import SESSION_GAP_MINUTES, gap_slot, session_number
 from spinledger.schemas import ARTIST, INTEGER, LISTENER, TEXT, TIME
-from spinledger.session import cached
+from spinledger.session import cached, materialize
 from spinledger.sources import exports
 from spinledger.sources.tables import Table, Warehouse
 from spinledger.streaming.sinks import Apply, LiveTable
@@ -53,18 +53,20 @@ def _of_first_copies(plays: DataFrame, ledger: PlayLedger, table: Table, apply:
     return LiveTable(plays.select(*schemas.RAW_PLAYS.names), table, apply_to_new)
 
 
-def raw_plays(files: DataFrame, warehouse: Warehouse) -> LiveTable:
+def raw_plays(files: DataFrame, warehouse: Warehouse, uri_prefix: str = "") -> LiveTable:
     """Merge the plays of arriving history files into the raw table, and report malformed files.
 
     The table itself remembers which plays were seen, so a replayed batch adds nothing.
+    ``uri_prefix`` is that of :func:`~spinledger.sources.exports.with_uri_prefix`.
     """
 
     def merge(parsed: DataFrame, _batch_id: int) -> None:
         with cached(parsed):
-            journal.report_new_malformed(warehouse, parsed)
+            journal.report_malformed(warehouse, parsed)
             PLAYS.merge(warehouse, exports.play_rows(parsed))
 
-    return LiveTable(exports.parse_files(files, exports.EXTENDED), PLAYS.table(warehouse), merge)
+    parsed_files = exports.parse_files(files, exports.prefixed_history(uri_prefix))
+    return LiveTable(parsed_files, PLAYS.table(warehouse), merge)
 
 
 def enriched_plays(
@@ -78,9 +80,9 @@ def enriched_plays(
     table = warehouse.table("live/enriched_plays", schemas.ENRICHED_PLAYS)
 
     def append(new_plays: DataFrame, batch_id: int) -> None:
-        clean = cleaning.clean_plays(new_plays, offset_minutes)
         saved = [of_listeners(entries, new_plays) for entries in (saved_artists, saved_albums)]
-        table.append(enrichment.with_library_uris(clean, *saved), batch_id)
+        enriched = enrichment.with_library_uris(new_plays, *saved)
+        table.append(cleaning.clean_plays(enriched, offset_minutes), batch_id)
 
     ledger = PlayLedger(warehouse, "ledgers/live_enriched_plays")
     return _of_first_copies(plays.where(has_length()), ledger, table, append)
@@ -91,7 +93,9 @@ def skip_rates(plays: DataFrame, warehouse: Warehouse) -> LiveTable:
     table = warehouse.table("live/skip_rate", schemas.SKIP_RATE[1:], key=skips.RECORDING)
 
     def add(new_plays: DataFrame, batch_id: int) -> None:
-        add_skip_counts(table, table.read(), skips.skip_rates(new_plays, by=[]), batch_id)
+        increments = materialize(skips.skip_rates(new_plays, by=[]))
+        touched = join_null_safe(table.read(), increments, skips.RECORDING, "left_semi")
+        add_skip_counts(table, touched, increments, batch_id)
 
     ledger = PlayLedger(warehouse, "ledgers/live_skip_rate")
     return _of_first_copies(plays.where(all_present(ARTIST)), ledger, table, add)
@@ -195,8 +199,9 @@ def sessions(
             F.count_if("skipped").alias("n_skipped"),
             F.sum(F.greatest("ms_played", F.lit(0))).alias("ms_played"),
         )
+        slots = materialize(slots)
         pieces = (
-            union_all([slots, stored_for(table, batch)])
+            union_all([slots, _within_reach(stored_for(table, slots), slots, gap_minutes)])
             .withColumn("session_no", number)
             .withColumn("n_new_slots", F.count("slot").over(Window.partitionBy(*session)))
             .where(F.col("n_new_slots") > 0)
@@ -214,6 +219,18 @@ def sessions(
     return LiveTable(dated, table, merge)
 
 
+def _within_reach(stored: DataFrame, slots: DataFrame, gap_minutes: int) -> DataFrame:
+    """The stored sessions that reach into a day on which a new play could join them."""
+
+    def days(margin: int) -> Column:
+        ends = add_minutes("first_ts", -margin), add_minutes("last_ts", margin)
+        return F.explode(F.sequence(*map(day_number, ends))).alias("day")
+
+    touched = slots.select(LISTENER, days(gap_minutes)).distinct()
+    near = stored.select("*", days(0)).join(touched, [LISTENER, "day"], "left_semi")
+    return near.drop("day").distinct()
+
+
 def freshness(run_logs: DataFrame, warehouse: Warehouse) -> LiveTable:
     """Each table's latest success and failure, and whether the failure is the later one."""
     updated, failed = (

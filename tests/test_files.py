@@ -2,6 +2,7 @@
 
 import csv
 import json
+from pathlib import Path
 
 import pytest
 
@@ -10,11 +11,12 @@ from spinledger.analytics import history
 from spinledger.jobs import all_jobs
 from spinledger.loading import deliveries, journal
 from spinledger.loading.raw_tables import PLAYS, SAVED
-from spinledger.schemas import ARTIST, TRACK
+from spinledger.plans import listeners, loads, monitoring, publishing
+from spinledger.schemas import ARTIST, PLAY, TRACK
 from spinledger.sources import csv_tables, inbox
-from spinledger.sources.inputs import read_input
+from spinledger.sources.inputs import read_input, read_plays
 from spinledger.sources.tables import Warehouse
-from tests.support import at, put, rows_of, sql_rows
+from tests.support import at, frame, put, rows_of, sql_rows
 
 PLACE = ["listener_id", "delivery_id", "folder", "file_name", "content"]
 
@@ -53,15 +55,27 @@ def test_an_inbox_of_real_files_loads_like_the_inbox_table(spark, sample_dir, tm
 
 
 def test_saved_csv_tables_are_typed_and_misfits_set_aside(spark, tmp_path):
-    put(tmp_path / "t.csv", 'skipped,ms_played,platform\r\nTrue,12.0,"a,\nb"\r\n\r\nFalse,1\r\n')
-    records = csv_tables.split_files(csv_tables.read_csv_files(spark, str(tmp_path), 3))
-    typed = csv_tables.typed_records(records)
-    assert rows_of(typed, "listener_id", "skipped", "ms_played", "platform", "ts") == [
-        (3, True, 12, "a,\nb", None)
-    ]
+    content = 'skipped,ms_played,platform\r\nTrue,12.0,"a,\nb"\r\n\r\nFalse,1\r\n'
+    records = csv_tables.split_files(frame(spark, [{"content": content}], "play_csv_files"))
+    put(tmp_path / "t.csv", content)
+    from_file = csv_tables.read_csv_table(spark, str(tmp_path), PLAY)
+    for typed in (csv_tables.typed_records(records), from_file):
+        found = rows_of(typed, "skipped", "ms_played", "platform", "ts")
+        assert found == [(True, 12, "a,\nb", None)]
     assert rows_of(csv_tables.misfit_records(records), "record_no", "record") == [(2, "False,1")]
 
 
+def test_exported_plays_can_be_imported_again(spark, awkward_dir, warehouse):
+    exported = publishing.export_raw_csv(spark, awkward_dir, warehouse.root)
+    expected = rows_of(exported, *PLAY.names)
+    assert rows_of(exported, "ts") == rows_of(read_plays(spark, awkward_dir), "ts")
+    (folder,) = warehouse.table("csv/extended_stream_table").current_paths()
+    assert rows_of(csv_tables.read_csv_table(spark, folder, PLAY)) == expected
+    files = [{"content": path.read_bytes().decode()} for path in Path(folder).glob("*.csv")]
+    records = csv_tables.split_files(frame(spark, files, "play_csv_files"))
+    assert rows_of(csv_tables.typed_records(records), *PLAY.names) == expected
+
+
 def test_history_files_may_hold_objects_or_text_as_messages(spark, tmp_path):
     events = [
         {"update_timestamp": "2024-05-01T10:00:00.250000", "message": {"n_row": 12, "n_col": 4}},
@@ -86,11 +100,13 @@ def test_one_export_goes_all_the_way_to_reports(spark, tmp_path, warehouse, caps
     put(export / "metadata/YourLibrary.json", {"artists": [{"name": "A", "uri": "a:1"}]})
     put(tmp_path / "saved/artist_table.csv", "uri,name\na:1,A\na:2,NA\n")
     put(tmp_path / "saved/extended_stream_table.csv", "acme_track_uri,ms_played\nt:0,0.0\n")
+    old_event = {"update_timestamp": "2023-01-01T00:00", "table_name": "old", "status": "failed"}
+    put(tmp_path / "saved/table_history_1.json", {"table_history": [old_event]})
     delivered = sorted(export.rglob("*"))
 
     stored = ["--warehouse", warehouse.root]
     sources = ["--export", str(export), "--start-from", str(tmp_path / "saved")]
-    cli.main(["update", *sources, "--delivery=1", "--uri-prefix=acme_", *stored])
+    cli.main(["update", *sources, "--delivery=1", f"--history-from={tmp_path}/saved", *stored])
     assert rows_of(PLAYS.read(warehouse), "track_uri") == [("t:0",), ("t:1",), ("t:1",)]
     assert rows_of(SAVED["artists"].read(warehouse), "name") == [("A",), ("NA",)]
     assert "churn_snapshot" in capsys.readouterr().out
@@ -100,6 +116,16 @@ def test_one_export_goes_all_the_way_to_reports(spark, tmp_path, warehouse, caps
     updated = warehouse.table("metadata").read().where("last_updated IS NOT NULL")
     assert updated.count() == 15
 
+    root = warehouse.root
+    assert rows_of(listeners.skip_rate_enriched(spark, root), "skip_rate") == [(0.5,)]
+    assert ("old", 1) in rows_of(monitoring.load_health(spark, root), "table_name", "n_failed")
+    by_media = loads.split_audio_video(spark, root, root)
+    assert rows_of(by_media, "media_kind", "track_uri") == [("audio", "t:1")] * 2
+    exported = rows_of(publishing.export_output_tables(spark, root, root), "table_name", "n_row")
+    assert exported[:3] == [("artist_table", 2), ("churn_monthly_snapshot", 1), ("master_table", 2)]
+    (no_albums,) = Path(root, "csv/albums_table").rglob("*.csv")
+    assert no_albums.read_text() == "listener_id,artist,album,uri\n"
+
     cli.main(["show", "master/skip_rate", "--csv", str(tmp_path / "rates"), *stored])
     (written,) = (tmp_path / "rates").glob("*.csv")
     assert [row["skip_rate"] for row in csv.DictReader(written.read_text().splitlines())] == ["0.5"]

@@ -114,14 +114,31 @@ def test_a_malformed_file_costs_its_delivery_only_the_table_it_feeds(inbox, ware
     ]
 
 
-@pytest.mark.parametrize("table", ["extended_stream_table", "table_history", "processed"])
+@pytest.mark.parametrize(
+    "table", ["malformed_files", "extended_stream_table", "table_history", "processed"]
+)
 def test_a_stopped_ingest_gives_the_same_outcomes_when_run_again(inbox, warehouse, table):
-    files = inbox(plays_file(1, "ab"), plays_file(2, "bc"))
+    broken = delivered(3, "extended_stream_history", "Streaming_History.json", "[{")
+    files = inbox(plays_file(1, "ab"), plays_file(2, "bc"), broken)
     with stop_before_writing(table):
         ingest_plays(files, warehouse)
     outcomes = ingest_plays(files, warehouse)
-    assert outcomes == [(1, "create new table", 2), (2, "update existing table", 3)]
+    events = [("create new table", 2), ("update existing table", 3), ("malformed source", None)]
+    assert outcomes == [(number, *event) for number, event in enumerate(events, 1)]
     assert rows_of(PLAYS.read(warehouse), TRACK) == [("a",), ("b",), ("c",)]
+    audit = monitoring.transformation_history(warehouse.spark, warehouse.root, warehouse.root)
+    assert logged(warehouse, "state", "n_row") == rows_of(audit, "state", "n_row") == sorted(events)
+    assert rows_of(journal.malformed_files(warehouse).read(), "delivery_id") == [(3,)]
+
+
+def test_a_large_number_is_the_same_with_and_without_a_fraction(inbox, warehouse):
+    files = [
+        plays_file(number, "a", ms_played=kind(12_345_678), offline_timestamp=kind(1_700_000_000))
+        for number, kind in enumerate((int, float))
+    ]
+    deliveries.load_deliveries(inbox(*files), warehouse, [PLAYS])
+    stored = rows_of(PLAYS.read(warehouse), "ms_played", "offline_timestamp")
+    assert stored == [(12_345_678, 1_700_000_000)]
 
 
 def test_a_field_first_seen_in_a_later_load_is_kept(inbox, warehouse):
@@ -142,6 +159,22 @@ def test_basic_history_is_replaced_only_by_a_newer_delivery(inbox, warehouse):
     assert logged(warehouse, "state", "n_row") == [("create new table", n) for n in (0, 1, 1, 2)]
 
 
+@pytest.mark.parametrize("table", ["raw/stream_table", "table_history", "stream_table_deliveries"])
+def test_basic_history_logs_every_delivery_once(inbox, warehouse, table):
+    broken = delivered(4, "stream_history", "StreamingHistory_music.json", "[{")
+    files = inbox(basic_file(1, "abc"), basic_file(2, "d"), plays_file(3, "e"), broken)
+    with stop_before_writing(table):
+        basic_history.load_basic_files(files, warehouse)
+    basic_history.load_basic_files(files, warehouse)
+    assert rows_of(basic_history.basic_history(warehouse).read(), "track_name") == [("d",)]
+    assert logged(warehouse, "state", "n_row") == [
+        ("create new table", 1),
+        ("create new table", 3),
+        ("malformed source", None),
+        ("nonexistent source table", None),
+    ]
+
+
 def test_corrections_do_not_depend_on_the_order_of_loads(spark, awkward_dir, warehouse):
     table = raw_tables.corrected_plays(warehouse)
     stored = read_plays(spark, awkward_dir).distinct()
@@ -157,6 +190,7 @@ def test_corrections_do_not_depend_on_the_order_of_loads(spark, awkward_dir, war
     [
         loads.load_extended_history,
         loads.merge_play_batches,
+        loads.migrate_installs,
         loads.refresh_skip_rate,
         monitoring.transformation_history,
         monitoring.load_audit,
@@ -211,6 +245,7 @@ def test_a_refused_master_table_keeps_its_rows_and_the_others_go_on(spark, wareh
         (master_tables.TRACK_CHURN, lambda row: (row["period"] == "Daily", row["year_month"])),
         (master_tables.TITLE_CHART_STREAKS, lambda row: (-row["cnt_month_streaks"], row["track"])),
         (master_tables.TRACK_STREAKS, lambda row: (row["period"] == "Daily", row["track"])),
+        (master_tables.TITLE_STREAKS, lambda row: (row["period"] == "Daily", row["track"])),
     ],
 )
 def test_files_of_ordered_tables_are_in_order(spark, sample_dir, warehouse, table, order):
@@ -232,10 +267,30 @@ def test_an_update_publishes_what_its_ingest_loaded(spark, awkward_dir, tmp_path
     assert sizes.where(further & (F.col("n_row") > 0)).count() == 2
 
 
-def test_an_update_with_an_empty_inbox_publishes_the_starting_rows(spark, inbox, warehouse):
-    starts = {PLAYS.name: frame(spark, [play(), play(), play("2024-01-02")])}
+def test_starting_rows_are_kept_and_an_update_writes_only_what_changed(spark, inbox, warehouse):
+    starts = {PLAYS.name: frame(spark, [play(), play(), play("2024-01-02"), play(listener=2)])}
     sizes = dict(rows_of(update(inbox(), warehouse, starts=starts), "table_name", "n_row"))
-    assert (sizes["clean_extended_plays"], sizes["streaks_tracks_agg"]) == (2, 1)
+    assert (sizes["clean_extended_plays"], sizes["streaks_tracks_agg"]) == (3, 1)
+
+    before = files_under(warehouse)
+    assert dict(rows_of(update(inbox(), warehouse), "table_name", "n_row")) == sizes
+    assert files_under(warehouse) == before
+
+    later_start = {PLAYS.name: frame(spark, [play(), play(track="later")])}
+    sizes = update(inbox(plays_file(1, "a", ms_played=1)), warehouse, starts=later_start)
+    assert rows_of(PLAYS.read(warehouse), TRACK) == [*[("X",)] * 3, ("a",), ("later",)]
+    assert ("clean_extended_plays", 5) in rows_of(sizes, "table_name", "n_row")
+    for master in (master_tables.clean_plays(), master_tables.TRACK_CHURN):
+        table = master.table(warehouse)
+        assert rows_of(table.read()) == rows_of(master.build(PLAYS.read(warehouse)))
+        assert set(rows_of(spark.read.parquet(table.current_paths()[-1]), "listener_id")) == {(1,)}
+
+
+def test_an_update_refuses_files_that_name_their_uris_differently(inbox, warehouse):
+    files = inbox(plays_file(1, "a", track_uri=None), plays_file(2, "a", acme_track_uri="t:1"))
+    with pytest.raises(ValueError, match="acme_"):
+        update(files, warehouse)
+    assert files_under(warehouse) == []
 
 
 def test_audio_and_video_are_stored_apart(spark, awkward_dir, warehouse):

@@ -69,16 +69,13 @@ def test_only_a_table_measured_to_be_small_is_broadcast(spark):
 
     assert lookups.fits_broadcast(table(3))
     assert not lookups.fits_broadcast(table(65))
+    assert not lookups.fits_broadcast(table(33).select(F.array("text").alias("texts")))
 
 
-@pytest.mark.parametrize(
-    ("in_filter", "in_broadcast", "kept"), [(9, 9, [-1, 2]), (1, 9, [-1, 2]), (1, 1, [-1, 2, 3])]
-)
-def test_stored_rows_are_narrowed_as_far_as_the_batch_size_allows(
-    spark, monkeypatch, in_filter, in_broadcast, kept
-):
+@pytest.mark.parametrize(("in_filter", "broadcast_bytes"), [(9, 999), (1, 999), (1, 1)])
+def test_stored_rows_are_narrowed_at_any_batch_size(spark, monkeypatch, in_filter, broadcast_bytes):
     monkeypatch.setattr(merging, "MAX_LISTENERS_IN_FILTER", in_filter)
-    monkeypatch.setattr(merging, "MAX_LISTENERS_IN_BROADCAST", in_broadcast)
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", broadcast_bytes)
     stored = frame(spark, [play(listener=listener) for listener in (-1, 2, 3)])
     batch = frame(spark, [play(listener=listener) for listener in (-1, 2, 2, 7)])
-    assert [row[0] for row in rows_of(merging.of_listeners(stored, batch))] == kept
+    assert [row[0] for row in rows_of(merging.of_listeners(stored, batch))] == [-1, 2]

@@ -2,6 +2,7 @@
 
 import re
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -72,6 +73,16 @@ def test_many_upserts_are_folded_without_losing_the_batch_id(warehouse, pairs, m
     assert rows_of(table.read()) == [("0", 0), ("1", 0), ("2", 0), ("3", 0), ("same", 3)]
 
 
+def test_appends_stay_in_a_bounded_number_of_folders(warehouse, pairs, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PENDING_APPENDS", 2)
+    table = warehouse.table("t", SCHEMA)
+    for batch_id in range(7):
+        table.append(pairs(("a", batch_id)), batch_id)
+        assert len(table.current_paths()) <= 3
+    assert rows_of(table.read()) == [("a", batch_id) for batch_id in range(7)]
+    assert rows_of(table.read(after_batch=5)) == [("a", 6)]
+
+
 @pytest.mark.parametrize("declared", [SCHEMA, None])
 @pytest.mark.parametrize(
     ("columns", "problem"),
@@ -102,3 +113,10 @@ def test_scratch_lies_in_the_sessions_checkpoint_folder(spark):
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     paths = {scratch_path(spark, "step") for _ in range(2)}
     assert len(paths) == 2 and all(path.startswith(root) for path in paths)
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_path(SimpleNamespace(sparkContext=context, conf={}), "step")
