@@ -123,7 +123,6 @@ class DigestIndex:
             f"PARTITION (load_id = {load_id}) LOCATION {self._quoted(folder)}"
             for load_id, folder in loads.items()
         ]
-        self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
         self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(parts)}")
         return self.spark.table(name).where(F.col("load_id") <= max(loads)).drop("load_id")
 
