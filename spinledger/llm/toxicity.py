@@ -21,7 +21,7 @@ from spinledger.llm.frames import among, ids_and_texts, text_digest
 from spinledger.llm.text import SPACE, Ragged, characters, chunks
 from spinledger.session import materialize
 
-NGRAM_SIZES = (3, 4, 5)
+NGRAM_SIZES = (3, 4, 5, 6)
 BUCKET_BITS = 20
 
 # The G statistics up to which a link with the label is taken for chance, and from which for sure.

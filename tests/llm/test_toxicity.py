@@ -41,7 +41,7 @@ def test_the_score_is_a_softmax_over_the_mean_subword_vector(model):
     texts = pa.array([f"{prose(1, 600)} grumbwart"])
     buckets = np.concatenate([bag.values for bag in toxicity.subwords(texts)])
     words = texts[0].as_py().split()
-    assert len(buckets) == sum(max(len(word) + 3 - n, 0) for word in words for n in (3, 4, 5))
+    assert len(buckets) == sum(max(len(word) + 3 - n, 0) for word in words for n in (3, 4, 5, 6))
     mean_vector = model.embeddings[model.vector_of[buckets]].mean(axis=0)
     odds = np.exp(mean_vector @ model.output + model.bias)
     assert model.probabilities(texts)[0] == pytest.approx(odds[1] / odds.sum(), rel=1e-3)
