@@ -10,10 +10,9 @@ a longer prefix costs more index entries, but leaves fewer candidates to verify
    packed arrays to the task that owns a hash range, and get back the totals above one.
 3. Each document picks its prefix. One with too many shingles of its own drops out here.
 4. Prefixes are joined, pairs with enough matches are verified on their whole texts, and the links
-   are closed into components.
+   are closed into components. Pairs in a large family that is known to be connected are skipped.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -24,17 +23,26 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spinledger.llm.frames import block_count, ids_and_texts, spread_join, text_digest, without
+from spinledger.functions import quotient
+from spinledger.llm.frames import (
+    ROW_BYTES,
+    block_count,
+    ids_and_texts,
+    spread_join,
+    text_digest,
+    without,
+)
 from spinledger.llm.text import Ragged, chunks, shingles, words
 from spinledger.operators.graphs import connected_components
+from spinledger.operators.lookups import with_lookups
 from spinledger.session import materialize, shuffle_partitions
 
 PARITY_WORDS = 4
 
 _COUNTS = "block long, part long, tokens binary, counts binary"
 _PROFILE = (
-    "id long, size long, n_common long, matches long, parity array<long>, prefix array<long>, "
-    "text string"
+    "id long, representative long, size long, n_common long, matches long, parity array<long>, "
+    "prefix array<long>, frequencies array<float>, text string"
 )
 
 
@@ -44,19 +52,22 @@ class JaccardJoin:
 
     Words are separated by ASCII white space, and A-Z are lower-cased. A text with fewer words than
     ``width`` is one shingle. A null text or one without words has none and links with nothing, not
-    even its copies. Rows with a null ``doc_id`` are left out; rows that share an id are one
-    document, with the text whose digest is greatest. Other columns are ignored.
+    even its copies. Rows with a null ``doc_id`` are left out. Rows that share an id are one
+    document; should their texts differ, the last in byte order stands for them all. An empty table
+    gives no rows, and other columns are ignored.
 
     Only ``width`` and ``threshold`` affect results. ``max_matches`` bounds how far a prefix is
     lengthened, ``block_bytes`` the text that a task holds at once, and ``tile_size`` the index
-    entries of one shingle that meet in a task.
+    entries of one shingle that meet in a task. A shingle in more than ``crowd`` texts may mark a
+    large family.
     """
 
     width: int = 5
     threshold: float = 0.8
     max_matches: int = 6
     block_bytes: int = 8 * 2**20
-    tile_size: int = 256
+    tile_size: int = 1024
+    crowd: int = 16
 
     def __post_init__(self):
         if self.width < 1 or self.max_matches < 1 or not 0 < self.threshold <= 1:
@@ -65,25 +76,21 @@ class JaccardJoin:
     def components(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to.
 
-        A large family of near copies is not compared pair by pair. Its members are first compared
-        with the one document that leads each shingle's list. Then all candidates are verified
-        that could still join two components, so no link that matters is lost.
+        Every candidate is verified that could join two components, so no link that matters is lost.
         """
-        members, profiles = self._profile(docs)
-        entries = _index_entries(profiles)
-        leaders = entries.groupBy("token").agg(F.min("entry").alias("probe"))
-        with_leaders = spread_join(entries, leaders, ["token"], by="id")
-        first = connected_components(self._verify(self._candidates(with_leaders), profiles))
-
-        open_entries = _index_entries(_labelled(profiles.where(F.size("prefix") > 0), first))
-        links = self._verify(self._candidates(self._across_components(open_entries)), profiles)
-        found = materialize(links.select("source", "target"))
-        final = first if found.isEmpty() else connected_components(found.union(first))
-
-        classes = _labelled(profiles.select("id", "size"), final)
-        component = F.when(F.col("size") > 0, F.col("component")).otherwise(F.col("doc_id"))
-        return spread_join(members, classes, ["id"], by="doc_id").select(
-            "doc_id", F.col("size").alias("n_shingles"), component.alias("component_id")
+        profiles = self._profile(docs)
+        crowded, lists = self._long_lists(profiles)
+        families = self._families(profiles, crowded, lists)
+        links = self._verify(self._candidates(profiles, lists, families), profiles)
+        linked = connected_components(links.select("source", "target").union(families))
+
+        labelled = with_lookups(
+            profiles.select("id", "representative", "size"),
+            (linked.toDF("representative", "component"), ["representative"]),
+        )
+        component = F.when(F.col("size") > 0, F.coalesce("component", "representative"))
+        return labelled.select("id", "size", F.coalesce(component, "id")).toDF(
+            "doc_id", "n_shingles", "component_id"
         )
 
     def pairs(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -92,10 +99,11 @@ class JaccardJoin:
         Links have ``source < target``, ``n_shared`` and ``similarity``; members have ``doc_id`` and
         ``representative``. Links grow with the square of a family's size; components don't.
         """
-        members, profiles = self._profile(docs)
-        met = self._across_components(_index_entries(profiles))
-        links = self._verify(self._candidates(met), profiles)
-        return links, members.toDF("doc_id", "representative")
+        profiles = self._profile(docs)
+        _, lists = self._long_lists(profiles)
+        no_families = profiles.selectExpr("id", "id AS family").limit(0)
+        links = self._verify(self._candidates(profiles, lists, no_families), profiles)
+        return links, profiles.selectExpr("id AS doc_id", "representative")
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """The rows of each component's smallest id, and those without an id, with all columns."""
@@ -111,26 +119,32 @@ class JaccardJoin:
         parts = [words(pc.ascii_lower(chunk)) for _, chunk in chunks(texts)]
         return Ragged.stack([shingles(part, self.width).distinct() for part in parts])
 
-    def _profile(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Each ``doc_id`` with the ``id`` of its representative, and the profiles of those."""
+    def _profile(self, docs: DataFrame) -> DataFrame:
+        """One ``_PROFILE`` row per document."""
         docs = ids_and_texts(docs).where(F.col("doc_id").isNotNull())
-        size = F.octet_length("text").alias("size")
-        digests = materialize(docs.select("doc_id", text_digest().alias("digest"), size))
-        one_each = digests.groupBy("doc_id").agg(F.max("digest").alias("digest"))
-        firsts = materialize(one_each.groupBy("digest").agg(F.min("doc_id").alias("id")))
-        members = spread_join(one_each, firsts, ["digest"], by="doc_id").select("doc_id", "id")
-        copies = digests.drop("size").join(
-            firsts.withColumnRenamed("id", "doc_id"), ["doc_id", "digest"], "left_anti"
+        docs = docs.withColumn("digest", text_digest())
+        texts = materialize(
+            docs.groupBy("digest").agg(
+                F.min("doc_id").alias("representative"),
+                F.count("*").alias("n_copies"),
+                F.sum(F.octet_length("text") + ROW_BYTES).alias("n_bytes"),
+            )
         )
-
-        n_blocks = block_count(digests, F.col("size"), self.block_bytes)
+        n_blocks = block_count(texts, F.col("n_bytes"), self.block_bytes)
         n_blocks = max(n_blocks, shuffle_partitions(docs.sparkSession))
-        block = F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks))
-        blocks = without(docs, copies, digest=text_digest()).withColumn("block", block)
+        copied = texts.where("n_copies > 1").select("digest", "representative")
+        blocks = with_lookups(docs, (copied, ["digest"])).select(
+            F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)).alias("block"),
+            F.col("doc_id").alias("id"),
+            F.coalesce("representative", "doc_id").alias("representative"),
+            "text",
+        )
         counter = _ShingleCounter(part_bits=(n_blocks - 1).bit_length())
 
         def count_block(rows: pa.Table) -> pa.Table:
-            return counter.count(rows["block"][0].as_py(), self._sets(_one_per_id(rows)["text"]))
+            rows = _one_per_id(rows)
+            counted = rows["text"].filter(_is_representative(rows))
+            return counter.count(rows["block"][0].as_py(), self._sets(counted))
 
         def profile_block(rows: pa.Table, totals: pa.Table) -> pa.Table:
             rows = _one_per_id(rows)
@@ -141,7 +155,7 @@ class JaccardJoin:
         totals = counts.groupBy("part").applyInArrow(_ShingleCounter.add_up, _COUNTS)
         by_block = totals.withColumnRenamed("block", "asker").groupBy("asker")
         profiles = blocks.groupBy("block").cogroup(by_block).applyInArrow(profile_block, _PROFILE)
-        return members, materialize(profiles).withColumn("component", F.col("id"))
+        return materialize(profiles)
 
     def _profiles(
         self, rows: pa.Table, sets: Ragged, tokens: np.ndarray, frequencies: np.ndarray
@@ -153,110 +167,144 @@ class JaccardJoin:
         numerator, denominator = self._ratio
         n_common = sets.sums(frequencies > 1).astype(np.int64)
         least_overlap = np.maximum(-(-numerator * sets.sizes // denominator), 1)
-        may_link = n_common >= least_overlap
+        may_link = (n_common >= least_overlap) & _is_representative(rows)
         matches = np.zeros(len(rows), np.int64)
-        prefixes, parities = [None] * len(rows), [None] * len(rows)
+        prefixes, counts, parities = ([None] * len(rows) for _ in range(3))
         for row in np.flatnonzero(may_link):
             span = sets.span(row)
-            order = np.argsort(frequencies[span], kind="stable")[-n_common[row] :]
+            order = span.start + np.argsort(frequencies[span], kind="stable")[-n_common[row] :]
             slack = n_common[row] - least_overlap[row]
-            matches[row] = cheapest_matches(frequencies[span][order], slack, self.max_matches)
-            prefixes[row] = tokens[span][order[: slack + matches[row]]]
+            matches[row] = cheapest_matches(frequencies[order], slack, self.max_matches)
+            prefix = order[: slack + matches[row]]
+            prefixes[row], counts[row] = tokens[prefix], frequencies[prefix]
             parities[row] = _parity(sets.values[span])
-        numbers = pa.list_(pa.int64())
         return pa.table(
             {
-                "id": rows["doc_id"],
+                "id": rows["id"],
+                "representative": rows["representative"],
                 "size": sets.sizes,
                 "n_common": n_common,
                 "matches": matches,
-                "parity": pa.array(parities, numbers),
-                "prefix": pa.array(prefixes, numbers),
+                "parity": pa.array(parities, pa.list_(pa.int64())),
+                "prefix": pa.array(prefixes, pa.list_(pa.int64())),
+                "frequencies": pa.array(counts, pa.list_(pa.float32())),
                 "text": pc.if_else(may_link, rows["text"], None),
             }
         )
 
-    def _across_components(self, entries: DataFrame) -> DataFrame:
-        """Index entries that share a token but no component, each such pair once.
+    def _long_lists(self, profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The index entries of frequent shingles, and each such list's leader and ``n_tiles``."""
+        entries = _index_entries(profiles.withColumn("family", F.col("id")))
+        crowded = entries.where(F.col("frequency") > self.crowd)
+        n_tiles = F.ceil(F.count("*") / self.tile_size).alias("n_tiles")
+        lists = crowded.groupBy("token").agg(F.min("entry").alias("probe"), n_tiles)
+        return crowded, materialize(lists)
+
+    def _families(self, profiles: DataFrame, crowded: DataFrame, lists: DataFrame) -> DataFrame:
+        """The ``id`` of each document that links with a leader, and a ``family`` that it reaches.
 
-        Only the entries outside a token's largest component probe its list, so a family that is
-        already connected costs nothing. Long lists are cut into tiles for separate tasks.
+        This takes a few comparisons for each member of a large family, which the join would
+        otherwise have to compare pair by pair.
         """
-        entries = materialize(entries)
-        lists = (
-            entries.groupBy("token", "entry.component")
-            .count()
-            .groupBy("token")
-            .agg(F.sum("count").alias("total"), F.max(F.struct("count", "component")).alias("top"))
-            .where("top.count < total")
-            .select("token", "top.component", F.ceil(F.col("total") / self.tile_size))
-            .toDF("token", "largest", "n_tiles")
-        )
-        mixed = materialize(spread_join(entries, lists, ["token"], by="id"))
-        tiles = mixed.select("token", F.pmod(F.xxhash64("id"), "n_tiles").alias("tile"), "entry")
-        probes = mixed.where("entry.component <> largest").select(
-            "token",
-            F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)).alias("tile"),
-            "largest",
-            F.col("entry").alias("probe"),
+        texts = _texts(profiles)
+        leading = texts.join(lists.select("probe.id"), "id", "left_semi")
+        asked = (
+            with_lookups(crowded, (lists, ["token"]))
+            .where(self._may_reach_threshold())
+            .groupBy("entry.id")
+            .agg(F.collect_set("probe.id").alias("leaders"))
+            .join(texts, "id")
+            .select("id", "text", F.explode("leaders").alias("leader"))
         )
-        return probes.join(tiles, ["token", "tile"]).where(
-            "entry.component = largest OR entry.component < probe.component"
+        followers = materialize(
+            with_lookups(asked, (materialize(leading.toDF("leader", "other")), ["leader"]))
+            .where(self._compare(F.col("text"), F.col("other"))["links"])
+            .groupBy("id")
+            .agg(F.min("leader").alias("leader"))
         )
+        onward = with_lookups(followers, (followers.toDF("leader", "family"), ["leader"]))
+        return materialize(onward.select("id", F.coalesce("family", "leader").alias("family")))
 
-    def _candidates(self, met: DataFrame) -> DataFrame:
-        """The pairs of ``probe`` and ``entry`` whose prefixes match as often as both ask for.
+    def _candidates(self, profiles: DataFrame, lists: DataFrame, families: DataFrame) -> DataFrame:
+        """The pairs from different families whose prefixes match as often as both ask for.
 
-        Sizes, places and parity bits rule out only pairs that can't reach the threshold.
+        A long list is cut into tiles for separate tasks, and is not probed by the entries of its
+        leader's family, so a family that is already connected costs nothing.
         """
-        numerator, denominator = self._ratio
+
+        def with_family(rows: DataFrame) -> DataFrame:
+            labelled = with_lookups(rows, (families, ["id"]))
+            return labelled.withColumn("family", F.coalesce("family", "id"))
+
+        led = with_family(lists.select("token", "n_tiles", "probe.id"))
+        entries = with_lookups(
+            _index_entries(with_family(profiles.where("matches > 0").drop("text"))),
+            (led.selectExpr("token", "n_tiles", "family AS leading"), ["token"]),
+        ).fillna({"n_tiles": 1})
+        own_tile = F.pmod(F.xxhash64("entry.id"), "n_tiles").alias("tile")
+        every_tile = F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)).alias("tile")
         one, other = F.col("probe"), F.col("entry")
-        both_sizes = one["size"] + other["size"]
-        overlap = _ceil_div(numerator * both_sizes, numerator + denominator)
-        matches = F.least(one["matches"], other["matches"])
-        differences = sum(
-            F.bit_count(one["parity"][word].bitwiseXOR(other["parity"][word]))
-            for word in range(PARITY_WORDS)
-        )
-        possible = (one["id"] != other["id"]) & (differences <= both_sizes - 2 * overlap)
-        for side in (one, other):
-            possible &= side["n_common"] >= overlap
-            possible &= side["place"] < side["size"] - overlap + matches
         return (
-            met.where(possible)
+            entries.where(~other["family"].eqNullSafe(F.col("leading")))
+            .select("token", every_tile, "leading", other.alias("probe"))
+            .join(entries.select("token", own_tile, "entry"), ["token", "tile"])
+            .where((other["family"] == F.col("leading")) | (other["family"] < one["family"]))
+            .where(self._may_reach_threshold())
             .groupBy(
                 F.least(one["id"], other["id"]).alias("source"),
                 F.greatest(one["id"], other["id"]).alias("target"),
-                matches.alias("matches"),
+                F.least(one["matches"], other["matches"]).alias("matches"),
             )
             .count()
             .where("count >= matches")
             .select("source", "target")
         )
 
+    def _may_reach_threshold(self) -> Column:
+        """Whether sizes, places and parity bits still allow ``probe`` and ``entry`` to link."""
+        numerator, denominator = self._ratio
+        one, other = F.col("probe"), F.col("entry")
+        both_sizes = one["size"] + other["size"]
+        overlap = quotient(numerator * both_sizes - 1, numerator + denominator) + 1
+        differences = sum(
+            F.bit_count(one["parity"][word].bitwiseXOR(other["parity"][word]))
+            for word in range(PARITY_WORDS)
+        )
+        room = F.least(one["size"] - one["place"], other["size"] - other["place"])
+        return (
+            (F.least(one["n_common"], other["n_common"]) >= overlap)
+            & (room + F.least(one["matches"], other["matches"]) > overlap)
+            & (differences <= both_sizes - 2 * overlap)
+        )
+
+    def _compare(self, one: Column, other: Column) -> Column:
+        """``n_shared``, ``similarity`` and whether it ``links``, for two whole texts with words."""
+        numerator, denominator = self._ratio
+
+        @F.arrow_udf("n_shared long, similarity double, links boolean")
+        def compare(ones: pa.Array, others: pa.Array) -> pa.Array:
+            shared, union = np.zeros((2, len(ones)), np.int64)
+            for rows, chunk in chunks(ones):
+                left, right = self._sets(chunk), self._sets(others[rows])
+                shared[rows] = _overlaps(left, right)
+                union[rows] = left.sizes + right.sizes - shared[rows]
+            fields = [shared, shared / union, denominator * shared >= numerator * union]
+            return pa.StructArray.from_arrays(fields, ["n_shared", "similarity", "links"])
+
+        return compare(one, other)
+
     def _verify(self, candidates: DataFrame, profiles: DataFrame) -> DataFrame:
         """The candidates whose whole shingle sets reach the threshold."""
-        numerator, denominator = self._ratio
         pair = F.struct("source", "target").alias("pair")
         each_end = F.explode(F.array("source", "target")).alias("id")
         ends = materialize(candidates).select(pair, each_end)
-        texts = profiles.where(F.col("text").isNotNull()).select("id", "text")
-        both = spread_join(ends, texts, ["id"], by="pair").groupBy("pair")
-        both = both.agg(F.collect_list("text").alias("texts"))
-
-        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for rows, _ in chunks(batch["one"]):
-                    part = batch[rows]
-                    ones, others = self._sets(part["one"]), self._sets(part["other"])
-                    shared = _overlaps(ones, others)
-                    union = ones.sizes + others.sizes - shared
-                    columns = [part["source"], part["target"], shared, shared / union]
-                    links = pa.record_batch(columns, ["source", "target", "n_shared", "similarity"])
-                    yield links.filter(denominator * shared >= numerator * union)
-
-        return both.selectExpr("pair.*", "texts[0] AS one", "texts[1] AS other").mapInArrow(
-            compare, "source long, target long, n_shared long, similarity double"
+        return (
+            spread_join(ends, _texts(profiles), ["id"], by="pair")
+            .groupBy("pair")
+            .agg(F.collect_list("text").alias("texts"))
+            .select("pair", self._compare(F.col("texts")[0], F.col("texts")[1]).alias("found"))
+            .where("found.links")
+            .select("pair.*", "found.n_shared", "found.similarity")
         )
 
 
@@ -321,7 +369,12 @@ class _ShingleCounter:
 
 
 def _one_per_id(rows: pa.Table) -> pa.Table:
-    return rows.take(np.unique(rows["doc_id"].to_numpy(), return_index=True)[1])
+    order = pc.sort_indices(rows, [("id", "ascending"), ("text", "descending")]).to_numpy()
+    return rows.take(order[np.unique(rows["id"].to_numpy()[order], return_index=True)[1]])
+
+
+def _is_representative(rows: pa.Table) -> np.ndarray:
+    return rows["id"].to_numpy() == rows["representative"].to_numpy()
 
 
 def _parity(hashes: np.ndarray) -> np.ndarray:
@@ -337,19 +390,17 @@ def _overlaps(ones: Ragged, others: Ragged) -> np.ndarray:
     return np.array([len(np.intersect1d(*pair, assume_unique=True)) for pair in pairs], np.int64)
 
 
-def _ceil_div(dividend: Column, divisor: int) -> Column:
-    return F.call_function("div", dividend + (divisor - 1), F.lit(divisor))
+def _texts(profiles: DataFrame) -> DataFrame:
+    return profiles.where("matches > 0").select("id", "text")
 
 
 def _index_entries(profiles: DataFrame) -> DataFrame:
     """One row per prefix token. A list's least ``entry`` has the fewest rarer shingles."""
-    facts = ["id", "size", "n_common", "matches", "component", "parity"]
+    facts = ["id", "size", "n_common", "matches", "family", "parity"]
     place = (F.col("size") - F.col("n_common") + F.col("rank")).alias("place")
-    return profiles.select(*facts, F.posexplode("prefix").alias("rank", "token")).select(
-        "token", "id", F.struct(place, *facts).alias("entry")
+    tokens = F.posexplode(F.arrays_zip("prefix", "frequencies")).alias("rank", "shingle")
+    return profiles.select(*facts, tokens).select(
+        F.col("shingle.prefix").alias("token"),
+        F.col("shingle.frequencies").alias("frequency"),
+        F.struct(place, *facts).alias("entry"),
     )
-
-
-def _labelled(profiles: DataFrame, components: DataFrame) -> DataFrame:
-    joined = profiles.drop("component").join(components.toDF("id", "component"), "id", "left")
-    return joined.withColumn("component", F.coalesce("component", "id"))
