@@ -35,6 +35,7 @@ from spinledger.llm.frames import (
 from spinledger.llm.text import Ragged, chunks, shingles, words
 from spinledger.operators.graphs import connected_components
 from spinledger.operators.lookups import with_lookups
+from spinledger.operators.merging import union_all
 from spinledger.session import materialize, shuffle_partitions
 
 PARITY_WORDS = 4
@@ -133,7 +134,9 @@ class JaccardJoin:
         n_blocks = block_count(texts, F.col("n_bytes"), self.block_bytes)
         n_blocks = max(n_blocks, shuffle_partitions(docs.sparkSession))
         copied = texts.where("n_copies > 1").select("digest", "representative")
-        blocks = with_lookups(docs, (copied, ["digest"])).select(
+        copies = with_lookups(docs.drop("text"), (copied, ["digest"]))
+        # A copy's representative reaches its block as a row of its own, so no join moves the texts.
+        blocks = union_all([docs, copies.where("representative < doc_id")]).select(
             F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)).alias("block"),
             F.col("doc_id").alias("id"),
             F.coalesce("representative", "doc_id").alias("representative"),
@@ -142,8 +145,8 @@ class JaccardJoin:
         counter = _ShingleCounter(part_bits=(n_blocks - 1).bit_length())
 
         def count_block(rows: pa.Table) -> pa.Table:
-            rows = _one_per_id(rows)
-            counted = rows["text"].filter(_is_representative(rows))
+            members = _one_per_id(rows)
+            counted = members["text"].filter(_is_representative(members))
             return counter.count(rows["block"][0].as_py(), self._sets(counted))
 
         def profile_block(rows: pa.Table, totals: pa.Table) -> pa.Table:
@@ -369,8 +372,9 @@ class _ShingleCounter:
 
 
 def _one_per_id(rows: pa.Table) -> pa.Table:
-    order = pc.sort_indices(rows, [("id", "ascending"), ("text", "descending")]).to_numpy()
-    return rows.take(order[np.unique(rows["id"].to_numpy()[order], return_index=True)[1]])
+    by_id = rows.group_by("id", use_threads=False)
+    merged = by_id.aggregate([("representative", "min"), ("text", "max")])
+    return merged.rename_columns({"representative_min": "representative", "text_max": "text"})
 
 
 def _is_representative(rows: pa.Table) -> np.ndarray:

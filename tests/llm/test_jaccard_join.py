@@ -11,7 +11,7 @@ import pytest
 from spinledger.llm.jaccard_join import JaccardJoin, cheapest_matches
 from spinledger.llm.queries import near_copy_components, read_table
 from tests.llm.corpus import BLANK_TEXTS, documents, edited, prose
-from tests.support import rows_of
+from tests.support import rows_of, session_settings
 
 
 def shingle_set(text, width):
@@ -56,10 +56,12 @@ def awkward_rows():
     return [*rows, *rows[:20], (None, base)]
 
 
-def test_components_are_those_of_all_pairs(spark):
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_components_are_those_of_all_pairs(spark, broadcast_limit):
     rows = awkward_rows()
     join = JaccardJoin(width=4, threshold=0.85, block_bytes=2**16, tile_size=8)
-    assert rows_of(join.components(documents(spark, rows))) == all_components(rows, 4, 0.85)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        assert rows_of(join.components(documents(spark, rows))) == all_components(rows, 4, 0.85)
 
 
 @pytest.mark.parametrize("width, threshold", [(1, 0.5), (5, 0.8)])

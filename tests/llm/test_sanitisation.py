@@ -7,10 +7,12 @@ import hashlib
 import random
 import re
 
+import pytest
+
 from spinledger.llm.queries import personal_data_spans
 from spinledger.llm.sanitisation import Sanitiser
 from tests.llm.corpus import BLANK_TEXTS, documents, ordered, prose
-from tests.support import rows_of
+from tests.support import rows_of, session_settings
 
 
 def digits_of(value):
@@ -57,7 +59,8 @@ def test_entities_are_those_of_the_plain_patterns(spark, tmp_path):
         assert (*found, base) == plain_summary(text), doc_id
 
 
-def test_revealing_terms_are_generalised_or_removed_and_nothing_else_changes(spark):
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_only_revealing_terms_are_generalised_or_removed(spark, broadcast_limit):
     # Only Ann's documents have 'Quillby', 'Zyxford' and the stem 'zyx'; 'qui' is common.
     # 'harbour' is in all of hers but also in others, and 'lighthouse' in only one text.
     cases = [
@@ -76,8 +79,9 @@ def test_revealing_terms_are_generalised_or_removed_and_nothing_else_changes(spa
         *[(f"A quiet harbour, {prose(n, 5)}",) * 2 for n in range(40)],
     ]
     rows = [*[(n, *case) for n, case in enumerate(cases)], (None, *cases[1]), (1, *cases[1])]
-    sanitised = Sanitiser().sanitise(documents(spark, [row[:2] for row in rows]))
-    assert rows_of(sanitised, "doc_id", "text") == ordered((n, after) for n, _, after in rows)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        sanitised = Sanitiser().sanitise(documents(spark, [row[:2] for row in rows]))
+        assert rows_of(sanitised, "doc_id", "text") == ordered((n, after) for n, _, after in rows)
 
 
 def test_the_threshold_is_a_share_of_the_entitys_information(spark):
