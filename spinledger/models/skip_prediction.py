@@ -1,4 +1,4 @@
-"""How likely a play is to be skipped, judged by what is known when it starts."""
+"""How likely a play is to be skipped, from what is known when it starts."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

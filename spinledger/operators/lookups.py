@@ -18,7 +18,7 @@ def with_lookups(rows: DataFrame, *lookups: tuple[DataFrame, Sequence[str]]) ->
 
     A table is broadcast only after it was measured to be small. Otherwise the rows of hot keys,
     null among them, are salted over several tasks. Adaptive execution alone isn't enough here: it
-    judges by compressed bytes, and a billion copies of one play compress to almost nothing.
+    goes by compressed bytes, and a billion copies of one play compress to almost nothing.
     """
     joined, columns = rows, list(rows.columns)
     checks = [partial(fits_broadcast, table) for table, _ in lookups]

@@ -7,6 +7,7 @@ class Folder:
     """A folder on a local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._jvm = spark._jvm
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -26,8 +27,12 @@ class Folder:
         """The names of the folder's direct children; none if it doesn't exist."""
         if not self.exists():
             return []
-        statuses = self._system.listStatus(self._path)
-        return [statuses[i].getPath().getName() for i in range(len(statuses))]
+        # One text for the whole listing spares two calls into the JVM for every child.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(
+            self._system.listStatus(self._path)
+        )
+        listing = getattr(self._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
+        return [path.rpartition("/")[2] for path in listing.mkString("\0").split("\0") if path]
 
     def uri(self) -> str:
         """The absolute path with its file system's scheme."""
