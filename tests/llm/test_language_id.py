@@ -11,7 +11,6 @@ from spinledger.llm import language_id
 from spinledger.llm.language_id import ORDER, SYMBOL_BITS, KneserNey
 from spinledger.llm.queries import document_languages, read_table
 from tests.llm.corpus import BLANK_TEXTS, documents, prose
-from tests.support import rows_of
 
 # The syllables of made-up languages; the first two share their letters.
 SYLLABLES = {"aa": "ka lo mi ne su", "bb": "ak ol im en us kl", "cc": "да ло ми 語 𐐨"}
