@@ -125,39 +125,39 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
 
 
 def _frequent_sets(urls: DataFrame, least: float, mining: Mining) -> DataFrame:
-    """The sets of ``tokens`` that FP-growth finds in at least ``least`` bad URLs, rarest first."""
+    """The sets of ``tokens`` that FP-growth finds in at least ``least`` bad URLs."""
     occurrences = urls.select("*", F.explode(tokens_of(F.col("url"))).alias("token"))
     frequent = materialize(
         occurrences.groupBy("token")
         .agg(F.sum("n_bad").alias("in_bad"), F.sum("n_all").alias("in_all"))
         .where(F.col("in_bad") >= least)
     )
+    # An item starts with its token's count, so that sorting a set puts its rarest token first.
     item = F.format_string("%019d %s", "in_all", "token").alias("item")
     telling = F.struct(F.col("in_bad") / F.col("in_all"), item)
     basket = F.slice(F.sort_array(F.collect_list(telling), False)["item"], 1, mining.basket_size)
-    baskets = materialize(
-        _repeated(
-            occurrences.where("n_bad > 0")
-            .join(_broadcast_if_few(frequent), "token")
-            .groupBy("url", "n_bad")
-            .agg(basket.alias("items")),
-            "n_bad",
-        ).select("items")
+    per_url = (
+        occurrences.where("n_bad > 0")
+        .join(_broadcast_if_few(frequent), "token")
+        .groupBy("url", "n_bad")
+        .agg(basket.alias("items"))
     )
+    itemsets = baskets = materialize(_repeated(per_url, "n_bad").select("items"))
     if n_baskets := baskets.count():
         n_tasks = shuffle_partitions(urls.sparkSession)
         growth = FPGrowth(minSupport=(least - 1e-6) / n_baskets, numPartitions=n_tasks)
-        baskets = growth.fit(baskets).freqItemsets
+        itemsets = growth.fit(baskets).freqItemsets
     tokens = F.transform(F.sort_array("items"), lambda item: F.substring_index(item, " ", -1))
-    short = baskets.where(F.size("items") <= mining.max_length)
+    short = itemsets.where(F.size("items") <= mining.max_length)
     return materialize(short.select(tokens.alias("tokens")))
 
 
-def _repeated(rows: DataFrame, times: str, run: int = 100) -> DataFrame:
-    """Each row ``times`` times. A very common row is dealt out to all tasks in short runs first."""
-    runs = rows.withColumn("left", F.explode(F.sequence(times, F.lit(1), F.lit(-run))))
+def _repeated(rows: DataFrame, times: str) -> DataFrame:
+    """Each row ``times`` times. A very common row is first dealt out to all tasks in short runs."""
+    run = F.ceil(F.sqrt(times))
+    runs = rows.withColumn("left", F.explode(F.sequence(times, F.lit(1), -run)))
     runs = runs.repartition("url", "left")
-    return runs.withColumn("left", F.explode(F.sequence(F.lit(1), F.least("left", F.lit(run)))))
+    return runs.withColumn("left", F.explode(F.sequence(F.lit(1), F.least("left", run))))
 
 
 def _broadcast_if_few(rows: DataFrame) -> DataFrame:
