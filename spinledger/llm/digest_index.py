@@ -96,8 +96,9 @@ class DigestIndex:
             F.struct("*").alias("row"),
         )
         repeat = F.row_number().over(Window.partitionBy("identity").orderBy("identity"))
-        once = rows.withColumn("repeat", repeat).where("repeat = 1")
-        return once.join(keepers, "identity", "left_semi").select("row.*")
+        # An inner join leaves the rows partitioned as the window needs them; a semi-join wouldn't.
+        kept = rows.join(keepers, "identity").withColumn("repeat", repeat)
+        return kept.where("repeat = 1").select("row.*")
 
     def _loads(self) -> dict[int, str]:
         """The folders of the complete loads."""
@@ -135,4 +136,4 @@ class DigestIndex:
 
 def _identity(doc_id: Column, text_hash: Column) -> Column:
     """A join key in which null ids are equal."""
-    return F.struct(doc_id.alias("doc_id"), text_hash.alias("text_hash")).alias("identity")
+    return F.concat_ws(":", doc_id, text_hash).alias("identity")

@@ -80,3 +80,10 @@ def test_empty_loads_leave_an_empty_index(spark, index):
     for load_id in range(2):
         assert index.deduplicate(documents(spark, []), load_id).isEmpty()
     assert index.entries().isEmpty()
+
+
+def test_whole_rows_are_shuffled_once(spark, index):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = index.deduplicate(documents(spark, [(1, "a"), (1, "a"), (2, "a")]), load_id=0)
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 2 and rows_of(kept, "doc_id") == [(1,)]
