@@ -148,18 +148,22 @@ def _all_subwords(texts: pa.Array) -> Ragged:
 
 def _evidence(texts: pa.ChunkedArray, toxic: np.ndarray) -> np.ndarray:
     """From 0 to 1, how surely and how exclusively each bucket's presence marks a toxic text."""
-    present = np.zeros((2, 2**BUCKET_BITS))
+    n_texts = np.zeros((2, 2**BUCKET_BITS), np.int32)
     for rows, chunk in chunks(texts):
         bag = _all_subwords(chunk).distinct()
         cells = np.repeat(toxic[rows] << BUCKET_BITS, bag.sizes) + bag.values
-        np.add.at(present.reshape(-1), cells, 1.0)
+        np.add.at(n_texts.reshape(-1), cells, np.int32(1))
+    recurring = np.flatnonzero(n_texts[1] > 1)
+    present, evidence = n_texts[:, recurring], np.zeros(2**BUCKET_BITS, np.float32)
     per_label = np.bincount(toxic, minlength=2)[:, None]
     rates, g_statistic = per_label / max(len(toxic), 1), 0
     for observed in (present, per_label - present):
         expected = observed.sum(axis=0) * rates
         g_statistic += 2 * (observed * np.log((observed + 1e-9) / (expected + 1e-9))).sum(axis=0)
     purity = (present[1] + rates[1]) / (present.sum(axis=0) + 1)
-    return np.interp(g_statistic, SIGNIFICANCE_RAMP, (0, 1)) * purity**4 * (purity > rates[1])
+    certainty = np.interp(g_statistic, SIGNIFICANCE_RAMP, (0, 1))
+    evidence[recurring] = certainty * purity**4 * (purity > rates[1])
+    return evidence
 
 
 def _bags(texts: pa.ChunkedArray, vector_of: np.ndarray) -> tuple[Ragged, np.ndarray]:
