@@ -1,11 +1,16 @@
 """Expressions over text that should hold exactly one JSON value."""
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from spinledger.functions import ColumnOrName, applied_to, as_column
 
+NESTED_MARK = " (nested)"
+
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -16,6 +21,10 @@ def parse_document(text: ColumnOrName, data_type: DataType) -> Column:
     text as the first of two elements of an outer array closes both gaps in a single parse. A seal
     follows that array, to show that the text didn't close it early: no text holds its own hash.
     """
+    return applied_to(as_column(text), lambda whole: _parse_sealed(whole, data_type))
+
+
+def _parse_sealed(text: Column, data_type: DataType) -> Column:
     seal = F.xxhash64(text).cast("string")
     sealed = F.from_json(
         F.concat(F.lit('{"pair":['), text, F.lit(',null],"seal":"'), seal, F.lit('"}')),
@@ -36,6 +45,22 @@ def parse_records(text: ColumnOrName, record_type: DataType) -> Column:
     return applied_to(records, lambda parsed: F.when(F.forall(parsed, F.isnotnull), parsed))
 
 
+def mark_nested(text: ColumnOrName, names: Iterable[str]) -> Column:
+    """The text with ``NESTED_MARK`` after each of ``names`` whose value is an object or an array.
+
+    ``from_json`` would hand such a value to a text field as its JSON; now the field is absent. No
+    string is changed, since within a string the quote after the name would be escaped.
+    """
+    any_name = "|".join(map(re.escape, names))
+    end_of_name = rf'"(?=\s*+:\s*+[\[{{])(?<="(?:{any_name})")'
+    return F.regexp_replace(text, end_of_name, f'{NESTED_MARK}"')
+
+
+def unmarked(value: Column) -> Column:
+    """A nested value that was read as JSON text, without the marks of :func:`mark_nested`."""
+    return F.replace(value, F.lit(f'{NESTED_MARK}":'), F.lit('":'))
+
+
 def members(record: ColumnOrName) -> Column:
     """The ``(key, value)`` entries of an object read as a map; of a repeated name, the last."""
     entries, names = F.reverse(F.map_entries(record)), F.reverse(F.map_keys(record))

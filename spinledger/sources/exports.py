@@ -1,6 +1,7 @@
 """The three kinds of JSON file in an export, and the typed rows that they hold.
 
 Fields are read as text and typed afterwards, so a bad value costs that value and not its file.
+An object or an array is such a value in every declared field, text fields included.
 """
 
 from collections.abc import Callable
@@ -12,7 +13,14 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from spinledger import schemas
 from spinledger.functions import applied_to, evaluated_once
-from spinledger.functions.json_text import members, parse_document, parse_records
+from spinledger.functions.json_text import (
+    NESTED_MARK,
+    mark_nested,
+    members,
+    parse_document,
+    parse_records,
+    unmarked,
+)
 from spinledger.functions.parsing import read_json_as
 from spinledger.schemas import DELIVERY, LISTENER
 
@@ -44,13 +52,17 @@ def with_uri_prefix(fields: StructType, uri_prefix: str) -> StructType:
     return schemas.struct(**{prefixed.get(f.name, f.name): f.dataType for f in fields})
 
 
+def _parse_flat_records(text: str, fields: StructType) -> Column:
+    return parse_records(mark_nested(text, fields.names), schemas.as_text(fields))
+
+
 def _parse_plays(text: str, uri_prefix: str = "") -> Column:
-    delivered = schemas.as_text(with_uri_prefix(schemas.PLAY, uri_prefix))
-    return parse_records(text, delivered).cast(ArrayType(schemas.as_text(schemas.PLAY)))
+    records = _parse_flat_records(text, with_uri_prefix(schemas.PLAY, uri_prefix))
+    return records.cast(ArrayType(schemas.as_text(schemas.PLAY)))
 
 
 def _parse_basic_plays(text: str) -> Column:
-    return parse_records(text, schemas.as_text(schemas.BASIC_PLAY))
+    return _parse_flat_records(text, schemas.BASIC_PLAY)
 
 
 def _parse_library(text: str) -> Column:
@@ -65,7 +77,8 @@ def _parse_library(text: str) -> Column:
         return F.when(document.isNotNull(), F.struct(*sections))
 
     outline = schemas.struct(**dict.fromkeys(schemas.LIBRARY.names, ArrayType(schemas.TEXT)))
-    return applied_to(parse_document(text, outline), typed)
+    fields = [name for entry in schemas.LIBRARY_ENTRIES.values() for name in entry.names]
+    return applied_to(parse_document(mark_nested(text, fields), outline), typed)
 
 
 # The folders and file names that exports use.
@@ -91,8 +104,12 @@ def uri_prefix_in(files: DataFrame) -> str:
 
 def open_history(value_type: DataType = schemas.TEXT) -> FileKind:
     """Play history with each record as a map, so that fields nobody declared are kept."""
-    record = MapType(schemas.TEXT, value_type)
-    return replace(EXTENDED, parse=lambda text: parse_records(text, record))
+
+    def parse(text: str) -> Column:
+        marked = mark_nested(text, schemas.PLAY.names) if value_type == schemas.TEXT else text
+        return parse_records(marked, MapType(schemas.TEXT, value_type))
+
+    return replace(EXTENDED, parse=parse)
 
 
 def parse_files(files: DataFrame, kind: FileKind) -> DataFrame:
@@ -132,10 +149,9 @@ def open_play_rows(parsed: DataFrame) -> DataFrame:
     That column lists the undeclared non-null members as sorted 'name=value' texts, so a new export
     version changes neither the table's schema nor this code.
     """
-    extras = F.filter(
-        "members", lambda m: m["value"].isNotNull() & ~m["key"].isin(schemas.PLAY.names)
-    )
-    listed = F.transform(extras, lambda m: F.concat(m["key"], F.lit("="), m["value"]))
+    declared = [name + mark for name in schemas.PLAY.names for mark in ("", NESTED_MARK)]
+    extras = F.filter("members", lambda m: m["value"].isNotNull() & ~m["key"].isin(declared))
+    listed = F.transform(extras, lambda m: F.concat(m["key"], F.lit("="), unmarked(m["value"])))
     return (
         _records(parsed)
         .withColumn("members", members("record"))
