@@ -53,20 +53,21 @@ def _of_first_copies(plays: DataFrame, ledger: PlayLedger, table: Table, apply:
     return LiveTable(plays.select(*schemas.RAW_PLAYS.names), table, apply_to_new)
 
 
-def raw_plays(files: DataFrame, warehouse: Warehouse, uri_prefix: str = "") -> LiveTable:
+def raw_plays(files: DataFrame, warehouse: Warehouse, uri_prefix: str | None = "") -> LiveTable:
     """Merge the plays of arriving history files into the raw table, and report malformed files.
 
     The table itself remembers which plays were seen, so a replayed batch adds nothing.
-    ``uri_prefix`` is that of :func:`~spinledger.sources.exports.with_uri_prefix`.
+    ``uri_prefix`` is that of :func:`~spinledger.sources.exports.with_uri_prefix`; with None, it is
+    read off each batch's files.
     """
 
-    def merge(parsed: DataFrame, _batch_id: int) -> None:
-        with cached(parsed):
+    def merge(batch: DataFrame, _batch_id: int) -> None:
+        prefix = exports.uri_prefix_in(batch) if uri_prefix is None else uri_prefix
+        with cached(exports.parse_files(batch, exports.prefixed_history(prefix))) as parsed:
             journal.report_malformed(warehouse, parsed)
             PLAYS.merge(warehouse, exports.play_rows(parsed))
 
-    parsed_files = exports.parse_files(files, exports.prefixed_history(uri_prefix))
-    return LiveTable(parsed_files, PLAYS.table(warehouse), merge)
+    return LiveTable(files.where(exports.EXTENDED.matches()), PLAYS.table(warehouse), merge)
 
 
 def enriched_plays(

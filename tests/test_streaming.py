@@ -116,3 +116,10 @@ def test_a_watched_inbox_reads_each_file_once_although_names_repeat(spark, tmp_p
     assert stored_titles() == "ab"
     reported = journal.malformed_files(warehouse).read()
     assert rows_of(reported, "file_name") == [("Streaming_History_Video.json",)]
+
+
+def test_a_stream_can_read_the_uri_prefix_off_its_files(spark, tmp_path, warehouse):
+    root = tmp_path / "inbox"
+    put(root / "1/1/extended_stream_history/Streaming_History.json", [{"acme_track_uri": "t:1"}])
+    live = live_tables.raw_plays(watch_inbox(spark, str(root)), warehouse, uri_prefix=None)
+    assert rows_of(live.catch_up(), "track_uri") == [("t:1",)]
