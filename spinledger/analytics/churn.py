@@ -70,6 +70,11 @@ def _latest_month(plays: DataFrame) -> Column:
     return plays.select(month_number(F.max("ts"))).scalar()
 
 
+def snapshot_month(plays: DataFrame) -> str | None:
+    """The 'yyyy-MM' in which :func:`monthly_snapshot` ends by default; None if it has no rows."""
+    return music_plays(plays).select(month_label(month_number(F.max("ts")))).first()[0]
+
+
 def monthly_snapshot(
     plays: DataFrame, as_of: str | None = None, subject: Sequence[str] = ("artist_name",)
 ) -> DataFrame:

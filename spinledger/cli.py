@@ -59,6 +59,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--delivery", type=int, help="the single export's number, higher if newer")
     load.add_argument("--warehouse", required=True, help="folder of the stored tables")
     load.add_argument("--offset-minutes", type=int, default=DEFAULT_OFFSET_MINUTES)
+    load.add_argument("--settings", help="Parquet table of listener_id and utc_timezone")
     load.add_argument("--uri-prefix", help="text before track_uri; by default, as in the files")
     load.add_argument("--start-from", help="folder of the listener's earlier raw tables as CSV")
     load.add_argument("--history-from", help="folder of their earlier table_history_*.json files")
@@ -103,7 +104,8 @@ def _update(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.history_from:
         documents = journal.read_history_files(spark, options.history_from, options.listener)
         journal.adopt_history(documents, warehouse)
-    return update(files, warehouse, options.offset_minutes, options.uri_prefix, starts)
+    settings = spark.read.parquet(options.settings) if options.settings else None
+    return update(files, warehouse, options.offset_minutes, options.uri_prefix, starts, settings)
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

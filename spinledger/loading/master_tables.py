@@ -1,7 +1,7 @@
 """The master tables, which are rebuilt from the raw plays."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -87,7 +87,16 @@ def enriched_plays(
 def churn_snapshot(as_of: str | None = None) -> MasterTable:
     """The monthly artist statuses through ``as_of``, idle months included."""
     build = partial(churn.monthly_snapshot, as_of=as_of)
-    return MasterTable("churn_snapshot", schemas.CHURN_SNAPSHOT, build, is_personal=False)
+    return MasterTable("churn_snapshot", schemas.CHURN_SNAPSHOT, build, is_personal=bool(as_of))
+
+
+def in_own_offsets(table: MasterTable, settings: DataFrame, default_minutes: int) -> MasterTable:
+    """A table whose offset is the column ``OWN_OFFSET``, made to look that up in ``settings``."""
+
+    def build(plays: DataFrame) -> DataFrame:
+        return table.build(cleaning.with_own_offsets(plays, settings, default_minutes))
+
+    return replace(table, build=build)
 
 
 # Ordered tables are range-partitioned by their whole sort key, so a large listener spans files.

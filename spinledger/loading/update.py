@@ -6,13 +6,18 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spinledger.analytics import churn
+from spinledger.analytics.cleaning import OWN_OFFSET
 from spinledger.functions.clock import DEFAULT_OFFSET_MINUTES
 from spinledger.loading import basic_history, deliveries, journal, master_tables
+from spinledger.loading.master_tables import MasterTable
 from spinledger.loading.raw_tables import PLAYS, SAVED
+from spinledger.operators.merging import of_listeners
 from spinledger.schemas import LISTENER, OWNER
 from spinledger.session import materialize
 from spinledger.sources import csv_tables, exports
 from spinledger.sources.folders import Folder
+from spinledger.sources.inputs import settings_table
 from spinledger.sources.tables import Warehouse
 
 
@@ -22,13 +27,19 @@ def update(
     offset_minutes: int = DEFAULT_OFFSET_MINUTES,
     uri_prefix: str | None = None,
     starts: Mapping[str, DataFrame] | None = None,
+    settings: DataFrame | None = None,
 ) -> DataFrame:
     """Load the waiting deliveries, bring the master tables up to date and return their sizes.
 
     ``uri_prefix`` is that of :func:`~spinledger.sources.exports.with_uri_prefix`; unless given, it
     is read off the waiting files. ``starts`` has, by table name, rows from before any delivery.
     They are merged into the raw tables whenever they are given.
+
+    ``settings`` has at most one ``utc_timezone`` per listener. It is stored and holds until that
+    listener is given another. ``offset_minutes`` serves those who have no valid one.
     """
+    if settings is not None:
+        _store_settings(settings, warehouse)
     starts = starts or {}
     waiting = deliveries.waiting_deliveries(files, warehouse)
     is_idle = waiting.isEmpty()
@@ -45,12 +56,24 @@ def update(
     return _publish_changes(warehouse, offset_minutes)
 
 
+def _store_settings(settings: DataFrame, warehouse: Warehouse) -> None:
+    """Write only the settings that differ from the stored ones, so that no one else is rebuilt."""
+    table = settings_table(warehouse)
+    given = settings.to(table.schema).distinct()
+    if not given.groupBy(LISTENER).count().where("count > 1").isEmpty():
+        raise ValueError("The settings give a listener more than one time zone.")
+    changed = materialize(given.subtract(table.read()))
+    if not changed.isEmpty():
+        table.upsert(changed)
+
+
 def _publish_changes(warehouse: Warehouse, offset_minutes: int) -> DataFrame:
     """Rebuild the master rows of the listeners in raw writes that weren't published yet.
 
     The first publication, and one with another offset, rebuilds everything.
     """
     raw_tables = [target.table(warehouse) for target in deliveries.RAW_TABLES]
+    raw_tables.append(settings_table(warehouse))
     writes = [path for table in raw_tables for path in table.current_paths()]
     published, changed = warehouse.table("logs/published"), None
     last = published.read().first() if published.exists() else None
@@ -67,11 +90,9 @@ def _publish_changes(warehouse: Warehouse, offset_minutes: int) -> DataFrame:
 
 def _publish(warehouse: Warehouse, offset_minutes: int, changed: DataFrame | None) -> DataFrame:
     """Build the master tables, then put the history into the audit table and freshness output."""
-    saved = [SAVED[section].read(warehouse) for section in ("artists", "albums")]
     tables = [
-        master_tables.clean_plays(offset_minutes),
-        master_tables.enriched_plays(*saved, offset_minutes),
-        master_tables.churn_snapshot(),
+        *_play_tables(warehouse, offset_minutes),
+        _snapshot(warehouse, changed),
         *master_tables.REPORTS,
     ]
     try:
@@ -82,6 +103,27 @@ def _publish(warehouse: Warehouse, offset_minutes: int, changed: DataFrame | Non
         journal.publish_freshness(logged, warehouse)
 
 
+def _play_tables(warehouse: Warehouse, offset_minutes: int) -> list[MasterTable]:
+    """The clean and the enriched plays, in each listener's own local time if any is stored."""
+    saved = [SAVED[section].read(warehouse) for section in ("artists", "albums")]
+    settings = settings_table(warehouse)
+    offset = F.col(OWN_OFFSET) if settings.exists() else offset_minutes
+    tables = [master_tables.clean_plays(offset), master_tables.enriched_plays(*saved, offset)]
+    if not settings.exists():
+        return tables
+    return [master_tables.in_own_offsets(each, settings.read(), offset_minutes) for each in tables]
+
+
+def _snapshot(warehouse: Warehouse, changed: DataFrame | None) -> MasterTable:
+    """The churn snapshot. Only a play in a new month adds rows for the unchanged listeners."""
+    whole = master_tables.churn_snapshot()
+    if changed is None:
+        return whole
+    stored = whole.table(warehouse).read().select(F.max("year_month")).first()[0]
+    latest = churn.snapshot_month(of_listeners(PLAYS.read(warehouse), changed))
+    return master_tables.churn_snapshot(stored) if stored and (latest or "") <= stored else whole
+
+
 def starts_from_csv(spark: SparkSession, folder: str, listener_id: int) -> dict[str, DataFrame]:
     """``starts`` for a listener who so far kept their raw tables as ``<table name>.csv``."""
     starts = {}

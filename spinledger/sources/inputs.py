@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spinledger.schemas import INPUT_TABLES, LIBRARY_ENTRIES, OWNER, RAW_PLAYS, struct
+from spinledger.schemas import INPUT_TABLES, LIBRARY_ENTRIES, LISTENER, OWNER, RAW_PLAYS, struct
 from spinledger.sources.exports import library_entries
 from spinledger.sources.folders import Folder
-from spinledger.sources.tables import Warehouse, no_rows
+from spinledger.sources.tables import Table, Warehouse
 
 # Where a warehouse keeps what a data folder has as extended_plays, library_documents and run_logs.
 RAW_PLAYS_TABLE = "extended_stream_table"
@@ -49,10 +49,16 @@ def read_run_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "run_logs")
 
 
+def settings_table(warehouse: Warehouse) -> Table:
+    """The latest settings that an update was given for each listener."""
+    schema = INPUT_TABLES["listener_settings"]
+    return warehouse.table("raw/listener_settings", schema, key=[LISTENER])
+
+
 def read_settings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listeners' settings; a warehouse has none unless that table is put into its folder."""
+    """The listeners' settings in a data folder, or those stored in it if it is a warehouse."""
     if _is_loaded(spark, data_dir, "listener_settings"):
-        return no_rows(spark, INPUT_TABLES["listener_settings"])
+        return settings_table(Warehouse(spark, data_dir)).read()
     return read_input(spark, data_dir, "listener_settings")
 
 

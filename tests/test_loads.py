@@ -27,13 +27,15 @@ from spinledger.operators.merging import union_all
 from spinledger.plans import loads, monitoring, publishing
 from spinledger.plans.statements import duckdb_sql
 from spinledger.schemas import TRACK
-from spinledger.sources.inputs import read_input, read_plays
+from spinledger.sources import exports
+from spinledger.sources.inputs import read_input, read_plays, read_settings
 from tests.support import (
     assert_matches_sql,
     frame,
     play,
     rows_of,
     run_sql,
+    small_frame,
     stop_before_writing,
     write_table,
 )
@@ -286,6 +288,58 @@ def test_starting_rows_are_kept_and_an_update_writes_only_what_changed(spark, in
         assert set(rows_of(spark.read.parquet(table.current_paths()[-1]), "listener_id")) == {(1,)}
 
 
+def test_an_update_keeps_own_offsets_and_rebuilds_whom_they_concern(spark, inbox, warehouse):
+    def settings(*rows):
+        return small_frame(spark, "listener_id utc_timezone", rows)
+
+    def last_written(master):
+        return spark.read.parquet(master.table(warehouse).current_paths()[-1])
+
+    def assert_published(*offsets):
+        plays = PLAYS.read(warehouse)
+        expected = union_all(
+            master_tables.clean_plays(offset).build(plays.where(F.col("listener_id") == listener))
+            for listener, offset in enumerate(offsets, 1)
+        )
+        assert rows_of(clean.table(warehouse).read()) == rows_of(expected)
+        assert rows_of(snapshot.table(warehouse).read()) == rows_of(snapshot.build(plays))
+
+    clean, snapshot = master_tables.clean_plays(), master_tables.churn_snapshot()
+    starts = {PLAYS.name: frame(spark, [play("2024-03-01"), play("2024-01-01", listener=2)])}
+    update(inbox(), warehouse, 60, starts=starts, settings=settings((1, "-3 hours"), (2, "?")))
+    assert_published(-180, 60)
+
+    update(inbox(), warehouse, 60, settings=settings((1, "-3 hours"), (2, "+5.5 hours")))
+    assert_published(-180, 330)
+    for master in (clean, snapshot):
+        assert set(rows_of(last_written(master), "listener_id")) == {(2,)}
+
+    update(inbox(), warehouse, 60, starts={PLAYS.name: frame(spark, [play("2024-05-01")])})
+    assert_published(-180, 330)
+    with pytest.raises(ValueError, match="more than one time zone"):
+        update(inbox(), warehouse, settings=settings((1, "+1 hours"), (1, "+2 hours")))
+    assert rows_of(read_settings(spark, warehouse.root)) == [(1, "-3 hours"), (2, "+5.5 hours")]
+
+
+def test_objects_and_arrays_are_no_text(inbox):
+    title, nested = '[Intro] "track_uri": {', {"track_uri": [1, 2], "platform": {"platform": []}}
+    library = {"artists": [{"name": ["x"], "uri": "[1]"}]}
+    files = inbox(
+        plays_file(1, [title], tags={"ts": []}, **nested),
+        basic_file(1, [{}, "{}"]),
+        delivered(1, "metadata", "YourLibrary.json", library),
+    )
+    plays = exports.play_rows(exports.parse_files(files, exports.EXTENDED))
+    assert rows_of(plays, TRACK, *nested) == [(title, None, None)]
+    plays = exports.open_play_rows(exports.parse_files(files, exports.open_history()))
+    assert rows_of(plays, TRACK, *nested) == [(title, None, None)]
+    assert plays.first().extra_fields == ['tags={"ts":[]}']
+    basic = exports.basic_play_rows(exports.parse_files(files, exports.BASIC))
+    assert rows_of(basic, "trackname") == [(None,), ("{}",)]
+    saved = exports.library_documents(exports.parse_files(files, exports.LIBRARY))
+    assert rows_of(exports.library_entries(saved, "artists"), "name", "uri") == [(None, "[1]")]
+
+
 def test_an_update_refuses_files_that_name_their_uris_differently(inbox, warehouse):
     files = inbox(plays_file(1, "a", track_uri=None), plays_file(2, "a", acme_track_uri="t:1"))
     with pytest.raises(ValueError, match="acme_"):
