@@ -33,6 +33,18 @@ def block_count(rows: DataFrame, n_bytes: Column, block_bytes: int) -> int:
     return -(-total // block_bytes)
 
 
+def repeated(rows: DataFrame, times: str, by: str) -> DataFrame:
+    """Each row as often as its column ``times`` says, with the ``copy`` numbered from 1.
+
+    A very common row is first dealt out to all tasks in short runs, by the column ``by``.
+    """
+    run = F.ceil(F.sqrt(times))
+    runs = rows.withColumn("copy", F.explode(F.sequence(F.lit(1), times, run)))
+    within_run = F.sequence("copy", F.least(F.col("copy") + run - 1, times))
+    dealt = runs.repartition(shuffle_partitions(rows.sparkSession), by, "copy")
+    return dealt.withColumn("copy", F.explode(within_run))
+
+
 def spread_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], by: str, how: str = "inner"
 ) -> DataFrame:

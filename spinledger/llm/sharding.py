@@ -10,7 +10,8 @@ import zlib
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spinledger.llm.frames import block_count
+from spinledger.llm.frames import ROW_BYTES, among, repeated, text_or_empty, without
+from spinledger.session import materialize
 
 
 def shard_of(doc_id: Column, n_shards: int, seed: int = 0) -> Column:
@@ -41,16 +42,23 @@ def write_shards(
     task needs a few times ``bucket_bytes`` of memory. ``path`` must not exist yet.
 
     Null texts and ids, and repeated rows, are rows like any other; an empty table gives no rows.
+    The rows of a very common id share their shard but are scattered over all its buckets.
     All columns are kept, except that ``shard`` and ``slot`` are replaced.
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard.")
     docs = docs.drop("shard", "slot")
-    per_shard = block_count(docs, F.octet_length("text"), n_shards * bucket_bytes)
+    n_bytes = F.sum(F.octet_length(text_or_empty()).cast("long") + ROW_BYTES).alias("n_bytes")
+    ids = materialize(docs.groupBy("doc_id").agg(F.count("*").alias("n_rows"), n_bytes))
+    shards = ids.groupBy(shard_of(F.col("doc_id"), n_shards, seed).alias("shard"))
+    fullest = shards.agg(F.sum("n_bytes").alias("n_bytes")).agg(F.max("n_bytes")).first()[0] or 1
+    per_shard = -(-fullest // bucket_bytes)
     n_buckets = n_shards * per_shard
-    within = F.pmod(F.xxhash64(F.lit(f"bucket {seed}"), "doc_id"), F.lit(per_shard))
-    bucket = (shard_of(F.col("doc_id"), n_shards, seed) * per_shard + within).cast("int")
-    scattered = docs.select(bucket.alias("bucket"), F.struct("*").alias("row"))
+
+    common = ids.where((F.col("n_rows") > 1) & (F.col("n_bytes") > bucket_bytes / 4))
+    within = F.pmod(F.xxhash64(F.lit(f"bucket {seed}"), "row.doc_id", "salt"), F.lit(per_shard))
+    bucket = (shard_of(F.col("row.doc_id"), n_shards, seed) * per_shard + within).cast("int")
+    scattered = _salted(docs, common.select("doc_id")).withColumn("bucket", bucket)
 
     # Each bucket's first slot travels to it as one more row, so the buckets need no second shuffle.
     shard = F.floor(F.col("bucket") / per_shard).cast("int")
@@ -63,7 +71,7 @@ def write_shards(
 
     # Spark's shuffle() is Fisher-Yates, seeded per partition. With one bucket in each partition
     # and its rows first put in a fixed order, a retried task draws the same permutation.
-    key = F.xxhash64("row.doc_id", "row.text").alias("key")
+    key = F.xxhash64("row.doc_id", "row.text", "salt").alias("key")
     keyed = F.when(F.col("first_slot").isNull(), F.struct(key, "row"))
     in_fixed_order = F.array_sort(F.collect_list(keyed), _by_key)
     shuffled = (
@@ -79,5 +87,19 @@ def write_shards(
     return docs.sparkSession.read.schema(shuffled.schema).parquet(path)
 
 
+def _salted(docs: DataFrame, common_ids: DataFrame) -> DataFrame:
+    """Each whole ``row`` with a ``salt`` that tells those of a common id apart, else null.
+
+    Identical rows are counted and made anew with numbers, so no salt depends on where a row lay.
+    """
+    row, no_salt = F.struct("*").alias("row"), F.lit(None).cast("long").alias("salt")
+    if common_ids.isEmpty():
+        return docs.select(row, no_salt)
+    counted = among(docs, common_ids).select(row).groupBy("row").count()
+    copies = repeated(counted.withColumn("hash", F.xxhash64(F.to_json("row"))), "count", by="hash")
+    others = without(docs, common_ids).select(row, no_salt)
+    return others.union(copies.select("row", F.xxhash64("hash", "copy")))
+
+
 def _by_key(one: Column, other: Column) -> Column:
     return (one["key"] > other["key"]).cast("int") - (one["key"] < other["key"]).cast("int")

@@ -16,6 +16,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spinledger.llm.frames import repeated
 from spinledger.session import materialize, shuffle_partitions
 
 ALLOW, BLOCK = "allow", "block"
@@ -142,7 +143,7 @@ def _frequent_sets(urls: DataFrame, least: float, mining: Mining) -> DataFrame:
         .groupBy("url", "n_bad")
         .agg(basket.alias("items"))
     )
-    itemsets = baskets = materialize(_repeated(per_url, "n_bad").select("items"))
+    itemsets = baskets = materialize(repeated(per_url, "n_bad", by="url").select("items"))
     if n_baskets := baskets.count():
         n_tasks = shuffle_partitions(urls.sparkSession)
         growth = FPGrowth(minSupport=(least - 1e-6) / n_baskets, numPartitions=n_tasks)
@@ -152,14 +153,6 @@ def _frequent_sets(urls: DataFrame, least: float, mining: Mining) -> DataFrame:
     return materialize(short.select(tokens.alias("tokens")))
 
 
-def _repeated(rows: DataFrame, times: str) -> DataFrame:
-    """Each row ``times`` times. A very common row is first dealt out to all tasks in short runs."""
-    run = F.ceil(F.sqrt(times))
-    runs = rows.withColumn("left", F.explode(F.sequence(times, F.lit(1), -run)))
-    runs = runs.repartition("url", "left")
-    return runs.withColumn("left", F.explode(F.sequence(F.lit(1), F.least("left", run))))
-
-
 def _broadcast_if_few(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_RULES else rows
 

@@ -41,6 +41,21 @@ def test_the_order_depends_on_the_seed_and_not_on_the_partitioning(spark, tmp_pa
         assert abs(np.corrcoef(slots, other)[0, 1]) < 0.1
 
 
+def test_a_common_id_is_scattered_over_buckets_of_the_usual_size(spark, tmp_path):
+    rows = [*ROWS, *[(-1, prose(0, 10))] * len(ROWS), *[(None, text) for _, text in ROWS]]
+    tags = F.create_map(F.lit("n"), F.length("text"))
+
+    def layout(name, docs):
+        written = write_shards(docs.withColumn("tags", tags), f"{tmp_path}/{name}", 4, 0, 40_000)
+        assert rows_of(written.where("tags.n = length(text)"), "doc_id", "text") == ordered(rows)
+        return rows_of(written, "shard", "slot", "doc_id", "text")
+
+    placed = layout("one", documents(spark, rows))
+    assert layout("same", documents(spark, rows[::-1]).repartition(5)) == placed
+    buckets = Path(tmp_path, "one").glob("*/*.parquet")
+    assert max(pq.read_metadata(file).num_rows for file in buckets) < len(ROWS) / 3
+
+
 def test_shards_are_even_and_a_new_one_only_takes_rows(spark):
     ids = spark.range(41_000)
     moves = rows_of(ids.select(shard_of(ids.id, 40).alias("a"), shard_of(ids.id, 41).alias("b")))
