@@ -24,6 +24,11 @@ LISTED_RULES = (
     ListedRule(ALLOW, "org", "/fr/"),
 )
 
+# Words of gambling, adult, pill and piracy sites; a host with one is an example of a bad URL.
+ABUSE_WORDS = (
+    "bet bets betting casino cialis escort gambling pills poker porn roulette viagra warez xxx"
+).split()
+
 # Running text may be cut anywhere, so a sequence is topped up rather than padded much.
 DOCUMENT_LIMITS = packing.Limits(tokens=1024, segments=64, max_padding=4)
 
@@ -117,13 +122,16 @@ def shuffled_shards(
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page, by the listed rules or else by rules learned from them.
+    """Allow or block every page, by the listed rules or else by mined ones.
 
-    Pages carry no labels of their own, so those that the list blocks are the bad examples and all
-    others the good ones. A learned rule thus reaches only URLs much like the listed ones.
+    Pages carry no labels of their own, so they are labelled weakly: bad if the list blocks them or
+    their host has one of the ``ABUSE_WORDS``, good otherwise. A word blocks nothing by itself; only
+    a mined rule with enough support and confidence does.
     """
     pages = read_table(spark, data_dir, "pages")
-    is_bad = url_rules.listed_rule(F.col("url"), LISTED_RULES)["verdict"].eqNullSafe(BLOCK)
+    url, abusive = F.col("url"), F.lit([f"host:{word}" for word in ABUSE_WORDS])
+    is_listed = url_rules.listed_rule(url, LISTED_RULES)["verdict"].eqNullSafe(BLOCK)
+    is_bad = is_listed | F.arrays_overlap(url_rules.tokens_of(url), abusive)
     learned = url_rules.mine_rules(pages.select("url", is_bad.alias("bad")))
     return url_rules.verdicts(pages, LISTED_RULES, learned)
 
