@@ -87,13 +87,15 @@ def _matches(texts: DataFrame, patterns: dict[str, str]) -> DataFrame:
 class Sanitiser:
     """Masks entities, and in the same documents the terms that disclose ``threshold`` of one.
 
-    Terms are runs of more than ``stem_length`` letters, in any case. One co-occurrence proves
-    nothing, so a term must appear with an entity in ``min_texts`` different texts. A document
-    without an entity is never changed.
+    Terms are runs of more than ``stem_length`` letters, in any case. Every entity is assessed
+    against every term of its texts. A pair that meets in just one distinct text may do so by
+    chance, so its P(entity | term) is smoothed: where the two are nearest, each ``smoothing_chars``
+    characters between them count as one more document with the term alone. Stems are judged
+    without smoothing, which errs towards removal. A document without an entity is never changed.
     """
 
     threshold: float = 0.9
-    min_texts: int = 2
+    smoothing_chars: float = 100
     stem_length: int = 3
 
     def sanitise(self, docs: DataFrame) -> DataFrame:
@@ -110,7 +112,8 @@ class Sanitiser:
         docs = ids_and_texts(docs).withColumn("digest", text_digest())
         texts, entities = self._entities(docs)
         masks = entities.withColumn("replacement", F.format_string("[%s]", F.upper("kind")))
-        terms = self._term_spans(texts, self._disclosures(docs, texts, entities))
+        mentions = _in_groups(entities)
+        terms = self._term_spans(texts, mentions, self._disclosures(docs, texts, mentions))
         rank = F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("rank")
         span = F.struct("start", rank, "end", "kind", "replacement").alias("span")
         spans = materialize(
@@ -148,81 +151,97 @@ class Sanitiser:
         ]
         return F.explode_outer(F.concat(*found)).alias("term")
 
-    def _disclosures(self, docs: DataFrame, texts: DataFrame, entities: DataFrame) -> DataFrame:
-        """The terms of each text that disclose an entity in it, and whether their stems do too."""
+    def _discloses(self, n_term: Column) -> Column:
+        """Whether a pair reaches the threshold if ``n_term`` documents hold its term."""
+        gained, content = F.log(F.col("n_both") / n_term / F.col("prior")), -F.log("prior")
+        return (content > 0) & (gained >= self.threshold * content - 1e-12)
+
+    def _disclosures(self, docs: DataFrame, texts: DataFrame, mentions: DataFrame) -> DataFrame:
+        """Each text's terms and stems that disclose a ``group`` in it before any smoothing."""
         folded = F.lower("text").alias("folded")
-        exposed = self._recurring(entities).join(texts, "digest")
+        groups = F.collect_set(F.struct("group", "n_entity")).alias("groups")
+        exposed = mentions.groupBy("digest").agg(groups).join(texts, "digest")
         meetings = materialize(
-            exposed.select("digest", "n_docs", "entities", folded)
-            .select("digest", "n_docs", "entities", self._terms_and_stems())
-            .select("digest", "n_docs", "term", F.inline("entities"))
+            exposed.select("digest", "n_docs", "groups", folded)
+            .select("digest", "n_docs", "groups", self._terms_and_stems())
+            .select("digest", "n_docs", "term", F.inline("groups"))
         )
         together = materialize(
-            meetings.groupBy("entity", "n_entity", "term")
-            .agg(F.sum("n_docs").alias("n_both"), F.count("*").alias("n_texts"))
-            .where(F.col("n_texts") >= self.min_texts)
+            meetings.groupBy("group", "n_entity", "term").agg(
+                F.sum("n_docs").alias("n_both"), F.count("*").alias("n_texts")
+            )
         )
         counts = materialize(
             docs.select(folded)
             .select(self._terms_and_stems())
             .groupBy("term")
             .agg(F.count("*").alias("n_term"))
-            .join(together.select("term").distinct(), "term")
+            .join(together.select("term").distinct().hint("shuffle_hash"), "term")
         )
 
-        prior = F.col("n_entity") / docs.count()
-        gained, content = F.log(F.col("n_both") / F.col("n_term") / prior), -F.log(prior)
         revealing = materialize(
             with_lookups(together, (counts, ["term"]))
-            .where((content > 0) & (gained >= self.threshold * content - 1e-12))
-            .select("entity", "term", F.left("term", F.lit(self.stem_length)).alias("stem"))
+            .withColumn("prior", F.col("n_entity") / docs.count())
+            .where(self._discloses(F.col("n_term")))
         )
-        return materialize(
-            with_lookups(meetings, (revealing, ["entity", "term"]))
-            .where(F.col("stem").isNotNull())
-            .groupBy("digest", "stem")
+        pairs = with_lookups(meetings, (revealing, ["group", "n_entity", "term"]))
+        return materialize(pairs.where(F.col("prior").isNotNull()).drop("n_docs", "n_entity"))
+
+    def _term_spans(
+        self, texts: DataFrame, mentions: DataFrame, disclosures: DataFrame
+    ) -> DataFrame:
+        """Every occurrence of a revealing term, to be replaced by its stem if that is safe."""
+        keys, stem_length = ["digest", "term"], F.lit(self.stem_length)
+        candidates = (
+            disclosures.groupBy("digest", F.left("term", stem_length).alias("stem"))
             .agg(F.collect_set("term").alias("terms"))
             .selectExpr("digest", "explode(terms) AS term", "array_contains(terms, stem) AS unsafe")
         )
-
-    def _recurring(self, entities: DataFrame) -> DataFrame:
-        """Each text's ``entities`` that have enough texts, with their ``n_entity`` documents.
-
-        Entities that occur in exactly the same texts are disclosed by the same terms, so one stands
-        for all. A mirrored directory of addresses is thus paired with its terms only once.
-        """
-        mentions = entities.where("is_first").select("digest", "n_docs", "entity")
-        recurring = materialize(
-            mentions.groupBy("entity")
-            .agg(
-                F.sum("n_docs").alias("n_entity"),
-                F.count("*").alias("n_texts"),
-                F.bit_xor(F.xxhash64("digest")).alias("which_texts"),
-            )
-            .where(F.col("n_texts") >= self.min_texts)
-            .groupBy("which_texts", "n_entity")
-            .agg(F.min("entity").alias("entity"))
-            .drop("which_texts")
-        )
-        return (
-            with_lookups(mentions, (recurring, ["entity"]))
-            .where(F.col("n_entity").isNotNull())
-            .groupBy("digest")
-            .agg(F.collect_list(F.struct("entity", "n_entity")).alias("entities"))
-        )
-
-    def _term_spans(self, texts: DataFrame, disclosures: DataFrame) -> DataFrame:
-        """Every occurrence of a revealing term, to be replaced by its stem if that is safe."""
-        affected = texts.join(disclosures, "digest", "left_semi")
-        generalised = F.concat(F.left("value", F.lit(self.stem_length)), F.lit("*"))
-        return (
+        affected = texts.join(disclosures.select("digest").distinct(), "digest", "left_semi")
+        occurrences = materialize(
             _matches(affected, {TERM: self._term_pattern})
             .withColumn("term", F.lower("value"))
-            .join(disclosures, ["digest", "term"])
-            .withColumn("replacement", F.when(F.col("unsafe"), REMOVED).otherwise(generalised))
+            .join(candidates.hint("merge"), keys)
+        )
+
+        one_offs = occurrences.join(disclosures.where("n_texts = 1").hint("merge"), keys)
+        smoothed = F.col("n_term") + F.col("distance") / self.smoothing_chars
+        near = _with_distance(one_offs, mentions).where(self._discloses(smoothed))
+        revealing = disclosures.where("n_texts > 1").select(keys).union(near.select(keys))
+        generalised = F.concat(F.left("value", stem_length), F.lit("*"))
+        return occurrences.join(revealing.hint("merge"), keys, "left_semi").withColumn(
+            "replacement", F.when(F.col("unsafe"), REMOVED).otherwise(generalised)
         )
 
 
+def _in_groups(entities: DataFrame) -> DataFrame:
+    """Every mention's place, with its entity's ``group`` and ``n_entity`` documents.
+
+    Entities that occur in exactly the same texts have the same counts with every term, and form a
+    group. A directory of addresses is thus paired with its terms only once.
+    """
+    groups = materialize(
+        entities.where("is_first")
+        .groupBy("entity")
+        .agg(F.sum("n_docs").alias("n_entity"), F.bit_xor(F.xxhash64("digest")).alias("group"))
+    )
+    mentions = with_lookups(entities, (groups, ["entity"]))
+    return materialize(mentions.select("digest", "group", "n_entity", "start", "end"))
+
+
+def _with_distance(terms: DataFrame, mentions: DataFrame) -> DataFrame:
+    """Add each term's ``distance``, in characters, from the nearest mention of its group."""
+    is_mention, start, end = F.col("term").isNull(), F.col("start"), F.col("end")
+    in_text = Window.partitionBy("digest", "group")
+    before = F.max(F.when(is_mention, end)).over(in_text.orderBy(start))
+    after = F.min(F.when(is_mention, start)).over(in_text.orderBy(start.desc()))
+    return (
+        terms.unionByName(mentions, allowMissingColumns=True)
+        .withColumn("distance", F.greatest(F.least(start - before, after - end), F.lit(0)))
+        .where(~is_mention)
+    )
+
+
 def _without_covered_terms(spans: DataFrame) -> DataFrame:
     """Note in each span how far the earlier ones have ``covered``; drop terms inside an entity."""
     in_order = Window.partitionBy("digest").orderBy("span")

@@ -4,6 +4,7 @@ All addresses, names and numbers here are made up.
 """
 
 import hashlib
+import math
 import random
 import re
 
@@ -62,7 +63,8 @@ def test_entities_are_those_of_the_plain_patterns(spark, tmp_path):
 @pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
 def test_only_revealing_terms_are_generalised_or_removed(spark, broadcast_limit):
     # Only Ann's documents have 'Quillby', 'Zyxford' and the stem 'zyx'; 'qui' is common.
-    # 'harbour' is in all of hers but also in others, and 'lighthouse' in only one text.
+    # 'harbour' is in all of hers but also in others. 'lighthouse', 'Onlyonce' and 'Call' are each
+    # in only one text, close to its entities.
     cases = [
         (
             "😀 Ann Quillby of Zyxford harbour: annq@example.test",
@@ -70,10 +72,10 @@ def test_only_revealing_terms_are_generalised_or_removed(spark, broadcast_limit)
         ),
         (
             "Ask ANNQ@example.test (QUILLBY), zyxford harbour lighthouse",
-            "Ask [EMAIL] (QUI*), [REDACTED] harbour lighthouse",
+            "Ask [EMAIL] (QUI*), [REDACTED] harbour [REDACTED]",
         ),
-        ("Mr Onlyonce, bob@example.test, 10.0.0.1.", "Mr Onlyonce, [EMAIL], [IP]."),
-        ("Call +4222222222222 or 1.2.3.4@example.test!", "Call [PHONE] or [EMAIL]!"),
+        ("Mr Onlyonce, bob@example.test, 10.0.0.1.", "Mr [REDACTED], [EMAIL], [IP]."),
+        ("Call +4222222222222 or 1.2.3.4@example.test!", "[REDACTED] [PHONE] or [EMAIL]!"),
         ("a" * 200_000 + " @", "a" * 200_000 + " @"),
         (None, ""),
         *[(f"A quiet harbour, {prose(n, 5)}",) * 2 for n in range(40)],
@@ -93,5 +95,39 @@ def test_the_threshold_is_a_share_of_the_entitys_information(spark):
         assert found[0][1] == expected and found[4][1] == "harbour"
 
 
+def plain_term_spans(texts):
+    """Each text's revealing terms, by trying every term with every address."""
+    addresses = [list(re.finditer(PLAIN_RULES["email"][0], text)) for text in texts]
+    terms = [list(re.finditer("[a-z]{4,}", text)) for text in texts]
+    holders = {}
+    for n in range(len(texts)):
+        for match in addresses[n] + terms[n]:
+            holders.setdefault(match[0], set()).add(n)
+
+    def discloses(term, address):
+        both, n_term = holders[term[0]] & holders[address[0]], len(holders[term[0]])
+        if len({texts[n] for n in both}) == 1:
+            n_term += max(term.start() - address.end(), address.start() - term.end(), 0) / 100
+        prior = len(holders[address[0]]) / len(texts)
+        return math.log(len(both) / n_term / prior) >= -0.9 * math.log(prior)
+
+    for own_terms, own_addresses in zip(terms, addresses):
+        found = {term[0] for term in own_terms for own in own_addresses if discloses(term, own)}
+        yield [term.span() for term in own_terms if term[0] in found]
+
+
+def test_every_entity_is_assessed_even_if_only_one_text_holds_it(spark):
+    filler, chance = " so on" * 100, random.Random(0)
+    texts = [f"quillby a@b.co{filler} walrus quillby", *[f"c@d.co{filler} zyxford"] * 40, "quiet"]
+    for n in range(150):
+        parts = prose(n, 60).split() + [f"{chance.randrange(150)}@e.co" for _ in range(n % 4)]
+        texts += [" ".join(chance.sample(parts, len(parts)))] * chance.choice([1, 1, 3])
+    found = sorted(Sanitiser().sanitise(documents(spark, list(enumerate(texts)))).collect())
+    assert found[0].text == f"qui* [EMAIL]{filler} walrus qui*"
+    assert found[1].text == f"[EMAIL]{filler} [REDACTED]"
+    spans = [[(span.start, span.end) for span in row.spans if span.kind == "term"] for row in found]
+    assert spans == list(plain_term_spans(texts))
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert Sanitiser().sanitise(documents(spark, [])).isEmpty()
