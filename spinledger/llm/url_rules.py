@@ -2,14 +2,14 @@
 
 FP-growth finds the token combinations that are frequent among URLs labelled as bad. Those that are
 also rare among the good ones become rules (Liu, Hsu and Ma, "Integrating Classification and
-Association Rule Mining", 1998). An inverted index from tokens to rules matches them, so a URL meets
-only the rules that it shares a token with.
+Association Rule Mining", 1998). URLs too long for FP-growth are searched level by level, as in
+Apriori. An inverted index from tokens to rules matches them, so a URL meets only the rules that it
+shares a token with.
 """
 
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
-from math import comb
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
@@ -41,8 +41,8 @@ class Mining:
 
     A rule has at most ``max_length`` tokens. It covers at least the share ``min_support`` of the
     bad URLs and ``min_count`` of them, and ``min_confidence`` of the URLs that it covers are bad.
-    Since FP-growth lists every subset of a frequent set, each bad URL enters it with only its
-    ``basket_size`` most telling tokens. Counts and matches always use all tokens.
+    Since FP-growth lists every subset of a frequent set, bad URLs with more than ``basket_size``
+    frequent tokens are searched level by level instead. The rules don't depend on that bound.
     """
 
     min_support: float = 0.01
@@ -51,12 +51,6 @@ class Mining:
     max_length: int = 3
     basket_size: int = 10
 
-    @property
-    def max_rules(self) -> float:
-        """A basket supports only so many sets, and each set needs its share of the baskets."""
-        sizes = range(1, self.max_length + 1)
-        return sum(comb(self.basket_size, size) for size in sizes) / self.min_support
-
 
 def _part(url: Column, number: int) -> Column:
     parts = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
@@ -102,8 +96,6 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     Rows with a null label are ignored, and repeated rows count each time. A rule is dropped if a
     shorter one covers it. Without bad URLs there are no rules.
     """
-    if mining.max_rules > MAX_BROADCAST_RULES:
-        raise ValueError("These settings allow too many rules; raise min_support.")
     bad = F.col("bad").cast("boolean")
     urls = materialize(
         labelled.where(bad.isNotNull())
@@ -115,7 +107,7 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
 
     confidence = F.sum("n_bad") / F.sum("n_all")
     rules = materialize(
-        _match(urls, tokens_of(F.col("url")), _frequent_sets(urls, least, mining))
+        _match(urls, tokens_of(F.col("url")), _candidates(urls, least, mining))
         .groupBy(F.col("match.tokens").alias("tokens"))
         .agg(F.sum("n_bad").alias("n_bad"), confidence.alias("confidence"))
         .where((F.col("n_bad") >= least) & (F.col("confidence") >= mining.min_confidence))
@@ -125,8 +117,12 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     return materialize(rules.join(covered.select("tokens"), "tokens", "left_anti"))
 
 
-def _frequent_sets(urls: DataFrame, least: float, mining: Mining) -> DataFrame:
-    """The sets of ``tokens`` that FP-growth finds in at least ``least`` bad URLs."""
+def _candidates(urls: DataFrame, least: float, mining: Mining) -> DataFrame:
+    """Sets of ``tokens`` that include every rule, each with its rarest token first.
+
+    A frequent set that no long basket holds has all its support in the short ones, where FP-growth
+    finds it. Any other is part of a long basket, and is counted over all URLs as it grows.
+    """
     occurrences = urls.select("*", F.explode(tokens_of(F.col("url"))).alias("token"))
     frequent = materialize(
         occurrences.groupBy("token")
@@ -134,23 +130,64 @@ def _frequent_sets(urls: DataFrame, least: float, mining: Mining) -> DataFrame:
         .where(F.col("in_bad") >= least)
     )
     # An item starts with its token's count, so that sorting a set puts its rarest token first.
-    item = F.format_string("%019d %s", "in_all", "token").alias("item")
-    telling = F.struct(F.col("in_bad") / F.col("in_all"), item)
-    basket = F.slice(F.sort_array(F.collect_list(telling), False)["item"], 1, mining.basket_size)
-    per_url = (
+    item = F.format_string("%019d %s", "in_all", "token")
+    tokens = F.transform(F.sort_array("items"), lambda item: F.substring_index(item, " ", -1))
+    per_url = materialize(
         occurrences.where("n_bad > 0")
         .join(_broadcast_if_few(frequent), "token")
         .groupBy("url", "n_bad")
-        .agg(basket.alias("items"))
+        .agg(F.collect_list(item).alias("items"))
     )
-    itemsets = baskets = materialize(repeated(per_url, "n_bad", by="url").select("items"))
-    if n_baskets := baskets.count():
+    is_short = F.size("items") <= mining.basket_size
+    baskets = materialize(repeated(per_url.where(is_short), "n_bad", by="url").select("items"))
+    itemsets = baskets
+    if (n_baskets := baskets.count()) and n_baskets >= least:
         n_tasks = shuffle_partitions(urls.sparkSession)
         growth = FPGrowth(minSupport=(least - 1e-6) / n_baskets, numPartitions=n_tasks)
         itemsets = growth.fit(baskets).freqItemsets
-    tokens = F.transform(F.sort_array("items"), lambda item: F.substring_index(item, " ", -1))
-    short = itemsets.where(F.size("items") <= mining.max_length)
-    return materialize(short.select(tokens.alias("tokens")))
+    found = itemsets.where(F.size("items") <= mining.max_length).select(tokens.alias("tokens"))
+
+    long = materialize(per_url.where(~is_short).select(tokens.alias("basket")).distinct())
+    if not long.isEmpty():
+        singles = frequent.select(F.array("token").alias("tokens"), "in_bad", "in_all")
+        found = found.union(_grown_sets(urls, long, singles, least, mining)).distinct()
+    return materialize(found)
+
+
+def _grown_sets(
+    urls: DataFrame, baskets: DataFrame, singles: DataFrame, least: float, mining: Mining
+) -> DataFrame:
+    """The ``singles``, and each larger set of ``tokens`` in a ``basket`` that may be a rule.
+
+    Sets grow by one token a level. No shortest rule has a part that is rare, a rule already, or in
+    the very same URLs as a smaller part, so those stop growing.
+    """
+    level, found = singles, singles.select("tokens")
+    last = F.array_position("basket", F.element_at("match.tokens", -1)).cast("int")
+    later = F.slice("basket", last + 1, F.size("basket"))
+    for size in range(2, mining.max_length + 1):
+        growing = level.where(F.col("in_bad") / F.col("in_all") < mining.min_confidence)
+        sets = (
+            _match(baskets, F.col("basket"), growing)
+            .select("match.tokens", "match.in_all", F.explode(later).alias("token"))
+            .selectExpr("array_append(tokens, token) AS tokens", "in_all AS in_rarest_part")
+            .distinct()
+        )
+        parts = _broadcast_if_few(growing.select(F.col("tokens").alias("part"), "in_all"))
+        for place in range(size - 1):
+            part = F.array_remove("tokens", F.col("tokens")[place])
+            rarest = F.least("in_rarest_part", "in_all").alias("in_rarest_part")
+            sets = sets.withColumn("part", part).join(parts, "part").select("tokens", rarest)
+        level = materialize(sets)
+        if size < mining.max_length:
+            level = materialize(
+                _match(urls, tokens_of(F.col("url")), level)
+                .groupBy("match.tokens", "match.in_rarest_part")
+                .agg(F.sum("n_bad").alias("in_bad"), F.sum("n_all").alias("in_all"))
+                .where((F.col("in_bad") >= least) & (F.col("in_all") < F.col("in_rarest_part")))
+            )
+        found = found.union(level.select("tokens"))
+    return found
 
 
 def _broadcast_if_few(rows: DataFrame) -> DataFrame:
