@@ -48,6 +48,10 @@ def _ngrams(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
     return Ragged.from_sizes(places, line.sizes - 1), distinct
 
 
+def _discount(once: int, twice: int) -> float:
+    return np.clip(once / max(once + 2 * twice, 1), 0.1, 0.9)
+
+
 @dataclass(frozen=True)
 class _Level:
     """One order: each n-gram's discounted share, and what each context leaves to the order below.
@@ -62,12 +66,24 @@ class _Level:
 
     @classmethod
     def from_counts(cls, ngrams: np.ndarray, counts: np.ndarray) -> "_Level":
-        once, twice = np.sum(counts == 1), np.sum(counts == 2)
-        discount = np.clip(once / max(once + 2 * twice, 1), 0.1, 0.9)
         contexts, context_of = np.unique(ngrams >> SYMBOL_BITS, return_inverse=True)
-        totals = np.bincount(context_of, counts)
+        discount = _discount(np.sum(counts == 1), np.sum(counts == 2))
+        return cls.from_totals(ngrams, counts, contexts, np.bincount(context_of, counts), discount)
+
+    @classmethod
+    def from_totals(
+        cls,
+        ngrams: np.ndarray,
+        counts: np.ndarray,
+        contexts: np.ndarray,
+        totals: np.ndarray,
+        discount: float,
+    ) -> "_Level":
+        """What the given n-grams don't take of their context's total goes to the order below."""
+        context_of = np.searchsorted(contexts, ngrams >> SYMBOL_BITS)
         shares = np.append((counts - discount) / totals[context_of], 0)
-        backoffs = np.append(discount * np.bincount(context_of) / totals, 1)
+        taken = np.bincount(context_of, counts - discount, len(contexts))
+        backoffs = np.append((totals - taken) / totals, 1)
         return cls(ngrams, shares.astype(np.float32), contexts, backoffs.astype(np.float32))
 
 
@@ -81,8 +97,13 @@ class KneserNey:
     def from_counts(cls, ngrams: np.ndarray, counts: np.ndarray) -> "KneserNey":
         """Lower orders count the different characters before an n-gram, not its occurrences."""
         order = np.argsort(ngrams)
-        levels = [_Level.from_counts(ngrams[order], counts[order])]
-        for size in range(ORDER - 1, 0, -1):
+        return cls.from_highest(_Level.from_counts(ngrams[order], counts[order]))
+
+    @classmethod
+    def from_highest(cls, *highest: _Level) -> "KneserNey":
+        """Derive the remaining orders from the lowest given one, which has all its n-grams."""
+        levels = list(highest)
+        for size in range(ORDER - len(levels), 0, -1):
             endings = levels[0].ngrams % 2 ** (size * SYMBOL_BITS)
             levels.insert(0, _Level.from_counts(*np.unique(endings, return_counts=True)))
         return cls(tuple(levels))
@@ -162,13 +183,15 @@ def _log_posterior(entropies: np.ndarray, lengths: np.ndarray, sharpness: float)
     return evidence - np.logaddexp.reduce(evidence, axis=1, keepdims=True)
 
 
-def fit(docs: DataFrame, reject_rate: float = 0.01, max_ngrams: int = 10**6) -> LanguageIdentifier:
+def fit(
+    docs: DataFrame, reject_rate: float = 0.01, max_ngrams: int | None = None
+) -> LanguageIdentifier:
     """Learn from every row with a ``lang`` and a ``text`` with letters, repeats included.
 
     About ``reject_rate`` of a known language's texts will be rejected; a language with too few
-    texts to calibrate rejects none. All models together keep the ``max_ngrams`` n-grams that are
-    most frequent within their language, which bounds what the tasks receive. Smoothing covers the
-    others.
+    texts to calibrate rejects none. The models hold every n-gram. To shrink them, ``max_ngrams``
+    keeps only so many of the highest order, those most frequent within their language. Discounts,
+    context totals and all lower orders come from the full counts in either case.
     """
     examples = docs.select("lang", "text").dropna()
     examples = examples.withColumn("calibrates", F.pmod(F.xxhash64("text"), F.lit(10)) == 0)
@@ -177,14 +200,14 @@ def fit(docs: DataFrame, reject_rate: float = 0.01, max_ngrams: int = 10**6) ->
         .groupBy("lang", "ngram")
         .agg(F.sum("count").alias("all"), F.expr("sum(if(calibrates, 0, count))").alias("rest"))
     )
-    totals = counts.groupBy("lang").agg(F.sum("all").alias("total"))
-    shares = with_lookups(counts, (totals, ["lang"])).withColumn("share", F.expr("`all` / total"))
-    kept = shares.orderBy(F.desc("share"), "lang", "ngram").limit(max_ngrams).toArrow()
+    kept = (counts if max_ngrams is None else _most_frequent(counts, max_ngrams)).toArrow()
 
-    identifier = _from_counts(kept, "all")
-    if not identifier.languages:
+    languages = tuple(sorted(row.lang for row in counts.select("lang").distinct().collect()))
+    identifier = _from_counts(languages, counts, kept, "all")
+    if not languages:
         return identifier
-    calibration = _calibrate(_from_counts(kept, "rest"), examples.where("calibrates"), reject_rate)
+    held_back = _from_counts(languages, counts, kept, "rest")
+    calibration = _calibrate(held_back, examples.where("calibrates"), reject_rate)
     return replace(calibration, models=identifier.models)
 
 
@@ -199,12 +222,37 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch(columns, ["lang", "calibrates", "ngram", "count"])
 
 
-def _from_counts(counts: pa.Table, column: str) -> LanguageIdentifier:
-    languages = tuple(sorted(counts["lang"].unique().to_pylist()))
+def _most_frequent(counts: DataFrame, n_ngrams: int) -> DataFrame:
+    totals = counts.groupBy("lang").agg(F.sum("all").alias("total"))
+    shares = with_lookups(counts, (totals, ["lang"])).withColumn("share", F.expr("`all` / total"))
+    return shares.orderBy(F.desc("share"), "lang", "ngram").limit(n_ngrams)
+
+
+def _from_counts(
+    languages: tuple[str, ...], counts: DataFrame, kept: pa.Table, column: str
+) -> LanguageIdentifier:
+    """Models that store the ``kept`` n-grams and take all else from the full ``counts``."""
+    count, ngram = F.col(column), F.col("ngram")
+    seen, kept = counts.where(count > 0), kept.filter(pc.field(column) > 0)
+    by_context = seen.groupBy("lang", F.shiftright(ngram, SYMBOL_BITS).alias("ngram"))
+    by_ending = seen.groupBy("lang", (ngram % 2 ** ((ORDER - 1) * SYMBOL_BITS)).alias("ngram"))
+    contexts = by_context.agg(
+        F.sum(count).alias("total"),
+        F.count_if(count == 1).alias("once"),
+        F.count_if(count == 2).alias("twice"),
+    ).toArrow()
+    endings = by_ending.count().toArrow()
+
+    def own(table: pa.Table, lang: str, *names: str) -> list[np.ndarray]:
+        rows = table.filter(pc.field("lang") == lang).sort_by("ngram")
+        return [rows[name].to_numpy() for name in ("ngram", *names)]
+
     models = []
     for lang in languages:
-        own = counts.filter((pc.field("lang") == lang) & (pc.field(column) > 0))
-        models.append(KneserNey.from_counts(own["ngram"].to_numpy(), own[column].to_numpy()))
+        hashes, totals, once, twice = own(contexts, lang, "total", "once", "twice")
+        discount = _discount(once.sum(), twice.sum())
+        top = _Level.from_totals(*own(kept, lang, column), hashes, totals, discount)
+        models.append(KneserNey.from_highest(_Level.from_counts(*own(endings, lang, "count")), top))
     typical, tolerance = np.zeros(len(models)), np.full(len(models), np.inf)
     return LanguageIdentifier(languages, tuple(models), typical, tolerance)
 

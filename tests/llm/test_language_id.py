@@ -44,6 +44,24 @@ def test_probabilities_follow_the_recursion_and_sum_to_one():
         assert model.probabilities(every_next).sum() == pytest.approx(1, 1e-5)
 
 
+def test_pruning_leaves_lower_orders_and_the_shares_of_kept_ngrams_as_they_are(spark):
+    text = prose(1, 300)
+    places, ngrams = language_id._ngrams(pa.array([text]))
+    whole = KneserNey.from_counts(ngrams, np.bincount(places.values))
+    docs = documents(spark, [(1, text, "aa")], lang=pa.string())
+    (full,), (pruned,) = language_id.fit(docs).models, language_id.fit(docs, max_ngrams=40).models
+    assert full.probabilities(ngrams) == pytest.approx(whole.probabilities(ngrams))
+    kept = pruned.levels[-1].ngrams
+    assert len(kept) == 40
+    assert np.array_equal(pruned.levels[-2].ngrams, whole.levels[-2].ngrams)
+    for level, exact in zip(pruned.levels, whole.levels):
+        same = np.searchsorted(exact.ngrams, level.ngrams)
+        assert level.shares[:-1] == pytest.approx(exact.shares[same])
+    for ngram in (kept[0], *ngrams[:5]):
+        every_next = (ngram >> SYMBOL_BITS << SYMBOL_BITS) + np.arange(2**SYMBOL_BITS)
+        assert pruned.probabilities(every_next).sum() == pytest.approx(1, 1e-5)
+
+
 @pytest.fixture(scope="module")
 def identifier(spark):
     rows = [
