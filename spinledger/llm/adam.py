@@ -20,3 +20,12 @@ class Adam:
         self.square += (1 - SQUARE_DECAY) * (gradient * gradient - self.square)
         correction = (1 - SQUARE_DECAY**self.n_steps) ** 0.5 / (1 - MEAN_DECAY**self.n_steps)
         self.values -= self.learning_rate * correction * self.mean / (np.sqrt(self.square) + 1e-8)
+
+    def step_rows(self, rows: np.ndarray, gradient: np.ndarray) -> None:
+        """A step for these distinct rows alone, at a cost that doesn't grow with the others."""
+        part = Adam(self.values.take(rows, axis=0), self.learning_rate)
+        part.mean, part.square = self.mean.take(rows, axis=0), self.square.take(rows, axis=0)
+        part.n_steps = self.n_steps
+        part.step(gradient)
+        self.values[rows], self.mean[rows], self.square[rows] = part.values, part.mean, part.square
+        self.n_steps = part.n_steps

@@ -12,7 +12,7 @@ parameter mixing (McDonald et al., 2010): tasks train on their own rows and Spar
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -27,13 +27,17 @@ from spinledger.llm.text import SPLIT_PUNCTUATION, Ragged, chunks, spaced, words
 from spinledger.llm.window_network import Shape, WindowNetwork
 from spinledger.session import materialize
 
+WEIGHTS_PER_BLOCK = 2048
+
 
 @dataclass(frozen=True)
 class Training:
     """How the network is trained.
 
     An epoch goes through the corpus in ``n_mixes`` shares of doubling size and averages the tasks'
-    networks after each. ``max_frequent`` bounds the tokens whose counts go to the tasks.
+    networks after each. ``max_frequent`` bounds the tokens whose counts go to the tasks. The
+    commonest tokens have input rows of their own in ``shape``; every other token is hashed to one
+    of ``n_hashed`` further rows.
     """
 
     shape: Shape = Shape()
@@ -43,6 +47,7 @@ class Training:
     batch_size: int = 2048
     learning_rate: float = 0.005
     seed: int = 0
+    n_hashed: int = 2**16
 
 
 def tokens_of(texts: pa.Array) -> Ragged:
@@ -53,20 +58,22 @@ def tokens_of(texts: pa.Array) -> Ragged:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The frequent ``tokens`` by rank, with their input rows, classes and log shares of the class.
+    """The frequent ``tokens`` by rank, with their classes and log shares of the class.
 
     The arrays end with one entry for all other tokens. These form the last class, and their entry
-    holds the share of a token that was seen once.
+    holds the share of a token that was seen once. Input row 0 is the edge of a text, the next
+    ``n_own`` are the commonest tokens', and ``n_hashed`` more serve all others.
     """
 
     tokens: pd.Index
-    inputs: np.ndarray
     classes: np.ndarray
     log_shares: np.ndarray
+    n_own: int
+    n_hashed: int
 
     @classmethod
     def from_counts(
-        cls, tokens: np.ndarray, counts: np.ndarray, total: int, shape: Shape
+        cls, tokens: np.ndarray, counts: np.ndarray, total: int, shape: Shape, n_hashed: int
     ) -> "Lexicon":
         """Cut the ranking into classes of equal mass; the commonest tokens get one each."""
         classes = np.full(len(tokens) + 1, shape.n_classes - 1, np.int32)
@@ -78,17 +85,14 @@ class Lexicon:
         # One more than the rare tokens' counts leaves a share for a token that was never seen.
         class_counts = np.bincount(classes, np.append(counts, total - mass[-1] + 1))
         log_shares = np.log(np.append(counts, 1) / class_counts[classes]).astype(np.float32)
-
-        # Row 0 is the edge of a text. Tokens without a row of their own share that of their class.
-        inputs = 1 + classes
-        n_own = min(len(tokens), shape.n_inputs - shape.n_classes - 1)
-        inputs[:n_own] = 1 + shape.n_classes + np.arange(n_own)
-        return cls(pd.Index(tokens), inputs, classes, log_shares)
+        return cls(pd.Index(tokens), classes, log_shares, shape.n_inputs - 1, n_hashed)
 
     def examples(self, tokens: Ragged, radius: int) -> tuple[np.ndarray, np.ndarray]:
         """Each token's window, without the token itself, and its rank (-1 if it is rare)."""
         ranks = self.tokens.get_indexer(tokens.values)
-        line, places = spaced(Ragged(self.inputs.take(ranks), tokens.offsets), radius, 0)
+        has_own = (ranks >= 0) & (ranks < self.n_own)
+        inputs = 1 + np.where(has_own, ranks, self.n_own + tokens.values % self.n_hashed)
+        line, places = spaced(Ragged(inputs.astype(np.int32), tokens.offsets), radius, 0)
         sides = [shift for shift in range(-radius, radius + 1) if shift]
         return np.stack([line.take(places.values + shift) for shift in sides], axis=1), ranks
 
@@ -159,10 +163,11 @@ def fit(docs: DataFrame, training: Training = Training()) -> MaskedModel:
     frequent = counts.where(F.col("count") >= least).toArrow()
     frequent = frequent.sort_by([("count", "descending"), ("token", "ascending")])
     tokens, seen = (column.to_numpy() for column in frequent.columns)
-    lexicon = Lexicon.from_counts(tokens, seen, total, training.shape)
+    lexicon = Lexicon.from_counts(tokens, seen, total, training.shape, training.n_hashed)
 
     priors = np.bincount(lexicon.classes, np.append(seen, total - seen.sum()))
-    network = WindowNetwork.initial(training.shape, priors, training.seed)
+    shape = replace(training.shape, n_inputs=training.shape.n_inputs + training.n_hashed)
+    network = WindowNetwork.initial(shape, priors, training.seed)
     ticket = F.pmod(F.xxhash64("doc_id", "text"), F.lit(2**training.n_mixes - 1)) + 1
     for share in list(range(training.n_mixes)) * training.epochs:
         texts = docs.where(F.shiftright(ticket, share) == 1).select("text")
@@ -196,7 +201,7 @@ def _mixed(
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network, n_seen = WindowNetwork(start.shape, start.weights.copy()), 0
-        optimizer = Adam(network.weights, training.learning_rate)
+        table, rest = (Adam(part, training.learning_rate) for part in network.embeddings_and_rest())
         for batch in batches:
             for _, chunk in chunks(batch["text"]):
                 windows, ranks = lexicon.examples(tokens_of(chunk), start.shape.radius)
@@ -204,18 +209,28 @@ def _mixed(
                 n_steps = -(-len(ranks) // training.batch_size)
                 # Strided batches draw on all the chunk's documents.
                 for step in range(n_steps):
-                    optimizer.step(network.gradient(windows[step::n_steps], targets[step::n_steps]))
+                    picked = slice(step, None, n_steps)
+                    used, by_row, others = network.sparse_gradient(windows[picked], targets[picked])
+                    table.step_rows(used, by_row)
+                    rest.step(others)
                 n_seen += len(ranks)
         if n_seen:
-            yield pa.record_batch({"n_seen": [n_seen], "weights": [network.weights]})
+            for place in range(0, len(network.weights), WEIGHTS_PER_BLOCK):
+                block = network.weights[place : place + WEIGHTS_PER_BLOCK].tobytes()
+                yield pa.record_batch({"place": [place], "n_seen": [n_seen], "block": [block]})
+
+    def average(copies: pa.Table) -> pa.Table:
+        blocks = Ragged.from_binary(copies["block"], np.float32).values.reshape(len(copies), -1)
+        mean = np.average(blocks, axis=0, weights=copies["n_seen"].to_numpy()).astype(np.float32)
+        return pa.table({"place": copies["place"][:1], "block": [mean.tobytes()]})
 
-    mean = F.sum(F.col("weight").cast("double") * F.col("n_seen")) / F.sum("n_seen")
     averaged = (
-        texts.mapInArrow(train, "n_seen long, weights array<float>")
-        .select("n_seen", F.posexplode("weights").alias("place", "weight"))
+        texts.mapInArrow(train, "place long, n_seen long, block binary")
         .groupBy("place")
-        .agg(mean.cast("float").alias("weight"))
+        .applyInArrow(average, "place long, block binary")
         .toArrow()
         .sort_by("place")
     )
-    return WindowNetwork(start.shape, averaged["weight"].to_numpy()) if len(averaged) else start
+    if not len(averaged):
+        return start
+    return WindowNetwork(start.shape, Ragged.from_binary(averaged["block"], np.float32).values)

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 from math import prod
 
 import numpy as np
+import pandas as pd
 
 ROWS_PER_STEP = 1024
 
@@ -65,21 +66,29 @@ class WindowNetwork:
 
     def gradient(self, windows: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The gradient of the mean negative log-probability, laid out like ``weights``."""
+        used, by_row, rest = self.sparse_gradient(windows, targets)
+        embeddings = np.zeros(self.shape.layers[0], self.weights.dtype)
+        embeddings[used] = by_row
+        return np.concatenate([embeddings, rest], axis=None)
+
+    def sparse_gradient(self, windows: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The embedding rows that ``windows`` use, their gradient, and that of the other layers."""
         embeddings, inner, _, outer, _ = layers = self._layers()
         inputs, hidden, error, totals = _forward(layers, windows)
         error *= (1 / (totals * len(targets)))[:, None]
         error[np.arange(len(targets)), targets] -= 1 / len(targets)
         hidden_error = (error @ outer.T) * (1 - hidden * hidden)
         input_error = (hidden_error @ inner.T).reshape(-1, self.shape.embedding)
-        rows, ones = windows.ravel().astype(np.intp), np.ones(len(targets), error.dtype)
-        parts = [
-            np.array([np.bincount(rows, column, len(embeddings)) for column in input_error.T]).T,
-            inputs.T @ hidden_error,
-            ones @ hidden_error,
-            hidden.T @ error,
-            ones @ error,
-        ]
-        return np.concatenate(parts, axis=None, dtype=self.weights.dtype)
+        (rows, used), ones = pd.factorize(windows.ravel()), np.ones(len(targets), error.dtype)
+        columns = [np.bincount(rows, column) for column in input_error.T]
+        by_row = np.stack(columns, axis=1, dtype=embeddings.dtype)
+        rest = [inputs.T @ hidden_error, ones @ hidden_error, hidden.T @ error, ones @ error]
+        return used, by_row, np.concatenate(rest, axis=None, dtype=self.weights.dtype)
+
+    def embeddings_and_rest(self) -> tuple[np.ndarray, np.ndarray]:
+        """Views of ``weights``: the table of embeddings, and all other layers in one array."""
+        embeddings = self._layers()[0]
+        return embeddings, self.weights[embeddings.size :]
 
     def _layers(self) -> list[np.ndarray]:
         ends = np.cumsum([prod(layer) for layer in self.shape.layers])

@@ -78,6 +78,15 @@ def test_scores_sum_over_whole_texts_and_prefer_natural_order(spark, model):
     assert {row[1:] for row in blank} == {(0, 0, None)}
 
 
+def test_tokens_without_a_row_of_their_own_are_told_apart_as_context(spark):
+    # Made-up names, all rare and equally frequent: even ones drink and odd ones sing.
+    rows = [(n, f"name{n % 20} {'sings' if n % 2 else 'drinks'}") for n in range(4000)]
+    training = Training(Shape(n_inputs=8, n_classes=4), 2, batch_size=61, learning_rate=0.02)
+    small = pseudo_likelihood.fit(documents(spark, rows).coalesce(1), training)
+    assert math.exp(token_scores(small, "name0 drinks")[1]) > 0.8
+    assert math.exp(token_scores(small, "name1 drinks")[1]) < 0.2
+
+
 def test_an_empty_corpus_gives_a_model_and_no_scores(spark):
     empty = documents(spark, [])
     untrained = pseudo_likelihood.fit(empty)
