@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spinledger.operators.lookups import with_lookups
+from spinledger.operators.lookups import with_lookups, with_sparse_lookup
 from spinledger.operators.merging import union_all
 from spinledger.schemas import ALBUM, ARTIST, LISTENER
 from spinledger.session import materialize
@@ -46,7 +46,7 @@ def with_library_uris(
     )
     same_album = F.filter("_albums", lambda saved: saved["album"] == F.col(ALBUM))
     return (
-        with_lookups(plays, (library, ARTIST_MATCH))
+        with_sparse_lookup(plays, library, ARTIST_MATCH)
         .withColumn("artist_uri", F.explode_outer("_artists.uri"))
         .withColumn("album_uri", F.explode_outer(same_album["uri"]))
         .drop("_artists", "_albums")

@@ -1,6 +1,7 @@
 """The master tables, which are rebuilt from the raw plays."""
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack, suppress
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -13,17 +14,20 @@ from spinledger.analytics import churn, cleaning, enrichment, history, skips, st
 from spinledger.analytics.quality import table_shape
 from spinledger.functions.clock import DEFAULT_OFFSET_MINUTES, Offset
 from spinledger.loading import journal
-from spinledger.operators.merging import of_listeners, union_all
+from spinledger.operators.merging import of_listeners, union_all, whole_listeners
 from spinledger.schemas import LISTENER
 from spinledger.session import cached, materialize, run_together
 from spinledger.sources.tables import Table, Warehouse, no_rows
 
+SUMMARY_INPUTS = [LISTENER, "ts", *skips.RECORDING, "skipped"]
+
 
 @dataclass(frozen=True)
 class MasterTable:
     """A report over the raw plays that is stored under a declared schema.
 
-    It ``is_personal`` if a listener's rows follow from that listener's data alone.
+    It ``is_personal`` if a listener's rows follow from that listener's data alone. It
+    ``is_summary`` if it aggregates each listener's plays and reads only their ``SUMMARY_INPUTS``.
     """
 
     name: str
@@ -31,6 +35,7 @@ class MasterTable:
     build: Callable[[DataFrame], DataFrame]
     arrange: Callable[[DataFrame], DataFrame] | None = None
     is_personal: bool = True
+    is_summary: bool = False
 
     def table(self, warehouse: Warehouse) -> Table:
         """The stored table."""
@@ -56,6 +61,9 @@ class MasterTable:
         return table.read()
 
 
+_summary = partial(MasterTable, is_summary=True)
+
+
 def _monthly_first(*then: str) -> Callable[[DataFrame], DataFrame]:
     return lambda rows: rows.orderBy(LISTENER, F.desc("period"), *then)
 
@@ -87,7 +95,7 @@ def enriched_plays(
 def churn_snapshot(as_of: str | None = None) -> MasterTable:
     """The monthly artist statuses through ``as_of``, idle months included."""
     build = partial(churn.monthly_snapshot, as_of=as_of)
-    return MasterTable("churn_snapshot", schemas.CHURN_SNAPSHOT, build, is_personal=bool(as_of))
+    return _summary("churn_snapshot", schemas.CHURN_SNAPSHOT, build, is_personal=bool(as_of))
 
 
 def in_own_offsets(table: MasterTable, settings: DataFrame, default_minutes: int) -> MasterTable:
@@ -100,24 +108,24 @@ def in_own_offsets(table: MasterTable, settings: DataFrame, default_minutes: int
 
 
 # Ordered tables are range-partitioned by their whole sort key, so a large listener spans files.
-SKIP_RATE = MasterTable("skip_rate", schemas.SKIP_RATE, skips.skip_rates, skips.most_played_first)
-ARTIST_CHURN = MasterTable("churn_artist", schemas.ARTIST_CHURN, churn.artist_churn)
-TRACK_CHURN = MasterTable(
+SKIP_RATE = _summary("skip_rate", schemas.SKIP_RATE, skips.skip_rates, skips.most_played_first)
+ARTIST_CHURN = _summary("churn_artist", schemas.ARTIST_CHURN, churn.artist_churn)
+TRACK_CHURN = _summary(
     "churn_tracks",
     schemas.TRACK_CHURN,
     churn.track_churn,
     _monthly_first("year_month", "track_name"),
 )
-ARTIST_CHART_STREAKS = MasterTable(
+ARTIST_CHART_STREAKS = _summary(
     "streaks_artist", schemas.ARTIST_CHART_STREAKS, streaks.artist_chart_streaks
 )
-TITLE_CHART_STREAKS = MasterTable(
+TITLE_CHART_STREAKS = _summary(
     "streaks_track", schemas.TITLE_CHART_STREAKS, streaks.title_chart_streaks, _longest_first
 )
-TRACK_STREAKS = MasterTable(
+TRACK_STREAKS = _summary(
     "streaks_tracks_agg", schemas.LISTENING_STREAKS, streaks.track_streaks, _monthly_first("track")
 )
-TITLE_STREAKS = MasterTable(
+TITLE_STREAKS = _summary(
     "streaks_artist_agg", schemas.LISTENING_STREAKS, streaks.title_streaks, _monthly_first("track")
 )
 REPORTS = (
@@ -141,20 +149,27 @@ def publish_all(
 
     A table that is refused or fails keeps its earlier rows and doesn't hold up the others. Such
     errors are raised together, as an ``ExceptionGroup``, once everything is logged.
+
+    When everything is rebuilt, the summaries share one shuffle of the columns that they read.
     """
-    spark, errors = warehouse.spark, []
+    spark, errors, shared = warehouse.spark, [], plays
 
     def publish(table: MasterTable) -> DataFrame:
         state = history.UPDATED if table.table(warehouse).exists() else history.CREATED
         try:
-            stored = table.publish(plays, warehouse, changed)
+            stored = table.publish(shared if table.is_summary else plays, warehouse, changed)
         except Exception as error:
             errors.append(error)
             return journal.failure(spark, table.name, history.NOT_WRITTEN, str(error))
         labels = {"table_name": table.name, "status": history.SUCCESS, "state": state}
         return table_shape(stored).withColumns({name: F.lit(text) for name, text in labels.items()})
 
-    results = run_together(spark, [partial(publish, table) for table in tables])
+    with ExitStack() as stack:
+        if changed is None and any(table.is_summary for table in tables):
+            # Unreadable plays fail again in each table, where the error is logged.
+            with suppress(Exception):
+                shared = stack.enter_context(whole_listeners(plays.select(*SUMMARY_INPUTS)))
+        results = run_together(spark, [partial(publish, table) for table in tables])
     outcomes = materialize(union_all([no_rows(spark, journal.OUTCOMES), *results]))
     journal.record_outcomes(warehouse, outcomes)
     if errors:

@@ -34,13 +34,15 @@ def active_periods(
     ``period`` tells the grain and ``period_no`` is the month or day number. A month crosses the
     network as one row with its days as bits, so both grains cost a single scan and the shuffle
     of the coarser one. The result is partitioned by ``keys``: windows and aggregates that include
-    them need no further shuffle.
+    them need no further shuffle. Plays already partitioned by one of them aren't shuffled at all.
     """
     months = (
         plays.where(F.col("ts").isNotNull())
         .groupBy(*keys, *detail, F.trunc(F.col("ts").cast("date"), "month").alias("first_day"))
         .agg(day_bits().alias("days"))
-        .repartition(*keys)
+        .groupBy(*keys)
+        .agg(F.collect_list(F.struct(*detail, "first_day", "days")).alias("months"))
+        .select(*keys, F.inline("months"))
     )
     day = F.col("day")
     whole_month = day == 0
