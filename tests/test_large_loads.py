@@ -118,3 +118,16 @@ def test_only_rows_that_may_match_are_joined(spark, monkeypatch, max_blocks, mos
 
     joined = lookups.join_candidates(rows, table, ["key"], left_join)
     assert rows_of(joined) == rows_of(left_join(rows))
+
+
+def test_plays_without_corrections_are_read_without_a_join(spark, data_dir, monkeypatch):
+    n_joined = []
+
+    def count_and_join(left, *arguments):
+        n_joined.append(left.count())
+        return merging.join_null_safe(left, *arguments)
+
+    monkeypatch.setattr("spinledger.sources.tables.join_null_safe", count_and_join)
+    stored = loads.upsert_corrected_plays(spark, data_dir)
+    assert_matches_sql(stored, duckdb_sql(loads.upsert_corrected_plays), data_dir)
+    assert 0 < max(n_joined) < stored.count() / 2
