@@ -131,3 +131,17 @@ def test_plays_without_corrections_are_read_without_a_join(spark, data_dir, monk
     stored = loads.upsert_corrected_plays(spark, data_dir)
     assert_matches_sql(stored, duckdb_sql(loads.upsert_corrected_plays), data_dir)
     assert 0 < max(n_joined) < stored.count() / 2
+
+
+def test_an_export_shuffles_only_the_plays_of_saved_artists(spark, data_dir, monkeypatch):
+    n_joined, join = [], lookups._salted_join
+
+    def count_and_join(rows, *arguments):
+        n_joined.append(rows.count())
+        return join(rows, *arguments)
+
+    monkeypatch.setattr(lookups, "_salted_join", count_and_join)
+    totals = publishing.export_output_tables(spark, data_dir)
+    assert_matches_sql(totals, duckdb_sql(publishing.export_output_tables), data_dir)
+    # One listener saved one artist, and played them on two days in each of four months.
+    assert n_joined == [8]
