@@ -145,3 +145,26 @@ def test_an_export_shuffles_only_the_plays_of_saved_artists(spark, data_dir, mon
     assert_matches_sql(totals, duckdb_sql(publishing.export_output_tables), data_dir)
     # One listener saved one artist, and played them on two days in each of four months.
     assert n_joined == [8]
+
+
+@pytest.fixture
+def assert_small_tasks(spark, data_dir, warehouse):
+    """Check a load's result, and that no task stored much more than its share of the plays."""
+
+    def check(job):
+        assert_matches_sql(job(spark, data_dir, warehouse.root), duckdb_sql(job), data_dir)
+        files = Path(warehouse.root).glob("raw/extended_stream_table/*/*.parquet")
+        assert max(pq.read_metadata(file).num_rows for file in files) < 2 * ROWS_PER_TASK
+
+    return check
+
+
+def test_delivered_history_is_merged_in_small_tasks(assert_small_tasks):
+    assert_small_tasks(loads.load_extended_history)
+
+
+def test_a_large_merge_shuffles_once_and_holds_no_rows_before(spark, data_dir, plan_of):
+    plays = read_plays(spark, data_dir).where("ts IS NOT NULL")
+    plan = plan_of(merging.new_rows_by_listener(plays, plays.limit(0), plays.columns))
+    _, before_shuffle = plan.split("Exchange")
+    assert "Aggregate" not in before_shuffle
