@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spinledger import schemas
 from spinledger.loading.raw_tables import stored_for
-from spinledger.operators.merging import clustered_by_listener, new_rows, of_listeners, union_all
+from spinledger.operators.merging import new_rows_by_listener, of_listeners, union_all
 from spinledger.sources.tables import Warehouse
 
 
@@ -31,9 +31,9 @@ class PlayLedger:
         known = [stored_for(self._table, batch)]
         if also_known is not None:
             known.append(of_listeners(also_known, batch))
-        unseen = new_rows(batch, union_all(known), schemas.RAW_PLAYS.names)
+        unseen = new_rows_by_listener(batch, union_all(known), schemas.RAW_PLAYS.names)
         entries = unseen.withColumn("load_no", F.lit(load_no).cast("long"))
-        self._table.append(clustered_by_listener(entries), load_no)
+        self._table.append(entries, load_no)
 
     def plays_after(self, load_no: int) -> DataFrame:
         """The plays that later loads brought."""

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from spinledger.loading import master_tables
+from spinledger.loading.ledger import PlayLedger
 from spinledger.operators import lookups, merging
 from spinledger.plans import loads, publishing
 from spinledger.plans.statements import duckdb_sql
@@ -168,3 +169,16 @@ def test_a_large_merge_shuffles_once_and_holds_no_rows_before(spark, data_dir, p
     plan = plan_of(merging.new_rows_by_listener(plays, plays.limit(0), plays.columns))
     _, before_shuffle = plan.split("Exchange")
     assert "Aggregate" not in before_shuffle
+
+
+def test_batches_are_merged_in_small_tasks(assert_small_tasks):
+    assert_small_tasks(loads.merge_play_batches)
+
+
+def test_a_ledger_takes_batches_in_small_tasks(spark, data_dir, warehouse):
+    ledger, plays = PlayLedger(warehouse, "ledger"), read_plays(spark, data_dir)
+    ledger.record(plays.where("listener_id < 30"), 0)
+    ledger.record(plays, 1)
+    assert rows_of(ledger.plays_after(-1)) == rows_of(plays.distinct())
+    files = Path(warehouse.root).glob("ledger/*/*.parquet")
+    assert max(pq.read_metadata(file).num_rows for file in files) < 2 * ROWS_PER_TASK
