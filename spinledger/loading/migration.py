@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from spinledger.analytics import history
 from spinledger.loading import journal
 from spinledger.loading.raw_tables import PLAYS
-from spinledger.operators.merging import new_rows, of_listeners, union_all
+from spinledger.operators.merging import new_rows_by_listener, of_listeners, union_all
 from spinledger.schemas import LISTENER
 from spinledger.session import cached
 from spinledger.sources import csv_tables
@@ -35,7 +35,7 @@ def migrate(
     events = journal.store_events(run_logs, warehouse).join(run_logs, "run_id", "left_semi")
 
     installs = csv_files.select(LISTENER).union(run_logs.select(LISTENER))
-    unknown = new_rows(imported, of_listeners(known_plays, imported), PLAYS.identity)
+    unknown = new_rows_by_listener(imported, of_listeners(known_plays, imported), PLAYS.identity)
     counted = {
         "install": installs,
         "n_records": imported.select(LISTENER),

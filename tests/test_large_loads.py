@@ -182,3 +182,8 @@ def test_a_ledger_takes_batches_in_small_tasks(spark, data_dir, warehouse):
     assert rows_of(ledger.plays_after(-1)) == rows_of(plays.distinct())
     files = Path(warehouse.root).glob("ledger/*/*.parquet")
     assert max(pq.read_metadata(file).num_rows for file in files) < 2 * ROWS_PER_TASK
+
+
+def test_installs_are_migrated_in_small_tasks(spark, data_dir, assert_small_tasks, plan_of):
+    assert_small_tasks(loads.migrate_installs)
+    assert "REPARTITION_BY_NUM" in plan_of(loads.migrate_installs(spark, data_dir))
