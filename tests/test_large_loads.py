@@ -187,3 +187,7 @@ def test_a_ledger_takes_batches_in_small_tasks(spark, data_dir, warehouse):
 def test_installs_are_migrated_in_small_tasks(spark, data_dir, assert_small_tasks, plan_of):
     assert_small_tasks(loads.migrate_installs)
     assert "REPARTITION_BY_NUM" in plan_of(loads.migrate_installs(spark, data_dir))
+
+
+def test_exports_are_ingested_in_small_tasks(assert_small_tasks):
+    assert_small_tasks(loads.ingest_exports)
