@@ -90,14 +90,15 @@ def monthly_snapshot(
     else:
         until = F.lit(month_number_of(as_of))
         months = months.where(F.col("month") <= until)
-    month_before = F.lag("cnt_stream").over(Window.partitionBy(*keys).orderBy("month"))
+    # Gaps are taken before the far more numerous idle months are added, so those are never sorted.
+    months = months.withColumn("gap", gap_before(keys, "month"))
     status = (
-        F.when(month_before.isNull(), FIRST_STREAM)
-        .when(F.col("cnt_stream") == 0, CHURN)
-        .when(month_before == 0, REACTIVATED)
+        F.when(F.col("cnt_stream") == 0, CHURN)
+        .when(F.isnull("gap"), FIRST_STREAM)
+        .when(F.col("gap") > 1, REACTIVATED)
         .otherwise(ACTIVE)
     )
-    return fill_idle_periods(months, keys, "month", ["cnt_stream"], until).select(
+    return fill_idle_periods(months, keys, "month", ["cnt_stream", "gap"], until).select(
         LISTENER,
         month_label("month").alias("year_month"),
         *subject,

@@ -54,10 +54,12 @@ def control_totals(records: DataFrame, declared: StructType) -> DataFrame:
     n_chars = sum(F.zeroifnull(F.length(f.name)) for f in declared if f.dataType == schemas.TEXT)
     has_times = "time_hm" in declared.names
     local_time = F.concat("date", F.lit(" "), "time_hm") if has_times else F.lit(None)
+    # For the maximum of a text, Spark would sort all records; for that of a time, it holds none.
+    latest = F.max(local_time.cast("timestamp_ntz")).cast("string")
     return records.groupBy(LISTENER).agg(
         F.count("*").alias("n_row"),
         F.lit(len(declared)).cast("long").alias("n_col"),
         F.sum(n_empty).alias("n_empty"),
         F.sum(n_chars).alias("n_chars"),
-        F.max(local_time.cast("string")).alias("last_local_time"),
+        F.substring_index(latest, ":", 2).alias("last_local_time"),
     )

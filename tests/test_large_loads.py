@@ -6,7 +6,8 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from spinledger.loading import master_tables
+from spinledger.analytics import churn
+from spinledger.loading import csv_set, master_tables
 from spinledger.loading.ledger import PlayLedger
 from spinledger.operators import lookups, merging
 from spinledger.plans import loads, publishing
@@ -148,6 +149,23 @@ def test_an_export_shuffles_only_the_plays_of_saved_artists(spark, data_dir, mon
     assert n_joined == [8]
 
 
+def test_an_export_totals_its_files_without_sorting_them(spark, data_dir, plan_of):
+    assert "Sort" not in plan_of(publishing.export_output_tables(spark, data_dir))
+
+
+def test_the_last_local_time_may_be_one_that_the_session_zone_skips(spark):
+    times = [(1, "2024-03-09", "23:59"), (1, "2024-03-10", "02:30"), (2, None, None)]
+    records = small_frame(spark, "listener_id date time_hm", times)
+    totals = csv_set.control_totals(records, records.schema)
+    assert rows_of(totals, "listener_id", "last_local_time") == [(1, "2024-03-10 02:30"), (2, None)]
+
+
+def test_the_idle_months_of_a_snapshot_are_not_sorted(spark, data_dir, plan_of):
+    plan = plan_of(churn.monthly_snapshot(read_plays(spark, data_dir)))
+    after_filling, _ = plan.split("Generate explode")
+    assert "Sort" not in after_filling
+
+
 @pytest.fixture
 def assert_small_tasks(spark, data_dir, warehouse):
     """Check a load's result, and that no task stored much more than its share of the plays."""
