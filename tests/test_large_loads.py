@@ -189,6 +189,25 @@ def test_a_large_merge_shuffles_once_and_holds_no_rows_before(spark, data_dir, p
     assert "Aggregate" not in before_shuffle
 
 
+def busy_months(n_listeners, n_plays):
+    """That many distinct plays in one month of each listener."""
+    return [play(listener=n, ms_played=ms) for n in range(n_listeners) for ms in range(n_plays)]
+
+
+def stored_per_task(warehouse):
+    files = Path(warehouse.root).glob("raw/extended_stream_table/*/*.parquet")
+    return [pq.read_metadata(file).num_rows for file in files]
+
+
+def test_busy_months_do_not_pile_up_in_a_task(spark, tmp_path, warehouse):
+    plays = busy_months(30, ROWS_PER_TASK - 10)
+    write_table(tmp_path / "extended_plays.parquet", "extended_plays", plays)
+    write_table(tmp_path / "inbox_files.parquet", "inbox_files", [])
+    stored = loads.load_extended_history(spark, str(tmp_path), warehouse.root)
+    assert rows_of(stored) == rows_of(frame(spark, plays))
+    assert max(stored_per_task(warehouse)) < 1.5 * ROWS_PER_TASK
+
+
 def test_batches_are_merged_in_small_tasks(assert_small_tasks):
     assert_small_tasks(loads.merge_play_batches)
 
