@@ -228,3 +228,36 @@ def test_installs_are_migrated_in_small_tasks(spark, data_dir, assert_small_task
 
 def test_exports_are_ingested_in_small_tasks(assert_small_tasks):
     assert_small_tasks(loads.ingest_exports)
+
+
+@pytest.mark.parametrize("n_buckets", [merging.SIZE_BUCKETS, 1])
+def test_a_month_larger_than_a_task_is_not_held_by_the_tasks_that_read_it(
+    spark, tmp_path, warehouse, written, plan_of, monkeypatch, n_buckets
+):
+    monkeypatch.setattr(merging, "SIZE_BUCKETS", n_buckets)
+    plays = busy_months(1, 5 * ROWS_PER_TASK)
+    history = {"folder": "extended_stream_history", "file_name": "Streaming_History_Audio.json"}
+    delivered = [{"file_id": 1, "listener_id": 0, "delivery_id": 1, **history, "content": "[]"}]
+    tables = {"extended_plays": plays, "inbox_files": delivered, "library_documents": []}
+    for name, rows in tables.items():
+        write_table(tmp_path / f"{name}.parquet", name, rows)
+    outcomes = loads.ingest_exports(spark, str(tmp_path), warehouse.root)
+    assert rows_of(outcomes.where("status = 'success'"), "n_row") == [(len(plays),)]
+    assert max(stored_per_task(warehouse)) < 1.5 * ROWS_PER_TASK
+    _, before_shuffle = plan_of(written["extended_stream_table"]).split("Exchange", 1)
+    assert "Aggregate" not in before_shuffle
+
+
+def test_only_the_much_repeated_play_of_a_large_month_collapses_early(spark, monkeypatch):
+    collapsed, lay_out = [], merging.clustered_by_listener
+
+    def note_and_lay_out(rows):
+        collapsed.extend(rows_of(rows, "ms_played"))
+        return lay_out(rows)
+
+    monkeypatch.setattr(merging, "clustered_by_listener", note_and_lay_out)
+    distinct = busy_months(1, 3 * ROWS_PER_TASK)
+    batch, stored = frame(spark, distinct + distinct[7:8] * 500), frame(spark, distinct[:5])
+    added = merging.new_rows_by_listener(batch, stored, batch.columns)
+    assert rows_of(added) == rows_of(frame(spark, distinct[5:]))
+    assert collapsed == [(7,)]
